@@ -25,17 +25,25 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 GEOM_DDL = (
     "struct<type:string,srid:int,"
     "bbox:struct<xmin:double,ymin:double,xmax:double,ymax:double>,"
     "parts:array<struct<dim:int,rings:array<array<struct<x:double,y:double,z:double>>>>>>"
 )
-GEOM_TYPE: StructType = StructType.fromDDL(
-    "type string, srid int, "
-    "bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>, "
-    "parts array<struct<dim:int,rings:array<array<struct<x:double,y:double,z:double>>>>>"
+VERTEX_TYPE = StructType([StructField(n, DoubleType()) for n in ("x", "y", "z")])
+BBOX_TYPE = StructType([StructField(n, DoubleType()) for n in ("xmin", "ymin", "xmax", "ymax")])
+PART_TYPE = StructType(
+    [StructField("dim", IntegerType()), StructField("rings", ArrayType(ArrayType(VERTEX_TYPE)))]
+)
+GEOM_TYPE: StructType = StructType(
+    [
+        StructField("type", StringType()),
+        StructField("srid", IntegerType()),
+        StructField("bbox", BBOX_TYPE),
+        StructField("parts", ArrayType(PART_TYPE)),
+    ]
 )
 VERTEX_DDL = "struct<x:double,y:double,z:double>"
 PART_DDL = "struct<dim:int,rings:array<array<struct<x:double,y:double,z:double>>>>"

@@ -136,3 +136,138 @@ def place_tile_footprints(spark: SparkSession, tables: str, zoom: int = 12) -> D
     """Footprints of the zoom-12 tiles holding a place."""
     tiles = TL.tiles_covering_points(read_table(spark, tables, "places"), zoom)
     return TL.tile_footprints(tiles).select("z", "x", "y", "xmin", "ymin", "xmax", "ymax")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the jobs above return; the tests compare the jobs with them.
+
+BUILDING_EXTENT_SQL = """
+SELECT min(geom.bbox.xmin) AS xmin, min(geom.bbox.ymin) AS ymin, max(geom.bbox.xmax) AS xmax,
+       max(geom.bbox.ymax) AS ymax, count(*) AS n_geoms
+FROM buildings WHERE geom IS NOT NULL AND len(geom.parts) > 0
+"""
+
+BUILDING_MULTIPART_CENSUS_SQL = """
+SELECT count(*) FILTER (WHERE len(geom.parts) > 1) AS n_multipart, count(geom) AS n_geoms FROM buildings
+"""
+
+BUILDING_GEOMETRY_PROFILE_SQL = """
+SELECT geom.type AS type, geom.srid AS srid,
+       CASE WHEN geom IS NULL THEN NULL ELSE coalesce(list_bool_or(list_transform(
+         flatten(list_transform(geom.parts, lambda p: flatten(p.rings))), lambda v: v.z IS NOT NULL)), false) END AS has_z,
+       count(*) AS n
+FROM buildings GROUP BY ALL
+"""
+
+BUILDING_TYPE_VIOLATIONS_SQL = """
+SELECT gid, geom.type AS type, geom.srid AS srid FROM buildings
+WHERE geom IS NOT NULL AND (upper(geom.type) IS DISTINCT FROM 'MULTIPOLYGON' OR geom.srid IS DISTINCT FROM 2154)
+"""
+
+BUILDING_PARTS_SQL = """
+WITH p AS (SELECT gid, height, unnest(geom.parts) AS part, generate_subscripts(geom.parts, 1) AS part_no
+           FROM buildings WHERE geom IS NOT NULL)
+SELECT gid, CAST(part_no AS INTEGER) AS part_no,
+       CASE part.dim WHEN 2 THEN 'POLYGON' WHEN 1 THEN 'LINESTRING' ELSE 'POINT' END AS type,
+       CAST(len(flatten(part.rings)) AS INTEGER) AS n_vertices,
+       list_min(list_transform(flatten(part.rings), lambda v: v.x)) AS xmin,
+       list_min(list_transform(flatten(part.rings), lambda v: v.y)) AS ymin,
+       list_max(list_transform(flatten(part.rings), lambda v: v.x)) AS xmax,
+       list_max(list_transform(flatten(part.rings), lambda v: v.y)) AS ymax,
+       height
+FROM p
+"""
+
+CABLE_NODES_SQL = """
+SELECT cable_id,
+       geom.parts[1].rings[1][1].x AS start_x, geom.parts[1].rings[1][1].y AS start_y,
+       geom.parts[-1].rings[-1][-1].x AS end_x, geom.parts[-1].rings[-1][-1].y AS end_y,
+       CASE WHEN geom IS NULL THEN NULL ELSE coalesce(list_sum(list_transform(
+         list_filter(geom.parts, lambda p: p.dim = 1),
+         lambda p: coalesce(list_sum(list_transform(p.rings, lambda r: coalesce(list_sum(list_transform(
+           range(2, len(r) + 1), lambda i: sqrt((r[i].x - r[i-1].x)^2 + (r[i].y - r[i-1].y)^2))), 0))), 0))), 0) END AS length,
+       CASE WHEN geom IS NULL THEN NULL ELSE CAST(coalesce(list_sum(list_transform(geom.parts,
+         lambda p: len(flatten(p.rings)))), 0) AS INTEGER) END AS n_vertices
+FROM cables
+"""
+
+PARCELS_VISIBLE_AT_ZOOM16_SQL = """
+WITH a AS (
+  SELECT parcel_id,
+    CASE WHEN geom IS NULL THEN NULL ELSE coalesce(list_sum(list_transform(
+      list_filter(geom.parts, lambda p: p.dim = 2 AND len(p.rings) > 0),
+      lambda p: coalesce(list_sum(list_transform(generate_series(1, len(p.rings)),
+        lambda k: (CASE WHEN k = 1 THEN 1 ELSE -1 END) * abs(coalesce(list_sum(list_transform(
+          range(2, len(p.rings[k])), lambda i:
+            (p.rings[k][i].x - p.rings[k][1].x) * (p.rings[k][i+1].y - p.rings[k][1].y)
+          - (p.rings[k][i+1].x - p.rings[k][1].x) * (p.rings[k][i].y - p.rings[k][1].y))), 0)) / 2)), 0))), 0) END AS area
+  FROM parcels)
+SELECT parcel_id, area FROM a
+WHERE area IS NULL OR sqrt(area) >= 40075016.6855785 / (256 * pow(2, 16))
+"""
+
+CABLES_LABELABLE_AT_ZOOM14_SQL = """
+WITH l AS (
+  SELECT cable_id, label,
+    CASE WHEN geom IS NULL THEN NULL ELSE coalesce(list_sum(list_transform(
+      list_filter(geom.parts, lambda p: p.dim = 1),
+      lambda p: coalesce(list_sum(list_transform(p.rings, lambda r: coalesce(list_sum(list_transform(
+        range(2, len(r) + 1), lambda i: sqrt((r[i].x - r[i-1].x)^2 + (r[i].y - r[i-1].y)^2))), 0))), 0))), 0) END AS length
+  FROM cables)
+SELECT cable_id, label, length FROM l
+WHERE length = 0 OR (length(label) >= 1 AND length(label) <= length / pow(2, 20 - 14))
+"""
+
+PLACE_LABELS_SQL = """
+WITH c AS (
+  SELECT place_id, name, class, population,
+         round_even((geom.parts[1].rings[1][1].x - 5000.0) / 10000.0, 0) * 10000.0 + 5000.0 AS cell_x,
+         round_even((geom.parts[1].rings[1][1].y - 5000.0) / 10000.0, 0) * 10000.0 + 5000.0 AS cell_y
+  FROM places WHERE geom IS NOT NULL AND len(geom.parts) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY cell_x, cell_y
+                ORDER BY population DESC NULLS FIRST, place_id) AS rn FROM c)
+SELECT place_id, name, class, population, cell_x, cell_y FROM r WHERE rn = 1
+ORDER BY population DESC NULLS FIRST, place_id
+"""
+
+PLACE_LABEL_RANKS_SQL = """
+WITH c AS (
+  SELECT place_id, population,
+         round_even((geom.parts[1].rings[1][1].x - 5000.0) / 10000.0, 0) * 10000.0 + 5000.0 AS cell_x,
+         round_even((geom.parts[1].rings[1][1].y - 5000.0) / 10000.0, 0) * 10000.0 + 5000.0 AS cell_y
+  FROM places WHERE geom IS NOT NULL AND len(geom.parts) > 0)
+SELECT place_id, cell_x, cell_y,
+       CAST(rank() OVER (PARTITION BY cell_x, cell_y ORDER BY population DESC NULLS FIRST) AS INTEGER) AS rank
+FROM c
+"""
+
+PLACE_LABELS_ZOOM10_SQL = """
+WITH z AS (
+  SELECT *, CASE WHEN display_scale > 0 AND display_scale <= 600000000
+                 THEN CAST(round(log2(559082264.028 / display_scale)) AS INTEGER) END AS zoom
+  FROM places WHERE geom IS NOT NULL AND len(geom.parts) > 0),
+c AS (
+  SELECT place_id, zoom, population,
+         round_even((geom.parts[1].rings[1][1].x - (64 * 40075016.6855785 / (256 * 1024)) / 2) / (64 * 40075016.6855785 / (256 * 1024)), 0) * (64 * 40075016.6855785 / (256 * 1024))
+           + (64 * 40075016.6855785 / (256 * 1024)) / 2 AS cell_x,
+         round_even((geom.parts[1].rings[1][1].y - (64 * 40075016.6855785 / (256 * 1024)) / 2) / (64 * 40075016.6855785 / (256 * 1024)), 0) * (64 * 40075016.6855785 / (256 * 1024))
+           + (64 * 40075016.6855785 / (256 * 1024)) / 2 AS cell_y
+  FROM z WHERE zoom >= 10),
+r AS (SELECT *, row_number() OVER (PARTITION BY cell_x, cell_y
+                ORDER BY population DESC NULLS FIRST, place_id) AS rn FROM c)
+SELECT place_id, zoom, population, cell_x, cell_y FROM r WHERE rn = 1
+ORDER BY population DESC NULLS FIRST, place_id
+"""
+
+PLACE_TILE_FOOTPRINTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT 12 AS z,
+         CAST(floor((geom.parts[1].rings[1][1].x + 20037508.34) / (2 * 20037508.34 / 4096)) AS INTEGER) AS x,
+         CAST(floor((20037508.34 - geom.parts[1].rings[1][1].y) / (2 * 20037508.34 / 4096)) AS INTEGER) AS y
+  FROM places WHERE geom IS NOT NULL AND len(geom.parts) > 0)
+SELECT z, x, y, -20037508.34 + x * (2 * 20037508.34 / 4096) AS xmin,
+       20037508.34 - y * (2 * 20037508.34 / 4096) - (2 * 20037508.34 / 4096) AS ymin,
+       -20037508.34 + x * (2 * 20037508.34 / 4096) + (2 * 20037508.34 / 4096) AS xmax,
+       20037508.34 - y * (2 * 20037508.34 / 4096) AS ymax
+FROM t
+"""

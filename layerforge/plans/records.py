@@ -194,3 +194,166 @@ def superseded_missions_dropped(spark: SparkSession, tables: str) -> DataFrame:
 def redrawn_cables(spark: SparkSession, tables: str) -> DataFrame:
     """Cables drawn twice (either direction): ids to delete and the id kept."""
     return D.duplicate_lines(read_table(spark, tables, "cables"), "cable_id")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each job above returns; the tests compare the jobs with them.
+
+DUPLICATE_ADDRESS_IDS_SQL = """
+SELECT addr_id, count(addr_id) AS n_key FROM addresses GROUP BY addr_id HAVING count(*) > 1
+"""
+
+ADDRESS_PRIMARY_KEY_BREAKS_SQL = """
+SELECT addr_id, count(*) AS n_rows FROM addresses GROUP BY addr_id
+HAVING addr_id IS NULL OR count(*) > 1
+"""
+
+HIGH_BUILDING_SHARE_SQL = """
+SELECT usage, count(*) AS n_rows,
+       100.0 * count(*) FILTER (WHERE elevation >= 200) / count(*) AS share
+FROM buildings GROUP BY usage
+"""
+
+CABLE_CODES_BY_PHASE_SQL = """
+SELECT phase, list(cable_code ORDER BY cable_code ASC NULLS LAST) AS codes, count(*) AS n
+FROM cables GROUP BY phase
+"""
+
+CHAMBERS_WITHOUT_ORPHANS_SQL = """
+SELECT chamber_id, id_coord FROM chambers c
+WHERE id_coord IS NULL OR EXISTS (SELECT 1 FROM opportunities o WHERE o.id_opp = c.id_coord)
+"""
+
+CHAMBERS_NOT_IN_OPPORTUNITIES_SQL = """
+SELECT chamber_id, id_coord FROM chambers WHERE id_coord NOT IN (SELECT id_opp FROM opportunities)
+"""
+
+CHAMBER_URLS_FROM_OPPORTUNITIES_SQL = """
+WITH src AS (
+  SELECT id_opp, url FROM (
+    SELECT id_opp, url, row_number() OVER (PARTITION BY id_opp
+           ORDER BY updated_at DESC, url DESC NULLS LAST) AS rn
+    FROM opportunities) WHERE rn = 1)
+SELECT c.chamber_id, CASE WHEN s.id_opp IS NOT NULL THEN s.url ELSE c.url END AS url,
+       s.id_opp IS NOT NULL AS matched
+FROM chambers c LEFT JOIN src s ON c.id_coord = s.id_opp
+"""
+
+SHARED_COMMUNE_CODES_SQL = """
+SELECT insee_code FROM addresses INTERSECT SELECT insee_code FROM parcels
+"""
+
+UNKNOWN_OPPORTUNITY_COMMUNES_SQL = """
+SELECT insee_code FROM opportunities EXCEPT SELECT insee_code FROM communes
+"""
+
+CABLE_SCHEMA_CHANGE_SQL = """
+SELECT cable_id, CAST(capacity AS BIGINT) AS capacity, CAST(start_year AS VARCHAR) AS start_year,
+       label AS street_label, CAST(NULL AS VARCHAR) AS owner, CAST(NULL AS VARCHAR) AS planned_geom
+FROM cables
+"""
+
+BUILDING_DEFAULTS_SQL = """
+SELECT gid, coalesce(height, 0.0) AS height, coalesce(usage, 'inconnu') AS usage FROM buildings
+"""
+
+BUILDING_ELEVATION_DECIMAL_SQL = """
+SELECT gid, CAST(CAST(printf('%.14e', elevation) AS DECIMAL(38,12)) AS DECIMAL(10,0)) AS elevation
+FROM buildings
+"""
+
+CHAMBER_SECTION_CODES_SQL = """
+SELECT chamber_id, troncon,
+       CASE troncon WHEN 'LX3' THEN 'A_T7' WHEN 'X9' THEN 'B_T12' ELSE troncon END AS troncon_norm
+FROM chambers
+"""
+
+CHAMBER_CODE_SPACING_SQL = """
+SELECT chamber_id, replace(chamber_code, 'CH ', 'CH-') AS chamber_code FROM chambers
+"""
+
+CHAMBER_CODES_BY_SECTION_SQL = """
+SELECT chamber_id, troncon,
+       CASE WHEN troncon LIKE 'A_T7' THEN replace(chamber_code, 'CH-', 'CHA-')
+            WHEN troncon LIKE 'T0_' THEN replace(chamber_code, 'CH-', 'CHT-')
+            WHEN troncon LIKE 'R12' THEN replace(chamber_code, 'CH-', 'CHR-') END AS code_new
+FROM chambers
+"""
+
+HOUSE_NUMBER_SECOND_CHAR_SQL = """
+SELECT addr_id, st_num,
+       CASE WHEN regexp_full_match(substring(st_num, 2, 1), '[0-9]') THEN 'digit'
+            WHEN regexp_full_match(substring(st_num, 2, 1), '[A-Za-z]') THEN 'letter'
+            ELSE 'other' END AS char_class
+FROM addresses
+"""
+
+CABLE_CODE_SUFFIXES_SQL = """
+SELECT cable_id, cable_code, right(cable_code, 2) AS suffix, CAST(length(cable_code) AS INTEGER) AS code_length
+FROM cables
+"""
+
+DUCT_DIAMETER_PREFIXES_SQL = """
+SELECT DISTINCT composition,
+       CASE WHEN composition IS NULL THEN NULL
+            WHEN strpos(composition, 'Ø') = 0 THEN ''
+            ELSE substring(composition, 1, strpos(composition, 'Ø') - 1) END AS extract
+FROM cables
+"""
+
+STREET_SLUGS_SQL = """
+SELECT addr_id, street,
+       replace(trim(regexp_replace(
+         translate(lower(street),
+           'àáâãäåāăąçćĉčèéêëēĕėęěæḩìíîïĩīĭñòóôõöøōŏőßşùúûüũūŭůý',
+           'aaaaaaaaaccccee' || 'eeeeeeeehiiiiiiinooooooooossuuuuuuuuy'),
+         '[^a-z0-9-]+', ' ', 'g'), ' '), ' ', '-') AS slug
+FROM addresses
+"""
+
+HOUSE_NUMBERS_AS_INT_SQL = """
+WITH v AS (
+  SELECT addr_id, st_num,
+         CASE WHEN regexp_full_match(st_num, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+              THEN TRY_CAST(trim(st_num, ' \t\n\r') AS DOUBLE) END AS d
+  FROM addresses)
+SELECT addr_id, st_num,
+       CASE WHEN d IS NOT NULL AND isfinite(d) AND round_even(d, 0) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(round_even(d, 0) AS INTEGER) END AS st_num_int
+FROM v
+"""
+
+ADDRESS_ROW_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY addr_id ASC NULLS FIRST, st_num ASC NULLS FIRST, street ASC NULLS FIRST,
+                          city ASC NULLS FIRST, sro_code ASC NULLS FIRST) AS row_id, addr_id, st_num
+FROM addresses
+"""
+
+REPEATED_CHAMBER_MISSIONS_SQL = """
+SELECT chamber_id, id_coord, mission, CAST(rn AS INTEGER) AS row_rank FROM (
+  SELECT chamber_id, id_coord, mission,
+         row_number() OVER (PARTITION BY id_coord, mission ORDER BY chamber_id) AS rn FROM chambers)
+WHERE rn > 1
+"""
+
+FIRST_CABLE_PER_CHAMBER_PAIR_SQL = """
+SELECT min(cable_id) AS cable_id, chamber_a, chamber_b FROM cables GROUP BY chamber_a, chamber_b
+"""
+
+SUPERSEDED_MISSIONS_DROPPED_SQL = """
+SELECT chamber_id, id_coord, mission FROM chambers c
+WHERE NOT (coalesce(mission = 'RELEVE_A_FAIRE', false) AND id_coord IS NOT NULL AND EXISTS (
+  SELECT 1 FROM chambers d WHERE d.id_coord = c.id_coord AND d.mission IS NOT NULL
+         AND d.mission <> 'RELEVE_A_FAIRE'))
+"""
+
+REDRAWN_CABLES_SQL = """
+WITH s AS (
+  SELECT cable_id, geom.type AS t,
+         list_transform(geom.parts, lambda p: flatten(p.rings)) AS fwd,
+         list_reverse(list_transform(geom.parts, lambda p: list_reverse(flatten(p.rings)))) AS rev
+  FROM cables WHERE geom IS NOT NULL),
+k AS (SELECT cable_id, t, least(fwd, rev) AS sig FROM s),
+g AS (SELECT cable_id, min(cable_id) OVER (PARTITION BY t, sig) AS keep_id FROM k)
+SELECT cable_id, keep_id FROM g WHERE cable_id <> keep_id
+"""
