@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -47,6 +48,7 @@ INVALIDITY_TYPE = StructType(
 CIRCLE_TYPE = StructType(
     [StructField("cx", DoubleType()), StructField("cy", DoubleType()), StructField("radius", DoubleType())]
 )
+PIECE_TYPE = StructType([StructField("dim", IntegerType()), StructField("length", DoubleType())])
 SEWN_TYPE = StructType([StructField("n_lines", LongType()), StructField("length", DoubleType())])
 
 # name -> (class, return type)
@@ -66,6 +68,7 @@ _UDFS = {
     "lf_overlay": ("Overlay", GEOM_TYPE),
     "lf_union_all": ("UnionAll", GEOM_TYPE),
     "lf_sew_lines": ("SewLines", SEWN_TYPE),
+    "lf_sew_pieces": ("SewPieces", ArrayType(PIECE_TYPE)),
     "lf_parse_wkt": ("ParseWkt", GEOM_TYPE),
     "lf_split_at_points": ("SplitAtPoints", ArrayType(DoubleType())),
     "lf_shrink": ("Shrink", GEOM_TYPE),
