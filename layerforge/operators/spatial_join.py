@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerforge.functions import topology as T
+from layerforge.session import cut_lineage
 
 
 def nonempty(geom: str = "geom") -> Column:
@@ -158,26 +159,51 @@ def nearest_within(
     stage), and only the others move on to the next, larger radius. Dense areas
     are therefore settled with few candidate pairs, and the result is exact.
     """
-    radii = sorted({float(r) for r in (stages or (radius / 16.0, radius / 4.0, radius)) if r <= radius} | {float(radius)})
+    radii = sorted(
+        {float(r) for r in (stages or (radius / 64.0, radius / 16.0, radius / 4.0, radius)) if r <= radius} | {float(radius)}
+    )
+    targets = cut_lineage(targets)
     cell_base = default_cell_size(targets, target_geom)
     pending = points
     results = []
     for r in radii:
         cell = max(cell_base, 2.0 * r)
-        pairs = grid_pairs(pending, targets, point_geom, target_geom, cell, r)
+        pairs = _box_bounds(grid_pairs(pending, targets, point_geom, target_geom, cell, r), point_geom, target_geom)
+        # The exact distance to a target lies between the distance of the boxes and
+        # the distance of their farthest corners, so a candidate whose box is farther
+        # than some candidate's far bound can never be the nearest.
+        bound = Window.partitionBy(point_key)
+        pairs = pairs.where(F.col("_lo") <= F.lit(r)).withColumn("_best_hi", F.min("_hi").over(bound))
+        pairs = pairs.where(F.col("_lo") <= F.col("_best_hi"))
         pairs = pairs.withColumn("distance", T.call("lf_distance", F.col(point_geom), F.col(target_geom)))
         pairs = pairs.where(F.col("distance") <= F.lit(r))
         best = pairs.groupBy(point_key).agg(F.min(F.struct(F.col("distance"), F.col(target_key))).alias("_b"))
         found = best.select(point_key, F.col(f"_b.{target_key}").alias(target_key), F.col("_b.distance").alias("distance"))
-        results.append(found)
         if r < radius:
-            pending = pending.join(found.select(F.col(point_key).alias("_fk")), F.col(point_key) == F.col("_fk"), "left_anti")
+            found = cut_lineage(found)
+            pending = cut_lineage(
+                pending.join(found.select(F.col(point_key).alias("_fk")), F.col(point_key) == F.col("_fk"), "left_anti")
+            )
+        results.append(found)
     out = results[0]
     for extra in results[1:]:
         out = out.unionByName(extra)
     return out
 
 
+def _box_bounds(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Adds _lo (distance between the two boxes) and _hi (distance between their
+    farthest corners): bounds on the distance between the geometries."""
+    ax0, ay0, ax1, ay1 = (F.col(f"{a}.bbox.{k}") for k in ("xmin", "ymin", "xmax", "ymax"))
+    bx0, by0, bx1, by1 = (F.col(f"{b}.bbox.{k}") for k in ("xmin", "ymin", "xmax", "ymax"))
+    zero = F.lit(0.0)
+    dx = F.greatest(bx0 - ax1, ax0 - bx1, zero)
+    dy = F.greatest(by0 - ay1, ay0 - by1, zero)
+    fx = F.greatest(F.abs(bx1 - ax0), F.abs(ax1 - bx0))
+    fy = F.greatest(F.abs(by1 - ay0), F.abs(ay1 - by0))
+    return pairs.withColumns({"_lo": F.hypot(dx, dy), "_hi": F.hypot(fx, fy)})
+
+
 def lowest_match(pairs: DataFrame, key: str, match_key: str, value: str) -> DataFrame:
     """Per ``key``, the pair with the lowest ``match_key`` and its ``value``."""
     best = pairs.groupBy(key).agg(F.min(F.struct(F.col(match_key), F.col(value))).alias("_lm"))
