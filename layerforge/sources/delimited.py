@@ -20,6 +20,9 @@ BOM = "\ufeff"  # byte-order mark
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# What the CSV parser reports for an unquoted empty field when reading back.
+NULL_MARKER = "\u0000"
+
 
 def load_csv(
     spark: SparkSession,
@@ -72,7 +75,12 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, s
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
-    """Read back a folder written by :func:`export_csv` with the same rules."""
+    """Read back a folder written by :func:`export_csv` with the same rules.
+
+    An unquoted empty field is NULL and a quoted empty field an empty string:
+    the parser reports the first as its null marker (a control character that
+    text never holds) and the second as the empty value.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -80,7 +88,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType, sep: s
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
