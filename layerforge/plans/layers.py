@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerforge.operators import dedupe as D
 from layerforge.operators import tiles as TL
 from layerforge.operators import transforms as TR
-from layerforge.session import read_table
+from layerforge.session import output_dir, read_table
 
 LABEL_CELL = 10000.0
 WHOLE_PLANE = (float("-inf"), float("-inf"), float("inf"), float("inf"))
@@ -29,11 +31,18 @@ def building_geometry_profile(spark: SparkSession, tables: str) -> DataFrame:
     return TR.profile_geometry(read_table(spark, tables, "buildings"))
 
 
-def building_type_violations(spark: SparkSession, tables: str) -> DataFrame:
-    """Buildings that are not Lambert-93 multipolygons."""
+def building_type_violations(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Buildings that are not Lambert-93 multipolygons, written as a violations table."""
     b = read_table(spark, tables, "buildings")
     v = TR.enforce_geometry_type(b, "MULTIPOLYGON", 2154, "table")
-    return v.select("gid", F.col("geom.type").alias("type"), F.col("geom.srid").alias("srid"))
+    out = target or f"{output_dir(spark)}/building_type_violations/{_tag(tables)}"
+    v.write.mode("overwrite").parquet(out)
+    written = spark.read.parquet(out)
+    return written.select("gid", F.col("geom.type").alias("type"), F.col("geom.srid").alias("srid"))
+
+
+def _tag(tables: str) -> str:
+    return hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
 def buildings_2d(spark: SparkSession, tables: str) -> DataFrame:

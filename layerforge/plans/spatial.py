@@ -30,17 +30,22 @@ def _drawn_parcels(spark: SparkSession, tables: str) -> DataFrame:
     return SJ.as_drawn(p.where(SJ.nonempty("r_geom")), "r_geom")
 
 
+def _cell(spark: SparkSession, tables: str, name: str) -> float:
+    """Grid cell size from the stored boxes of a layer (reads only the box columns)."""
+    return SJ.default_cell_size(read_table(spark, tables, name))
+
+
 def address_parcel_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each address point with every parcel covering it, boundary included."""
     a = _addresses(spark, tables).select("addr_id", F.col("geom").alias("l_geom"))
-    pairs = SJ.spatial_join(a, _drawn_parcels(spark, tables), "l_geom", "r_geom", "intersects")
+    pairs = SJ.spatial_join(a, _drawn_parcels(spark, tables), "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "parcels"))
     return pairs.select("addr_id", "parcel_id")
 
 
 def addresses_outside_parcels(spark: SparkSession, tables: str) -> DataFrame:
     """Address rows whose point meets no parcel; rows without geometry are kept."""
     a = _row_key(_addresses(spark, tables)).select("_row", "addr_id", "st_num", "street", F.col("geom").alias("l_geom"))
-    pairs = SJ.spatial_join(a, _drawn_parcels(spark, tables), "l_geom", "r_geom", "intersects")
+    pairs = SJ.spatial_join(a, _drawn_parcels(spark, tables), "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "parcels"))
     return SJ.anti_join_keys(a, pairs, "_row").select("addr_id", "st_num", "street")
 
 
@@ -49,7 +54,7 @@ def addresses_in_opportunity_zones(spark: SparkSession, tables: str) -> DataFram
     a = _addresses(spark, tables).select("addr_id", F.col("geom").alias("l_geom"))
     zones = read_table(spark, tables, "communes").where(F.col("opp_zone").isNotNull())
     zones = SJ.as_drawn(zones.select("commune_id", "insee_code", F.col("geom").alias("r_geom")), "r_geom")
-    pairs = SJ.spatial_join(a, zones, "l_geom", "r_geom", "within")
+    pairs = SJ.spatial_join(a, zones, "l_geom", "r_geom", "within", cell=_cell(spark, tables, "communes"))
     return pairs.select("addr_id", "commune_id", "insee_code")
 
 
@@ -60,7 +65,7 @@ def building_usage_from_parcels(spark: SparkSession, tables: str) -> DataFrame:
         b.where(F.col("geom.srid") == 2154).where(SJ.nonempty("geom")).select("gid", F.col("geom").alias("l_geom")), "l_geom"
     )
     parcels = _drawn_parcels(spark, tables).where(F.col("r_geom.srid") == 2154)
-    pairs = SJ.spatial_join(b2154, parcels, "l_geom", "r_geom", "intersects")
+    pairs = SJ.spatial_join(b2154, parcels, "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "parcels"))
     best = SJ.lowest_match(pairs, "gid", "parcel_id", "nature").withColumnRenamed("gid", "_gid")
     out = b.join(best, F.col("gid") == F.col("_gid"), "left")
     usage = F.when(F.col("_gid").isNotNull(), F.col("nature")).otherwise(F.col("usage"))
@@ -95,7 +100,7 @@ def cable_pieces_by_commune(spark: SparkSession, tables: str) -> DataFrame:
     c = read_table(spark, tables, "cables").select("cable_id", "cable_code", F.col("geom").alias("l_geom"))
     m = read_table(spark, tables, "communes").select("commune_id", F.col("geom").alias("r_geom"))
     m = SJ.as_drawn(m.where(SJ.nonempty("r_geom")), "r_geom")
-    pairs = SJ.spatial_join(c.where(SJ.nonempty("l_geom")), m, "l_geom", "r_geom", "intersects")
+    pairs = SJ.spatial_join(c.where(SJ.nonempty("l_geom")), m, "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "communes"))
     pieces = pairs.withColumn("_cut", T.call("lf_overlay", F.col("l_geom"), F.col("r_geom"), F.lit("intersection")))
     pieces = pieces.withColumn("_sewn", T.call("lf_sew_pieces", F.col("_cut")))
     exploded = pieces.select("cable_id", "commune_id", "cable_code", F.explode("_sewn").alias("_piece"))
@@ -114,7 +119,7 @@ def parcels_minus_buildings(spark: SparkSession, tables: str) -> DataFrame:
     drawn = SJ.as_drawn(p, "l_geom")
     masks = read_table(spark, tables, "buildings").where((F.col("geom.srid") == 2154) & SJ.nonempty("geom"))
     masks = SJ.as_drawn(masks.select("gid", F.col("geom").alias("r_geom")), "r_geom")
-    pairs = SJ.spatial_join(drawn.where(SJ.nonempty("l_geom")), masks, "l_geom", "r_geom", "intersects")
+    pairs = SJ.spatial_join(drawn.where(SJ.nonempty("l_geom")), masks, "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "buildings"))
     per_parcel = pairs.groupBy("parcel_id").agg(
         F.collect_list("r_geom").alias("_masks"), F.count(F.lit(1)).alias("n_masks")
     )

@@ -90,3 +90,47 @@ def test_point_distance_join_with_row_radius(spark):
     radius = F.when(F.col("a") == 2, F.lit(15.0)).otherwise(F.lit(10.0))
     pairs = SJ.point_distance_join(left, right, "l_geom", "r_geom", radius, cell=40.0).where("a != b")
     assert sorted((r["a"], r["b"]) for r in pairs.collect()) == [(1, 2), (2, 1), (2, 3)]
+
+
+def _covered_as_drawn(px, py, g):
+    """Brute force: on some ring, or inside an odd number of rings."""
+    crossings = 0
+    for dim, rings in ((p["dim"], p["rings"]) for p in g["parts"]):
+        if dim != 2:
+            continue
+        for ring in rings:
+            pts = [(v["x"], v["y"]) for v in ring]
+            if pts and pts[0] != pts[-1]:
+                pts.append(pts[0])
+            for (x1, y1), (x2, y2) in zip(pts, pts[1:]):
+                cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+                if cross == 0 and min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2):
+                    return True
+                if (y1 > py) != (y2 > py):
+                    xi = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
+                    if xi > px:
+                        crossings += 1
+    return crossings % 2 == 1
+
+
+def test_address_parcel_join_equals_brute_force(spark, sf0001):
+    from layerforge.plans import spatial
+
+    got = sorted((r["addr_id"], r["parcel_id"]) for r in spatial.address_parcel_pairs(spark, sf0001).collect())
+    addrs = spark.read.parquet(f"{sf0001}/addresses.parquet").select("addr_id", "geom").collect()
+    parcels = spark.read.parquet(f"{sf0001}/parcels.parquet").select("parcel_id", "geom").collect()
+    expected = []
+    for a in addrs:
+        if a["geom"] is None or not a["geom"]["parts"]:
+            continue
+        v = a["geom"]["parts"][0]["rings"][0][0]
+        for p in parcels:
+            g = p["geom"]
+            if g is None or not g["parts"] or g["srid"] != a["geom"]["srid"]:
+                continue
+            b = g["bbox"]
+            if not (b["xmin"] <= v["x"] <= b["xmax"] and b["ymin"] <= v["y"] <= b["ymax"]):
+                continue
+            if _covered_as_drawn(v["x"], v["y"], g):
+                expected.append((a["addr_id"], p["parcel_id"]))
+    assert got == sorted(expected)
