@@ -448,3 +448,41 @@ def set_bbox(df, column: str = "geom"):
 def reproject(df, dst: int, column: str = "geom"):
     """A layer with every vertex of ``column`` moved to SRID ``dst`` and its box recomputed."""
     return set_bbox(df.withColumn(column, e(reproject_sql(col_sql(column), dst))), column)
+
+
+# ---------------------------------------------------------------- points against drawn polygons
+
+
+def ring_segments_sql(g: str) -> str:
+    """Every segment of every ring of the polygon parts, each ring closed implicitly:
+    array<struct<ax, ay, bx, by>>."""
+    return (
+        f"flatten(transform(flatten(transform(filter({g}.parts, p_g -> p_g.dim = 2), p_g2 -> p_g2.rings)), r_g -> "
+        f"if(size(r_g) = 0, array(), transform(sequence(0, size(r_g) - 1), i_g -> named_struct("
+        f"'ax', get(r_g, i_g).x, 'ay', get(r_g, i_g).y, "
+        f"'bx', get(r_g, (i_g + 1) % size(r_g)).x, 'by', get(r_g, (i_g + 1) % size(r_g)).y)))))"
+    )
+
+
+def _on_segment_sql(px: str, py: str, s: str) -> str:
+    return (
+        f"(({s}.bx - {s}.ax) * ({py} - {s}.ay) - ({s}.by - {s}.ay) * ({px} - {s}.ax) = 0D "
+        f"AND {px} BETWEEN least({s}.ax, {s}.bx) AND greatest({s}.ax, {s}.bx) "
+        f"AND {py} BETWEEN least({s}.ay, {s}.by) AND greatest({s}.ay, {s}.by))"
+    )
+
+
+def _crosses_sql(px: str, py: str, s: str) -> str:
+    return (
+        f"(({s}.ay > {py}) != ({s}.by > {py}) AND "
+        f"{px} < {s}.ax + ({py} - {s}.ay) * ({s}.bx - {s}.ax) / ({s}.by - {s}.ay))"
+    )
+
+
+def point_location_sql(px: str, py: str, segs: str) -> str:
+    """struct(boundary, odd): whether the point lies on a ring, and whether an odd
+    number of rings enclose it (even-odd rule over all polygon rings)."""
+    return (
+        f"named_struct('boundary', exists({segs}, s_b -> {_on_segment_sql(px, py, 's_b')}), "
+        f"'odd', size(filter({segs}, s_c -> {_crosses_sql(px, py, 's_c')})) % 2 = 1)"
+    )

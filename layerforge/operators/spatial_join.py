@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerforge.functions import geometry as G
 from layerforge.functions import topology as T
 from layerforge.session import cut_lineage
 
@@ -136,6 +137,38 @@ def point_distance_join(
     return pairs.withColumn("distance", dist).where(F.col("distance") <= r)
 
 
+def with_ring_segments(polygons: DataFrame, polygon_geom: str, out: str = "_segs") -> DataFrame:
+    """Adds the ring segments of each polygon once, before any join."""
+    return polygons.withColumn(out, F.expr(G.ring_segments_sql(f"`{polygon_geom}`")))
+
+
+def _locate(pairs: DataFrame, point_geom: str, segs: str = "_segs", out: str = "_loc") -> DataFrame:
+    v = f"`{point_geom}`.parts[0].rings[0][0]"
+    return pairs.withColumn(out, F.expr(G.point_location_sql(f"{v}.x", f"{v}.y", f"`{segs}`")))
+
+
+def point_in_drawn_polygon(
+    points: DataFrame,
+    polygons: DataFrame,
+    point_geom: str,
+    polygon_geom: str,
+    strict: bool = False,
+    cell: float | None = None,
+) -> DataFrame:
+    """Point-polygon pairs where the point is covered by the polygon read as drawn:
+    on one of its rings, or enclosed by an odd number of its rings (all parts).
+
+    With ``strict`` the point must be enclosed and on no ring (interior only).
+    The test runs natively on the raw rings, so invalid polygons need no repair;
+    the segments are built once per polygon.
+    """
+    cell = cell or default_cell_size(polygons, polygon_geom)
+    pairs = grid_pairs(points, with_ring_segments(polygons, polygon_geom), point_geom, polygon_geom, cell)
+    located = _locate(pairs, point_geom)
+    keep = (F.col("_loc.odd") & ~F.col("_loc.boundary")) if strict else (F.col("_loc.odd") | F.col("_loc.boundary"))
+    return located.where(keep).drop("_loc", "_segs")
+
+
 def anti_join_keys(left: DataFrame, matched: DataFrame, key: str) -> DataFrame:
     """Left rows whose ``key`` is absent from ``matched``."""
     return left.join(matched.select(F.col(key).alias("_m_key")).distinct(), F.col(key) == F.col("_m_key"), "left_anti")

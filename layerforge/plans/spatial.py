@@ -30,6 +30,11 @@ def _drawn_parcels(spark: SparkSession, tables: str) -> DataFrame:
     return SJ.as_drawn(p.where(SJ.nonempty("r_geom")), "r_geom")
 
 
+def _parcels(spark: SparkSession, tables: str) -> DataFrame:
+    p = read_table(spark, tables, "parcels").select("parcel_id", F.col("geom").alias("r_geom"))
+    return p.where(SJ.nonempty("r_geom"))
+
+
 def _cell(spark: SparkSession, tables: str, name: str) -> float:
     """Grid cell size from the stored boxes of a layer (reads only the box columns)."""
     return SJ.default_cell_size(read_table(spark, tables, name))
@@ -38,14 +43,14 @@ def _cell(spark: SparkSession, tables: str, name: str) -> float:
 def address_parcel_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each address point with every parcel covering it, boundary included."""
     a = _addresses(spark, tables).select("addr_id", F.col("geom").alias("l_geom"))
-    pairs = SJ.spatial_join(a, _drawn_parcels(spark, tables), "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "parcels"))
+    pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", cell=_cell(spark, tables, "parcels"))
     return pairs.select("addr_id", "parcel_id")
 
 
 def addresses_outside_parcels(spark: SparkSession, tables: str) -> DataFrame:
     """Address rows whose point meets no parcel; rows without geometry are kept."""
     a = _row_key(_addresses(spark, tables)).select("_row", "addr_id", "st_num", "street", F.col("geom").alias("l_geom"))
-    pairs = SJ.spatial_join(a, _drawn_parcels(spark, tables), "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "parcels"))
+    pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", cell=_cell(spark, tables, "parcels"))
     return SJ.anti_join_keys(a, pairs, "_row").select("addr_id", "st_num", "street")
 
 
@@ -53,8 +58,8 @@ def addresses_in_opportunity_zones(spark: SparkSession, tables: str) -> DataFram
     """Address points strictly inside communes that belong to an opportunity zone."""
     a = _addresses(spark, tables).select("addr_id", F.col("geom").alias("l_geom"))
     zones = read_table(spark, tables, "communes").where(F.col("opp_zone").isNotNull())
-    zones = SJ.as_drawn(zones.select("commune_id", "insee_code", F.col("geom").alias("r_geom")), "r_geom")
-    pairs = SJ.spatial_join(a, zones, "l_geom", "r_geom", "within", cell=_cell(spark, tables, "communes"))
+    zones = zones.select("commune_id", "insee_code", F.col("geom").alias("r_geom"))
+    pairs = SJ.point_in_drawn_polygon(a, zones, "l_geom", "r_geom", strict=True, cell=_cell(spark, tables, "communes"))
     return pairs.select("addr_id", "commune_id", "insee_code")
 
 

@@ -51,6 +51,19 @@ def test_point_in_hole_and_on_shell(spark):
     assert inside == {3}
 
 
+def test_drawn_point_in_polygon_cases(spark):
+    # a square with a hole, a bowtie, and two overlapping squares in one multipolygon
+    bowtie = polygon([(20, 0), (30, 10), (30, 0), (20, 10), (20, 0)])
+    overlap = multipolygon([[(40, 0), (50, 0), (50, 10), (40, 10), (40, 0)]], [[(45, 0), (55, 0), (55, 10), (45, 10), (45, 0)]])
+    zones = layer(spark, [(1, multipolygon([SQUARE, HOLE])), (2, bowtie), (3, overlap)], key="zid").withColumnRenamed("geom", "r_geom")
+    pts = [(1, 5, 5), (2, 0, 5), (3, 2, 2), (4, 25, 3), (5, 22, 5), (6, 25, 5), (7, 42, 5), (8, 47, 5), (9, 45, 5), (10, 60, 5)]
+    p_df = layer(spark, [(i, point(x, y)) for i, x, y in pts], key="pid").withColumnRenamed("geom", "l_geom")
+    covered = {(r["pid"], r["zid"]) for r in SJ.point_in_drawn_polygon(p_df, zones, "l_geom", "r_geom").collect()}
+    strict = {(r["pid"], r["zid"]) for r in SJ.point_in_drawn_polygon(p_df, zones, "l_geom", "r_geom", strict=True).collect()}
+    assert covered == {(2, 1), (3, 1), (5, 2), (6, 2), (7, 3), (9, 3)}
+    assert strict == {(3, 1), (5, 2), (7, 3)}
+
+
 def test_triangle_box_meets_but_no_match(spark):
     tri = layer(spark, [(1, polygon([(0, 0), (10, 0), (0, 10), (0, 0)]))], key="zid").withColumnRenamed("geom", "r_geom")
     pts = layer(spark, [(1, point(9, 9))], key="pid").withColumnRenamed("geom", "l_geom")
