@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from layerforge.functions import geometry as G
 from layerforge.functions import topology as T
 from layerforge.operators import graph as GR
+from layerforge.operators import merge as M
 from layerforge.operators import quality as Q
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import tiles as TL
@@ -16,31 +17,12 @@ from layerforge.operators.dedupe import ordered_row_number
 from layerforge.session import read_table
 
 
-def _cell_key(geom: str, cell: float):
-    """Grid cell of a feature's box centre, used to pre-aggregate unions locally."""
-    cx = (F.col(f"{geom}.bbox.xmin") + F.col(f"{geom}.bbox.xmax")) / 2
-    cy = (F.col(f"{geom}.bbox.ymin") + F.col(f"{geom}.bbox.ymax")) / 2
-    return F.struct(F.floor(cx / cell).alias("i"), F.floor(cy / cell).alias("j"))
-
-
-def two_level_union(df: DataFrame, by: list[str], geom: str, cell: float) -> DataFrame:
-    """Union of ``geom`` per group, first per (group, grid cell) and then per group.
-
-    The first level bounds each union's input by the cell; the second unions
-    already merged pieces.
-    """
-    local = df.withColumn("_cell", _cell_key(geom, cell)).groupBy(*by, "_cell").agg(
-        T.call("lf_union_all", F.collect_list(F.col(geom))).alias("_u")
-    )
-    return local.groupBy(*by).agg(T.call("lf_union_all", F.collect_list("_u")).alias(geom))
-
-
 def parcels_dissolved_by_commune(spark: SparkSession, tables: str, cell: float = 2000.0) -> DataFrame:
     """Parcels merged per commune code; one row per resulting polygon."""
     p = read_table(spark, tables, "parcels").where(SJ.nonempty("geom"))
     drawn = p.select("insee_code", Q.polygonal(T.call("lf_as_drawn", F.col("geom"))).alias("geom"))
     drawn = drawn.where(F.size("geom.parts") > 0)
-    merged = two_level_union(drawn, ["insee_code"], "geom", cell)
+    merged = M.tree_merge(drawn, ["insee_code"], "geom", "lf_union_all", cell)
     polys = merged.select("insee_code", F.explode("geom.parts").alias("part")).where(F.col("part.dim") == 2)
     return polys.select(
         "insee_code", F.expr(G.part_area_sql("part")).alias("area"), (F.size("part.rings") - 1).alias("n_holes")
@@ -53,7 +35,7 @@ def cables_dissolved_by_phase(spark: SparkSession, tables: str, cell: float = 20
     keys = ["phase", "start_year", "end_year"]
     groups = c.select(*keys).distinct()
     lines = c.where(SJ.nonempty("geom")).select(*keys, "geom")
-    merged = two_level_union(lines, keys, "geom", cell)
+    merged = M.tree_merge(lines, keys, "geom", "lf_union_all", cell)
     sewn = merged.select(*keys, T.call("lf_sew_lines", F.col("geom"), F.lit(True)).alias("_s"))
     sewn = sewn.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_s")
     out = groups.join(sewn, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys], "left").select(
@@ -111,10 +93,8 @@ def chamber_clusters(spark: SparkSession, tables: str, distance: float = 10.0) -
         F.avg(y).alias("centroid_y"),
     )
     hull_cell = 100.0 * distance
-    local = members.withColumn("_cell", _cell_key("geom", hull_cell)).groupBy("label", "_cell").agg(
-        T.call("lf_hull_all", F.collect_list("geom")).alias("_h")
-    )
-    circles = local.groupBy("label").agg(T.call("lf_min_circle", T.call("lf_hull_all", F.collect_list("_h"))).alias("_c"))
+    hulls = M.tree_merge(members.select("label", "geom"), ["label"], "geom", "lf_hull_all", hull_cell)
+    circles = hulls.select("label", T.call("lf_min_circle", F.col("geom")).alias("_c"))
     clusters = stats.join(circles, "label").select(
         "size", "min_chamber_id", "centroid_x", "centroid_y", F.col("_c.radius").alias("radius")
     )

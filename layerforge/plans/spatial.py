@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerforge.functions import topology as T
+from layerforge.operators import merge as M
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import transforms as TR
 from layerforge.session import read_table
@@ -124,14 +125,12 @@ def parcels_minus_buildings(spark: SparkSession, tables: str) -> DataFrame:
     drawn = SJ.as_drawn(p, "l_geom")
     masks = read_table(spark, tables, "buildings").where((F.col("geom.srid") == 2154) & SJ.nonempty("geom"))
     masks = SJ.as_drawn(masks.select("gid", F.col("geom").alias("r_geom")), "r_geom")
-    pairs = SJ.spatial_join(drawn.where(SJ.nonempty("l_geom")), masks, "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "buildings"))
-    per_parcel = pairs.groupBy("parcel_id").agg(
-        F.collect_list("r_geom").alias("_masks"), F.count(F.lit(1)).alias("n_masks")
-    )
-    joined = drawn.join(per_parcel.withColumnRenamed("parcel_id", "_pid"), F.col("parcel_id") == F.col("_pid"), "left")
-    mask = T.call("lf_union_all", F.col("_masks"))
-    erased = F.when(F.col("_masks").isNull(), F.col("l_geom")).otherwise(
-        T.call("lf_overlay", F.col("l_geom"), mask, F.lit("difference"))
+    cell = _cell(spark, tables, "buildings")
+    pairs = SJ.spatial_join(drawn.where(SJ.nonempty("l_geom")), masks, "l_geom", "r_geom", "intersects", cell=cell)
+    masks = M.tree_merge(pairs.select("parcel_id", "r_geom"), ["parcel_id"], "r_geom", "lf_union_all", cell, count_as="n_masks")
+    joined = drawn.join(masks.withColumnRenamed("parcel_id", "_pid"), F.col("parcel_id") == F.col("_pid"), "left")
+    erased = F.when(F.col("r_geom").isNull(), F.col("l_geom")).otherwise(
+        T.call("lf_overlay", F.col("l_geom"), F.col("r_geom"), F.lit("difference"))
     )
     return joined.select(
         "parcel_id",
