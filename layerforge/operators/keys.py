@@ -46,14 +46,21 @@ def conditional_share(df: DataFrame, by: Sequence[str], condition: Column) -> Da
 
 def collect_values(df: DataFrame, column: str, by: Sequence[str] = (), out: str = "values") -> DataFrame:
     """Every value of ``column`` per group in one array sorted ascending, NULLs last
-    and kept, repeats kept; ``n`` is the group's row count."""
-    agg = df.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.col(column))).alias("_vals"),
-        F.count_if(F.col(column).isNull()).alias("_nulls"),
-        F.count(F.lit(1)).alias("n"),
+    and kept, repeats kept; ``n`` is the group's row count.
+
+    Repeats are counted per (group, value) with map-side partial aggregation
+    first, so the shuffle carries distinct values with their counts.
+    """
+    v = F.col(column)
+    counts = df.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_c"))
+    agg = counts.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.when(v.isNotNull(), F.struct(v.alias("v"), F.col("_c").alias("c"))))).alias("_vc"),
+        F.sum(F.when(v.isNull(), F.col("_c")).otherwise(F.lit(0))).alias("_nulls"),
+        F.sum("_c").alias("n"),
     )
-    padded = F.concat(F.col("_vals"), F.array_repeat(F.lit(None).cast(df.schema[column].dataType), F.col("_nulls").cast("int")))
-    return agg.select(*by, padded.alias(out), "n")
+    expanded = F.flatten(F.transform(F.col("_vc"), lambda s: F.array_repeat(s["v"], s["c"].cast("int"))))
+    padded = F.concat(expanded, F.array_repeat(F.lit(None).cast(df.schema[column].dataType), F.col("_nulls").cast("int")))
+    return agg.select(*by, padded.alias(out), F.col("n").cast("bigint").alias("n"))
 
 
 def delete_orphans(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str) -> DataFrame:

@@ -241,9 +241,3 @@ def lowest_match(pairs: DataFrame, key: str, match_key: str, value: str) -> Data
     """Per ``key``, the pair with the lowest ``match_key`` and its ``value``."""
     best = pairs.groupBy(key).agg(F.min(F.struct(F.col(match_key), F.col(value))).alias("_lm"))
     return best.select(key, F.col(f"_lm.{match_key}").alias(match_key), F.col(f"_lm.{value}").alias(value))
-
-
-def rank_pairs(pairs: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` pairs per key in ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return pairs.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k).drop("_rk")
