@@ -360,7 +360,8 @@ def _lonlat_to_l93(lon: str, lat: str) -> tuple[str, str]:
 
 
 def _l93_to_lonlat(x: str, y: str) -> tuple[str, str]:
-    """SQL for degrees from Lambert-93 (inverse with the conformal-latitude series)."""
+    """SQL for degrees from Lambert-93: the conformal-latitude series, refined by one
+    step of the exact latitude equation."""
     dx = f"({x} - {L93_X0!r}D)"
     dy = f"({_RHO0!r}D - ({y} - {L93_Y0!r}D))"
     rho = f"hypot({dx}, {dy})"
@@ -373,10 +374,13 @@ def _l93_to_lonlat(x: str, y: str) -> tuple[str, str]:
     c4 = 7 * e2**2 / 48 + 29 * e2**3 / 240 + 811 * e2**4 / 11520
     c6 = 7 * e2**3 / 120 + 81 * e2**4 / 1120
     c8 = 4279 * e2**4 / 161280
-    lat = (
-        f"degrees({chi} + {c2!r}D * sin(2D * {chi}) + {c4!r}D * sin(4D * {chi}) "
+    phi0 = (
+        f"({chi} + {c2!r}D * sin(2D * {chi}) + {c4!r}D * sin(4D * {chi}) "
         f"+ {c6!r}D * sin(6D * {chi}) + {c8!r}D * sin(8D * {chi}))"
     )
+    # one step of the exact fixed-point equation removes the series' truncation error
+    es = f"({_ECC!r}D * sin({phi0}))"
+    lat = f"degrees(pi() / 2D - 2D * atan({t} * pow((1D - {es}) / (1D + {es}), {_ECC / 2!r}D)))"
     return lon, lat
 
 

@@ -75,6 +75,22 @@ def address_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     return D.read_exported_csv(spark, out, a.schema, ";")
 
 
+ADDRESS_CSV_SCHEMA = (
+    "addr_id BIGINT, st_num STRING, street STRING, city STRING, postcode STRING, insee_code STRING, "
+    "sro_code STRING, source STRING, updated_year INT, note STRING"
+)
+
+
+def addresses_loaded_from_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses exported as comma CSV with a header, then bulk-loaded by position
+    into a wider schema: the fields land in the listed columns, ``note`` is NULL."""
+    out = _job_dir(spark, "address_load", tables)
+    a = read_table(spark, tables, "addresses")
+    cols = [c.split()[0] for c in ADDRESS_CSV_SCHEMA.split(", ") if not c.startswith("note ")]
+    D.export_csv(a.select(*cols), out, cols, ",", True)
+    return D.load_csv(spark, out, ADDRESS_CSV_SCHEMA, cols, header=True, sep=",")
+
+
 def parcels_with_nature(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the table ``parcels_with_nature`` by the parcels whose nature is known."""
     root = _job_dir(spark, "materialize", tables)

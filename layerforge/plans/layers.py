@@ -147,6 +147,45 @@ def place_tile_footprints(spark: SparkSession, tables: str, zoom: int = 12) -> D
     return TL.tile_footprints(tiles).select("z", "x", "y", "xmin", "ymin", "xmax", "ymax")
 
 
+def central_window(spark: SparkSession, tables: str) -> tuple[float, float, float, float]:
+    """The middle cell of a 3 x 3 split of the communes' extent (one small aggregation)."""
+    e = read_table(spark, tables, "communes").agg(
+        F.min("geom.bbox.xmin").alias("x0"),
+        F.min("geom.bbox.ymin").alias("y0"),
+        F.max("geom.bbox.xmax").alias("x1"),
+        F.max("geom.bbox.ymax").alias("y1"),
+    ).first()
+    dx = (e["x1"] - e["x0"]) / 3
+    dy = (e["y1"] - e["y0"]) / 3
+    return (e["x0"] + dx, e["y0"] + dy, e["x0"] + 2 * dx, e["y0"] + 2 * dy)
+
+
+def buildings_in_central_window(spark: SparkSession, tables: str) -> DataFrame:
+    """Buildings whose box meets the central window of the covered area, edges
+    included; a box test only, pushed down to the Parquet scan."""
+    b = read_table(spark, tables, "buildings")
+    return TL.filter_bbox(b, *central_window(spark, tables)).select("gid", "building_code", "usage")
+
+
+def places_by_display_scale(spark: SparkSession, tables: str, min_zoom: int = 12) -> DataFrame:
+    """Places whose display scale puts them at zoom ``min_zoom`` or above, with that zoom."""
+    p = read_table(spark, tables, "places")
+    return TL.filter_by_scale(p, "display_scale", min_zoom, "zoom").select("place_id", "name", "display_scale", "zoom")
+
+
+def buildings_as_multi(spark: SparkSession, tables: str) -> DataFrame:
+    """Building geometries promoted to multi types."""
+    b = TR.promote_to_multi(read_table(spark, tables, "buildings"))
+    return b.select("gid", F.col("geom.type").alias("type"), F.size("geom.parts").alias("n_parts"))
+
+
+def places_lambert93(spark: SparkSession, tables: str) -> DataFrame:
+    """Places moved from Web Mercator to Lambert-93: the point's coordinates."""
+    p = TR.reproject(read_table(spark, tables, "places").select("place_id", "geom"), 2154)
+    v = F.col("geom.parts")[0]["rings"][0][0]
+    return p.select("place_id", F.col("geom.srid").alias("srid"), v["x"].alias("x"), v["y"].alias("y"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what the jobs above return; the tests compare the jobs with them.
 
@@ -280,3 +319,32 @@ SELECT z, x, y, -20037508.34 + x * (2 * 20037508.34 / 4096) AS xmin,
        20037508.34 - y * (2 * 20037508.34 / 4096) AS ymax
 FROM t
 """
+
+
+BUILDINGS_IN_CENTRAL_WINDOW_SQL = """
+WITH e AS (
+    SELECT min(geom.bbox.xmin) AS x0, min(geom.bbox.ymin) AS y0, max(geom.bbox.xmax) AS x1, max(geom.bbox.ymax) AS y1
+    FROM communes
+), w AS (
+    SELECT x0 + (x1 - x0) / 3 AS wx0, y0 + (y1 - y0) / 3 AS wy0,
+           x0 + 2 * ((x1 - x0) / 3) AS wx1, y0 + 2 * ((y1 - y0) / 3) AS wy1
+    FROM e
+)
+SELECT gid, building_code, usage
+FROM buildings, w
+WHERE geom.bbox.xmax >= wx0 AND geom.bbox.xmin <= wx1 AND geom.bbox.ymax >= wy0 AND geom.bbox.ymin <= wy1
+"""
+
+PLACES_BY_DISPLAY_SCALE_SQL = """
+SELECT place_id, name, display_scale, CAST(round(log2(559082264.028 / display_scale)) AS INTEGER) AS zoom
+FROM places
+WHERE display_scale > 0 AND display_scale <= 6e8 AND round(log2(559082264.028 / display_scale)) >= 12
+"""
+
+BUILDINGS_AS_MULTI_SQL = """
+SELECT gid,
+       CASE upper(geom.type) WHEN 'POINT' THEN 'MULTIPOINT' WHEN 'LINESTRING' THEN 'MULTILINESTRING'
+            WHEN 'POLYGON' THEN 'MULTIPOLYGON' ELSE upper(geom.type) END AS type,
+       len(geom.parts) AS n_parts
+FROM buildings
+"""

@@ -92,3 +92,58 @@ def parcel_label_points(spark: SparkSession, tables: str) -> DataFrame:
         .when(F.col("method") == "interior", interior["y"])
     )
     return fixed.select("parcel_id", "method", x.alias("x"), y.alias("y"))
+
+
+def building_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The three audit counts of the building layer: invalid, NULL, and invalid
+    whose repair is a collection."""
+    return Q.audit_geometry(read_table(spark, tables, "buildings"))
+
+
+def buildings_made_valid(spark: SparkSession, tables: str) -> DataFrame:
+    """Buildings with invalid geometries replaced by their as-drawn repair."""
+    b = read_table(spark, tables, "buildings").select("gid", "geom")
+    before = b.withColumn("_was_valid", Q.invalidity("geom").isNull())
+    fixed = Q.make_valid(before)
+    return fixed.select(
+        "gid",
+        F.col("geom.type").alias("type"),
+        F.col("_was_valid").alias("was_valid"),
+        Q.invalidity("geom").isNull().alias("valid"),
+        F.expr(G.area_sql("geom")).alias("area"),
+    )
+
+
+def parcels_repaired_to_polygons(spark: SparkSession, tables: str) -> DataFrame:
+    """Invalid parcels repaired, cut to their polygon parts, cleaned of redundant
+    vertices and promoted to MULTIPOLYGON; valid parcels unchanged."""
+    p = read_table(spark, tables, "parcels").select("parcel_id", "geom")
+    fixed = Q.repair_to_polygons(p, where=Q.is_invalid("geom"))
+    return fixed.select(
+        "parcel_id",
+        F.col("geom.type").alias("type"),
+        F.size("geom.parts").alias("n_parts"),
+        F.expr(G.area_sql("geom")).alias("area"),
+    )
+
+
+def buildings_zero_buffered(spark: SparkSession, tables: str) -> DataFrame:
+    """Invalid buildings replaced by their zero-width buffer (lossy on bow-ties)."""
+    b = Q.repair_zero_buffer(read_table(spark, tables, "buildings").select("gid", "geom"))
+    return b.select("gid", F.col("geom.type").alias("type"), F.expr(G.area_sql("geom")).alias("area"))
+
+
+def trenches_without_redundant_vertices(spark: SparkSession, tables: str) -> DataFrame:
+    """Trench lines simplified at tolerance 0: repeated and collinear vertices go,
+    the drawn line stays."""
+    t = read_table(spark, tables, "trenches").select("trench_id", "geom")
+    s = t.select(
+        "trench_id",
+        G.n_vertices("geom").alias("n_before"),
+        G.line_length("geom").alias("length_before"),
+        Q.drop_redundant_vertices(F.col("geom")).alias("geom"),
+    )
+    return s.select(
+        "trench_id", "n_before", G.n_vertices("geom").alias("n_after"), "length_before",
+        G.line_length("geom").alias("length_after"),
+    )

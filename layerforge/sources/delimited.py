@@ -31,9 +31,15 @@ def load_csv(
     columns: Sequence[str] | None = None,
     header: bool = True,
     sep: str = ",",
+    multiline: bool = False,
 ) -> DataFrame:
     """CSV files read by position into ``columns`` of ``schema`` (all by default);
-    other schema columns are NULL. A malformed row fails the load."""
+    other schema columns are NULL. A malformed row fails the load.
+
+    An unquoted empty field is NULL, a quoted one an empty string; text is not
+    trimmed. With ``multiline`` quoted fields may hold line breaks, at the cost
+    of reading each file in one task; otherwise large files are split.
+    """
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = list(columns) if columns else [f.name for f in st.fields]
     by_name = {f.name: f for f in st.fields}
@@ -45,7 +51,11 @@ def load_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", multiline)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return raw.select(*[F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])

@@ -44,6 +44,9 @@ CASES = [
     (layers.place_label_ranks, layers.PLACE_LABEL_RANKS_SQL),
     (layers.place_labels_zoom10, layers.PLACE_LABELS_ZOOM10_SQL),
     (layers.place_tile_footprints, layers.PLACE_TILE_FOOTPRINTS_SQL),
+    (layers.buildings_in_central_window, layers.BUILDINGS_IN_CENTRAL_WINDOW_SQL),
+    (layers.places_by_display_scale, layers.PLACES_BY_DISPLAY_SCALE_SQL),
+    (layers.buildings_as_multi, layers.BUILDINGS_AS_MULTI_SQL),
 ]
 
 
