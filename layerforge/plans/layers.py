@@ -147,24 +147,27 @@ def place_tile_footprints(spark: SparkSession, tables: str, zoom: int = 12) -> D
     return TL.tile_footprints(tiles).select("z", "x", "y", "xmin", "ymin", "xmax", "ymax")
 
 
-def central_window(spark: SparkSession, tables: str) -> tuple[float, float, float, float]:
-    """The middle cell of a 3 x 3 split of the communes' extent (one small aggregation)."""
-    e = read_table(spark, tables, "communes").agg(
-        F.min("geom.bbox.xmin").alias("x0"),
-        F.min("geom.bbox.ymin").alias("y0"),
-        F.max("geom.bbox.xmax").alias("x1"),
-        F.max("geom.bbox.ymax").alias("y1"),
+def central_window(df: DataFrame, geom: str = "geom") -> tuple[float, float, float, float]:
+    """The middle cell of a 3 x 3 split of a layer's extent (one aggregation over
+    the box columns only)."""
+    e = df.agg(
+        F.min(f"{geom}.bbox.xmin").alias("x0"),
+        F.min(f"{geom}.bbox.ymin").alias("y0"),
+        F.max(f"{geom}.bbox.xmax").alias("x1"),
+        F.max(f"{geom}.bbox.ymax").alias("y1"),
     ).first()
+    if e is None or e["x0"] is None:
+        return WHOLE_PLANE
     dx = (e["x1"] - e["x0"]) / 3
     dy = (e["y1"] - e["y0"]) / 3
     return (e["x0"] + dx, e["y0"] + dy, e["x0"] + 2 * dx, e["y0"] + 2 * dy)
 
 
 def buildings_in_central_window(spark: SparkSession, tables: str) -> DataFrame:
-    """Buildings whose box meets the central window of the covered area, edges
-    included; a box test only, pushed down to the Parquet scan."""
+    """Buildings whose box meets the central window of the building layer's extent,
+    edges included; a box test only, pushed down to the Parquet scan."""
     b = read_table(spark, tables, "buildings")
-    return TL.filter_bbox(b, *central_window(spark, tables)).select("gid", "building_code", "usage")
+    return TL.filter_bbox(b, *central_window(b)).select("gid", "building_code", "usage")
 
 
 def places_by_display_scale(spark: SparkSession, tables: str, min_zoom: int = 12) -> DataFrame:
@@ -324,7 +327,7 @@ FROM t
 BUILDINGS_IN_CENTRAL_WINDOW_SQL = """
 WITH e AS (
     SELECT min(geom.bbox.xmin) AS x0, min(geom.bbox.ymin) AS y0, max(geom.bbox.xmax) AS x1, max(geom.bbox.ymax) AS y1
-    FROM communes
+    FROM buildings
 ), w AS (
     SELECT x0 + (x1 - x0) / 3 AS wx0, y0 + (y1 - y0) / 3 AS wy0,
            x0 + 2 * ((x1 - x0) / 3) AS wx1, y0 + 2 * ((y1 - y0) / 3) AS wy1
