@@ -39,6 +39,15 @@ def geocoded_reports(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}/layer")
 
 
+def report_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Uploaded report lines mapped as points from their longitude and latitude
+    columns, line by line (a malformed line is skipped, its file is kept)."""
+    loaded = L.report_points(read_table(spark, tables, "import_lines"))
+    return loaded.rows.select(
+        "file_name", "line_no", "lon", "lat", F.col("geom.type").alias("type"), F.col("geom.srid").alias("srid")
+    )
+
+
 def ingested_layers(spark: SparkSession, tables: str, mode: str = "overwrite") -> DataFrame:
     """Uploaded layer files loaded into one Lambert-93 multi-geometry layer.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from layerforge.functions import geometry as G
 from layerforge.functions import topology as T
+from layerforge.operators.transforms import points_from_lonlat
 from layerforge.sources.delimited import DECIMAL_TEXT, INTEGER_TEXT, parse_lines
 
 REPORT_HEADER = "nom,categorie,description,quartier,lat,lon"
@@ -35,14 +36,9 @@ def _bad_number(name: str):
     return F.col(name).isNotNull() & ~F.col(name).rlike(DECIMAL_TEXT)
 
 
-def load_reports(lines: DataFrame, file_pattern: str = "signalements_%.csv") -> Loaded:
-    """Report CSV files, all or nothing per file, as a point layer (x = lon, y = lat, SRID 4326).
-
-    Line 1 is the header. A later line is malformed when it has not exactly six
-    fields, is badly quoted, repeats the header, or has a non-empty lat or lon
-    that is not a decimal number; one malformed line rejects its whole file.
-    An empty unquoted field is NULL, a quoted empty field an empty string.
-    """
+def _checked_report_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
+    """Data lines of the report files with ``_reason``: NULL for a well-formed line,
+    else why it is malformed."""
     src = lines.where(F.col("file_name").like(file_pattern)).dropDuplicates(["file_name", "line_no"])
     parsed = parse_lines(src, ",", REPORT_FIELDS, REPORT_HEADER, empty_is_null=True)
     data = parsed.where(F.col("line_no") > 1)
@@ -52,12 +48,11 @@ def load_reports(lines: DataFrame, file_pattern: str = "signalements_%.csv") ->
         .when(~F.col("_well_quoted"), F.lit("quoting"))
         .when(_bad_number("lat") | _bad_number("lon"), F.lit("coordinate"))
     )
-    checked = data.withColumn("_reason", reason)
-    bad_files = checked.where(F.col("_reason").isNotNull()).groupBy("file_name").agg(
-        F.min("line_no").alias("line_no"), F.first("_reason").alias("reason")
-    )
-    good = checked.join(bad_files.select("file_name"), "file_name", "left_anti")
-    rows = good.select(
+    return data.withColumn("_reason", reason)
+
+
+def _report_rows(checked: DataFrame) -> DataFrame:
+    rows = checked.select(
         "file_name",
         "line_no",
         "nom",
@@ -66,8 +61,33 @@ def load_reports(lines: DataFrame, file_pattern: str = "signalements_%.csv") ->
         "quartier",
         F.col("lat").cast("double").alias("lat"),
         F.col("lon").cast("double").alias("lon"),
-    ).withColumn("geom", F.expr(G.point_sql("lon", "lat", "4326")))
-    return Loaded(rows, bad_files)
+    )
+    return points_from_lonlat(rows, "lon", "lat", 4326)
+
+
+def load_reports(lines: DataFrame, file_pattern: str = "signalements_%.csv") -> Loaded:
+    """Report CSV files, all or nothing per file, as a point layer (x = lon, y = lat, SRID 4326).
+
+    Line 1 is the header. A later line is malformed when it has not exactly six
+    fields, is badly quoted, repeats the header, or has a non-empty lat or lon
+    that is not a decimal number; one malformed line rejects its whole file.
+    An empty unquoted field is NULL, a quoted empty field an empty string.
+    """
+    checked = _checked_report_lines(lines, file_pattern)
+    bad_files = checked.where(F.col("_reason").isNotNull()).groupBy("file_name").agg(
+        F.min("line_no").alias("line_no"), F.first("_reason").alias("reason")
+    )
+    good = checked.join(bad_files.select("file_name"), "file_name", "left_anti")
+    return Loaded(_report_rows(good), bad_files)
+
+
+def report_points(lines: DataFrame, file_pattern: str = "signalements_%.csv") -> Loaded:
+    """Report lines as points, line by line: every well-formed line of every file
+    becomes a row (NULL point when a coordinate is missing), and the malformed
+    lines are rejected on their own with their reason."""
+    checked = _checked_report_lines(lines, file_pattern)
+    rejects = checked.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"))
+    return Loaded(_report_rows(checked.where(F.col("_reason").isNull())), rejects)
 
 
 def ingest_layers(lines: DataFrame, srid: int = 2154, file_pattern: str = "couche_%.csv") -> Loaded:

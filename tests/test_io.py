@@ -70,6 +70,25 @@ def test_reports_are_all_or_nothing_per_file(spark):
     assert {r["file_name"] for r in loaded.rejects.collect()} == {"signalements_b.csv", "signalements_c.csv"}
 
 
+def test_report_points_reject_lines_not_files(spark):
+    # Made-up report files for the test.
+    files = {
+        "signalements_a.csv": [
+            "nom,categorie,description,quartier,lat,lon",
+            "Val 3,Bruit,x,y,45,5;3.1",
+            "Val 4,Bruit,x,y,45.1,-3.1",
+            "Val 5,Bruit,x,y,,2.0",
+        ],
+    }
+    loaded = L.report_points(_lines(spark, files))
+    rows = {r["line_no"]: r for r in loaded.rows.collect()}
+    assert set(rows) == {3, 4}
+    v = rows[3]["geom"]["parts"][0]["rings"][0][0]
+    assert (v["x"], v["y"], rows[3]["geom"]["srid"], rows[3]["geom"]["type"]) == (-3.1, 45.1, 4326, "POINT")
+    assert rows[4]["geom"] is None
+    assert [(r["line_no"], r["reason"]) for r in loaded.rejects.collect()] == [(2, "coordinate")]
+
+
 def test_layer_files_reject_bad_lines(spark):
     # Made-up layer files for the test.
     files = {
