@@ -126,6 +126,54 @@ def _covered_as_drawn(px, py, g):
     return crossings % 2 == 1
 
 
+def _location(px, py, g):
+    """Brute force (boundary, odd) of a point against every polygon ring of ``g``."""
+    on_ring = False
+    crossings = 0
+    for part in g["parts"]:
+        if part["dim"] != 2:
+            continue
+        for ring in part["rings"]:
+            pts = [(v["x"], v["y"]) for v in ring]
+            for (x1, y1), (x2, y2) in zip(pts, pts[1:] + pts[:1]):
+                cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+                if cross == 0 and min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2):
+                    on_ring = True
+                if (y1 > py) != (y2 > py) and px < x1 + (py - y1) * (x2 - x1) / (y2 - y1):
+                    crossings += 1
+    return on_ring, crossings % 2 == 1
+
+
+_ring = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=3, max_size=7)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    polys=st.lists(st.lists(st.lists(_ring, min_size=1, max_size=2), min_size=1, max_size=2), min_size=1, max_size=6),
+    pts=st.lists(st.tuples(st.integers(-1, 26), st.integers(-1, 26)), min_size=1, max_size=40),
+)
+def test_drawn_point_in_polygon_equals_brute_force(spark, polys, pts):
+    # random, often self-intersecting rings on a coarse grid; points on a half grid hit vertices and edges
+    zones = [(i, multipolygon(*[[r + r[:1] for r in poly] for poly in parts])) for i, parts in enumerate(polys)]
+    z_df = layer(spark, zones, key="zid").withColumnRenamed("geom", "r_geom")
+    p_df = layer(spark, [(i, point(x / 2, y / 2)) for i, (x, y) in enumerate(pts)], key="pid").withColumnRenamed("geom", "l_geom")
+    covered = {(r["pid"], r["zid"]) for r in SJ.point_in_drawn_polygon(p_df, z_df, "l_geom", "r_geom", cell=3.0).collect()}
+    strict = {
+        (r["pid"], r["zid"])
+        for r in SJ.point_in_drawn_polygon(p_df, z_df, "l_geom", "r_geom", strict=True, cell=3.0).collect()
+    }
+    want_covered, want_strict = set(), set()
+    for i, (x, y) in enumerate(pts):
+        for zid, g in zones:
+            on_ring, odd = _location(x / 2, y / 2, {"parts": [{"dim": d, "rings": [[{"x": v[0], "y": v[1]} for v in r] for r in rings]} for d, rings in g[3]]})
+            if on_ring or odd:
+                want_covered.add((i, zid))
+            if odd and not on_ring:
+                want_strict.add((i, zid))
+    assert covered == want_covered
+    assert strict == want_strict
+
+
 def test_address_parcel_join_equals_brute_force(spark, sf0001):
     from layerforge.plans import spatial
 
