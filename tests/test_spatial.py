@@ -174,20 +174,35 @@ def test_drawn_point_in_polygon_equals_brute_force(spark, polys, pts):
     assert strict == want_strict
 
 
-def test_address_parcel_join_equals_brute_force(spark, sf0001):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_address_parcel_join_equals_brute_force(spark, scale):
+    import os
+
     from layerforge.plans import spatial
 
-    got = sorted((r["addr_id"], r["parcel_id"]) for r in spatial.address_parcel_pairs(spark, sf0001).collect())
-    addrs = spark.read.parquet(f"{sf0001}/addresses.parquet").select("addr_id", "geom").collect()
-    parcels = spark.read.parquet(f"{sf0001}/parcels.parquet").select("parcel_id", "geom").collect()
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = sorted((r["addr_id"], r["parcel_id"]) for r in spatial.address_parcel_pairs(spark, tables).collect())
+    addrs = spark.read.parquet(f"{tables}/addresses.parquet").select("addr_id", "geom").collect()
+    parcels = spark.read.parquet(f"{tables}/parcels.parquet").select("parcel_id", "geom").collect()
+    # parcels listed under every 100 m bucket their box touches, so each point only
+    # looks at nearby parcels; every parcel whose box holds the point is still checked
+    buckets = {}
+    for p in parcels:
+        g = p["geom"]
+        if g is None or not g["parts"]:
+            continue
+        b = g["bbox"]
+        for i in range(math.floor(b["xmin"] / 100), math.floor(b["xmax"] / 100) + 1):
+            for j in range(math.floor(b["ymin"] / 100), math.floor(b["ymax"] / 100) + 1):
+                buckets.setdefault((i, j), []).append(p)
     expected = []
     for a in addrs:
         if a["geom"] is None or not a["geom"]["parts"]:
             continue
         v = a["geom"]["parts"][0]["rings"][0][0]
-        for p in parcels:
+        for p in buckets.get((math.floor(v["x"] / 100), math.floor(v["y"] / 100)), []):
             g = p["geom"]
-            if g is None or not g["parts"] or g["srid"] != a["geom"]["srid"]:
+            if g["srid"] != a["geom"]["srid"]:
                 continue
             b = g["bbox"]
             if not (b["xmin"] <= v["x"] <= b["xmax"] and b["ymin"] <= v["y"] <= b["ymax"]):
