@@ -210,3 +210,33 @@ def test_address_parcel_join_equals_brute_force(spark, scale):
             if _covered_as_drawn(v["x"], v["y"], g):
                 expected.append((a["addr_id"], p["parcel_id"]))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_addresses_in_zones_equal_brute_force(spark, scale):
+    import os
+
+    from layerforge.plans import spatial
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = sorted(
+        (r["addr_id"], r["commune_id"], r["insee_code"]) for r in spatial.addresses_in_opportunity_zones(spark, tables).collect()
+    )
+    addrs = spark.read.parquet(f"{tables}/addresses.parquet").select("addr_id", "geom").collect()
+    zones = spark.read.parquet(f"{tables}/communes.parquet").where("opp_zone IS NOT NULL").select("commune_id", "insee_code", "geom").collect()
+    expected = []
+    for a in addrs:
+        if a["geom"] is None or not a["geom"]["parts"]:
+            continue
+        v = a["geom"]["parts"][0]["rings"][0][0]
+        for z in zones:
+            g = z["geom"]
+            if g is None or not g["parts"] or g["srid"] != a["geom"]["srid"]:
+                continue
+            b = g["bbox"]
+            if not (b["xmin"] <= v["x"] <= b["xmax"] and b["ymin"] <= v["y"] <= b["ymax"]):
+                continue
+            on_ring, odd = _location(v["x"], v["y"], g)
+            if odd and not on_ring:
+                expected.append((a["addr_id"], z["commune_id"], z["insee_code"]))
+    assert got == sorted(expected)
