@@ -174,18 +174,9 @@ def test_drawn_point_in_polygon_equals_brute_force(spark, polys, pts):
     assert strict == want_strict
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_address_parcel_join_equals_brute_force(spark, scale):
-    import os
-
-    from layerforge.plans import spatial
-
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    got = sorted((r["addr_id"], r["parcel_id"]) for r in spatial.address_parcel_pairs(spark, tables).collect())
-    addrs = spark.read.parquet(f"{tables}/addresses.parquet").select("addr_id", "geom").collect()
-    parcels = spark.read.parquet(f"{tables}/parcels.parquet").select("parcel_id", "geom").collect()
-    # parcels listed under every 100 m bucket their box touches, so each point only
-    # looks at nearby parcels; every parcel whose box holds the point is still checked
+def _parcel_buckets(parcels):
+    """Parcels listed under every 100 m bucket their box touches, so a point only
+    looks at nearby parcels; every parcel whose box holds the point is still found."""
     buckets = {}
     for p in parcels:
         g = p["geom"]
@@ -195,20 +186,37 @@ def test_address_parcel_join_equals_brute_force(spark, scale):
         for i in range(math.floor(b["xmin"] / 100), math.floor(b["xmax"] / 100) + 1):
             for j in range(math.floor(b["ymin"] / 100), math.floor(b["ymax"] / 100) + 1):
                 buckets.setdefault((i, j), []).append(p)
-    expected = []
-    for a in addrs:
-        if a["geom"] is None or not a["geom"]["parts"]:
+    return buckets
+
+
+def _covering_parcels(point_geom, buckets):
+    """Brute force: parcels covering a point as drawn (same SRID)."""
+    if point_geom is None or not point_geom["parts"]:
+        return []
+    v = point_geom["parts"][0]["rings"][0][0]
+    out = []
+    for p in buckets.get((math.floor(v["x"] / 100), math.floor(v["y"] / 100)), []):
+        g = p["geom"]
+        b = g["bbox"]
+        if g["srid"] != point_geom["srid"]:
             continue
-        v = a["geom"]["parts"][0]["rings"][0][0]
-        for p in buckets.get((math.floor(v["x"] / 100), math.floor(v["y"] / 100)), []):
-            g = p["geom"]
-            if g["srid"] != a["geom"]["srid"]:
-                continue
-            b = g["bbox"]
-            if not (b["xmin"] <= v["x"] <= b["xmax"] and b["ymin"] <= v["y"] <= b["ymax"]):
-                continue
-            if _covered_as_drawn(v["x"], v["y"], g):
-                expected.append((a["addr_id"], p["parcel_id"]))
+        if b["xmin"] <= v["x"] <= b["xmax"] and b["ymin"] <= v["y"] <= b["ymax"] and _covered_as_drawn(v["x"], v["y"], g):
+            out.append(p)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_address_parcel_join_equals_brute_force(spark, scale):
+    import os
+
+    from layerforge.plans import spatial
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = sorted((r["addr_id"], r["parcel_id"]) for r in spatial.address_parcel_pairs(spark, tables).collect())
+    addrs = spark.read.parquet(f"{tables}/addresses.parquet").select("addr_id", "geom").collect()
+    parcels = spark.read.parquet(f"{tables}/parcels.parquet").select("parcel_id", "geom").collect()
+    buckets = _parcel_buckets(parcels)
+    expected = [(a["addr_id"], p["parcel_id"]) for a in addrs for p in _covering_parcels(a["geom"], buckets)]
     assert got == sorted(expected)
 
 
@@ -240,3 +248,21 @@ def test_addresses_in_zones_equal_brute_force(spark, scale):
             if odd and not on_ring:
                 expected.append((a["addr_id"], z["commune_id"], z["insee_code"]))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_addresses_outside_parcels_equal_brute_force(spark, scale):
+    import os
+
+    from layerforge.plans import spatial
+
+    def order(row):
+        return tuple((v is None, v) for v in row)
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = sorted((tuple(r) for r in spatial.addresses_outside_parcels(spark, tables).collect()), key=order)
+    addrs = spark.read.parquet(f"{tables}/addresses.parquet").select("addr_id", "st_num", "street", "geom").collect()
+    parcels = spark.read.parquet(f"{tables}/parcels.parquet").select("parcel_id", "geom").collect()
+    buckets = _parcel_buckets(parcels)
+    expected = [(a["addr_id"], a["st_num"], a["street"]) for a in addrs if not _covering_parcels(a["geom"], buckets)]
+    assert got == sorted(expected, key=order)
