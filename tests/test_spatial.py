@@ -266,3 +266,15 @@ def test_addresses_outside_parcels_equal_brute_force(spark, scale):
     buckets = _parcel_buckets(parcels)
     expected = [(a["addr_id"], a["st_num"], a["street"]) for a in addrs if not _covering_parcels(a["geom"], buckets)]
     assert got == sorted(expected, key=order)
+
+
+def test_spatial_join_reads_only_keys_and_geometry(spark, sf0001):
+    from layerforge.plans import spatial
+
+    plan = spatial.address_parcel_pairs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2
+    for line in scans:
+        read = line.split("ReadSchema: ", 1)[1]
+        assert "geom:struct" in read
+        assert not any(c in read for c in ("street", "st_num", "nature", "section", "declared_area"))
