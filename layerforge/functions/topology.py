@@ -4,7 +4,7 @@ The Java sources beside this package (``layerforge/java``) wrap JTS as Spark
 Java UDFs taking and returning the layer geometry struct. They are compiled
 once per source version with ``javac`` into a jar, added to the running
 session with ``ADD JAR`` (which also ships it to executors) and registered
-with ``registerJavaFunction``. Set ``layerforge.jts.jar`` to use a jar built
+with ``registerJavaFunction``. Set ``spark.layerforge.jts.jar`` to use a jar built
 ahead of time instead.
 
 Only topology goes through here: validity, repair, predicates, overlays,
@@ -14,14 +14,8 @@ native expressions (:mod:`layerforge.functions.geometry`).
 
 from __future__ import annotations
 
-import glob
-import hashlib
 import os
-import shutil
-import subprocess
-import tempfile
 import threading
-import zipfile
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from layerforge.functions.geometry import GEOM_TYPE
+from layerforge.functions.javac import build_jar
 
 _JAVA_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "java")
 _LOCK = threading.Lock()
@@ -77,54 +72,6 @@ _UDFS = {
 }
 
 
-def _sources() -> list[str]:
-    return sorted(glob.glob(os.path.join(_JAVA_DIR, "layerforge", "jts", "*.java")))
-
-
-def _source_hash() -> str:
-    h = hashlib.sha256()
-    for path in _sources():
-        with open(path, "rb") as fh:
-            h.update(fh.read())
-    return h.hexdigest()[:16]
-
-
-def _spark_jars_dir() -> str:
-    import pyspark
-
-    return os.path.join(os.path.dirname(pyspark.__file__), "jars")
-
-
-def build_jar(cache_dir: str | None = None) -> str:
-    """Compile the adapter into a jar (once per source version) and return its path."""
-    cache_dir = cache_dir or os.path.join(os.path.expanduser("~"), ".cache", "layerforge")
-    target = os.path.join(cache_dir, f"layerforge-jts-{_source_hash()}.jar")
-    if os.path.exists(target):
-        return target
-    os.makedirs(cache_dir, exist_ok=True)
-    work = tempfile.mkdtemp(prefix="layerforge-javac-", dir=cache_dir)
-    try:
-        classes = os.path.join(work, "classes")
-        os.makedirs(classes)
-        cp = os.path.join(_spark_jars_dir(), "*")
-        subprocess.run(
-            ["javac", "-nowarn", "-encoding", "UTF-8", "--release", "17", "-cp", cp, "-d", classes, *_sources()],
-            check=True,
-            capture_output=True,
-        )
-        staged = os.path.join(work, "adapter.jar")
-        with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as jar:
-            jar.writestr("META-INF/MANIFEST.MF", "Manifest-Version: 1.0\n")
-            for root, _, files in os.walk(classes):
-                for name in files:
-                    full = os.path.join(root, name)
-                    jar.write(full, os.path.relpath(full, classes))
-        os.replace(staged, target)
-    finally:
-        shutil.rmtree(work, ignore_errors=True)
-    return target
-
-
 def ensure_registered(spark: SparkSession | None = None) -> SparkSession:
     """Register the JTS UDFs on the session (idempotent)."""
     spark = spark or SparkSession.getActiveSession()
@@ -135,7 +82,7 @@ def ensure_registered(spark: SparkSession | None = None) -> SparkSession:
             "lf_repair"
         ):
             return spark
-        jar = spark.conf.get("layerforge.jts.jar", None) or build_jar()
+        jar = spark.conf.get("spark.layerforge.jts.jar", None) or build_jar(spark, _JAVA_DIR, "layerforge-jts")
         spark.sql(f"ADD JAR '{jar}'")
         for name, (cls, rtype) in _UDFS.items():
             spark.udf.registerJavaFunction(name, f"layerforge.jts.Udfs${cls}", rtype)

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerforge.session import cut_lineage
+
 
 def ordered_row_number(
     df: DataFrame,
@@ -37,7 +39,8 @@ def ordered_row_number(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn("_task", F.spark_partition_id())
+    # Written once: rows and counts must see the same borders, which Spark samples anew for every plan.
+    ranged = cut_lineage(df.repartitionByRange(n, *key_cols, *order).withColumn("_task", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*key_cols, F.col("_task")).orderBy(*order))
     )

@@ -16,40 +16,50 @@ from pyspark.sql import functions as F
 from layerforge.session import cut_lineage
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Count and checksum of an edge set; equal marks mean that a round changed nothing."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def _hook(edges: DataFrame, of: DataFrame) -> DataFrame:
+    """Each edge (u, v) of ``edges`` with ``m``, the smallest neighbour that ``of`` has for u (or u itself)."""
+    least = of.groupBy(F.col("u").alias("_mu")).agg(F.min("v").alias("_mv"))
+    least = least.select("_mu", F.when(F.col("_mv") < F.col("_mu"), F.col("_mv")).otherwise(F.col("_mu")).alias("m"))
+    return edges.join(least, F.col("u") == F.col("_mu")).select("u", "v", "m")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (any
-    orderable id type, direction ignored). Min-label propagation along edges
-    followed by pointer jumping (each label replaced by its own label), so
-    long chains collapse in a logarithmic number of rounds.
+    orderable id type, direction ignored). Rounds alternate two steps that keep
+    components as they are: every vertex links its larger neighbours to its
+    smallest neighbour, then its smaller ones. Long chains fold up, so the
+    number of rounds grows with the logarithm of the size, and the edge set
+    never grows. The loop ends when a round changes nothing.
     """
-    labels = cut_lineage(vertices.select("id").distinct().withColumn("label", F.col("id")))
-    both = edges.select(
-        F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("_e")
-    ).select("_e.src", "_e.dst")
-    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    for _ in range(max_rounds):
-        offers = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("_oid"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        merged = labels.join(offers, F.col("id") == F.col("_oid"), "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-        )
-        parent = merged.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = merged.join(parent, F.col("label") == F.col("_pid"), "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    u_v = edges.where(F.col("src") != F.col("dst")).select(
+        F.when(F.col("src") > F.col("dst"), F.col("src")).otherwise(F.col("dst")).alias("u"),
+        F.when(F.col("src") > F.col("dst"), F.col("dst")).otherwise(F.col("src")).alias("v"),
+    )
+    star = cut_lineage(u_v.distinct())
+    mark = _edge_mark(star)
+    while mark[0]:
+        both = star.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e"))
+        both = both.select("e.u", "e.v")
+        large = _hook(both, both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = cut_lineage(large)
+        hooked = _hook(large, large)
+        small = hooked.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u"), F.col("m").alias("v")))).alias("e"))
+        small = cut_lineage(small.select("e.u", "e.v").where(F.col("u") != F.col("v")).distinct())
+        star, before, mark = small, mark, _edge_mark(small)
+        if mark == before:
+            break
+    root = star.select(F.col("u").alias("_id"), F.col("v").alias("_root"))
+    return vertices.select("id").distinct().join(root, F.col("id") == F.col("_id"), "left").select(
+        "id", F.coalesce("_root", "id").alias("label")
+    )
 
 
 def sew_components(parts: DataFrame, group: Sequence[str]) -> DataFrame:

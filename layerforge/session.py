@@ -32,8 +32,8 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Shared folder for written layers: ``layerforge.output.dir`` or the warehouse."""
-    configured = spark.conf.get("layerforge.output.dir", None)
+    """Shared folder for written layers: ``spark.layerforge.output.dir`` or the warehouse."""
+    configured = spark.conf.get("spark.layerforge.output.dir", None)
     return (configured or f"{warehouse_dir(spark)}/layerforge").rstrip("/")
 
 
