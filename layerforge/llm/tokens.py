@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED = 400_000  # words whose ids a worker keeps
+CACHED = 1_200_000  # words whose ids a worker keeps, in about 200 MB
+# letters and the marks behind them are separate pieces
+_MARKED = re.compile(r"(.*[^\W\d_])([.,;:!?]+)", re.DOTALL)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -41,15 +44,25 @@ class Encoder:
         self.words: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        kind = "HI"[self.dtype.itemsize // 4]
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) + len(words) > CACHED:
+    def _learn(self, known: dict[str, bytes], texts: list[list[str]], before: str) -> None:
+        """Add the words of ``texts`` that are not known; those with marks at their end are put together."""
+        if len(known) > CACHED:
             known.clear()
-        new = [w for w in words if w not in known]
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
+        new: set[str] = set()
+        for words in texts:
+            new.update(set(words).difference(known))
+        marked = {w: m.groups() for w in new if (m := _MARKED.fullmatch(w))}
+        plain = list(new.difference(marked).union(x[0] for x in marked.values()).difference(known))
+        for at in range(0, len(plain), 20_000):
+            some = plain[at : at + 20_000]
             known.update(zip(some, self._whole([before + w for w in some])))
+        marks = list({x[1] for x in marked.values()})
+        ids = dict(zip(marks, self._whole(marks)))
+        for word, (letters, mark) in marked.items():
+            known[word] = known[letters] + ids[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none) as packed little-endian integers of ``dtype``."""
@@ -62,11 +75,8 @@ class Encoder:
                 split[i] = text.split(" ")
             else:
                 whole.append(i)
-        self._learn(self.heads, {words[0] for words in split.values()}, "")
-        seen: set[str] = set()
-        for words in split.values():
-            seen.update(words)
-        self._learn(self.words, seen, " ")
+        self._learn(self.heads, [[words[0] for words in split.values()]], "")
+        self._learn(self.words, list(split.values()), " ")
         head, word = self.heads.__getitem__, self.words.__getitem__
         for i, words in split.items():
             out[i] = b"".join([head(words[0]), *map(word, words[1:])])
