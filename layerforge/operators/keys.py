@@ -73,16 +73,17 @@ def delete_orphans(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str) -
 def missing_keys(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str) -> DataFrame:
     """Rows where ``on NOT IN (lookup_key values)`` is true.
 
-    SQL semantics: a NULL ``on`` is never output and a single NULL among the
-    lookup values empties the result. The NULL check is a scalar subquery, so
-    the lookup is never broadcast whole.
+    SQL semantics: a single NULL among the lookup values empties the result,
+    and a NULL ``on`` is output only if the lookup has no rows at all. Both
+    checks are scalar subqueries, so the lookup is never broadcast whole.
     """
     lookup_nulls = lookup.where(F.col(lookup_key).isNull()).select(F.count(F.lit(1))).scalar()
+    lookup_rows = lookup.select(F.count(F.lit(1))).scalar()
     keys = lookup.select(F.col(lookup_key).alias("_lk"))
     return (
-        df.where(F.col(on).isNotNull())
-        .join(keys, F.col(on) == F.col("_lk"), "left_anti")
+        df.join(keys, F.col(on) == F.col("_lk"), "left_anti")
         .where(lookup_nulls == 0)
+        .where(F.col(on).isNotNull() | (lookup_rows == 0))
     )
 
 

@@ -228,9 +228,8 @@ def enforce_geometry_type(
         cond = ok
         if srid is not None:
             cond = F.col(geom).isNull() | (cond & (F.col(f"{geom}.srid") == F.lit(int(srid))))
-        return df.withColumn(
-            "_checked", F.when(F.coalesce(cond, F.lit(False)), F.lit(True)).otherwise(F.raise_error(F.lit("geometry type or SRID violation")))
-        ).drop("_checked")
+        # a filter, which no column pruning removes
+        return df.where(F.when(F.coalesce(cond, F.lit(False)), F.lit(True)).otherwise(F.raise_error(F.lit("geometry type or SRID violation")).cast("boolean")))
     return geometry_type_violations(df, type_name, srid, geom)
 
 

@@ -137,7 +137,7 @@ def parcel_ring_sieve(spark: SparkSession, tables: str, min_area: float = 20.0)
 def parcels_smoothed(spark: SparkSession, tables: str, distances=(30.0, -2.0, 20.0), quad_segs: int = 16) -> DataFrame:
     """Parcel outlines smoothed by chained buffers of 30, -2 and 20 metres."""
     p = read_table(spark, tables, "parcels").select("parcel_id", "geom")
-    g = Q.polygonal(T.call("lf_as_drawn", F.col("geom")))
+    g = T.call("lf_as_drawn", F.col("geom"))  # with its spikes: the result covers the whole drawn shape
     for d in distances:
         g = T.call("lf_buffer", g, F.lit(float(d)), F.lit(quad_segs))
     ok = F.col("geom").isNotNull() & (F.size("geom.parts") > 0)
@@ -187,15 +187,15 @@ def parcel_tile_layer(spark: SparkSession, tables: str, zoom: int = 14) -> DataF
     the rest repaired and simplified at the pixel size, clipped to each tile they
     meet, with a label point per clipped piece."""
     parcels = read_table(spark, tables, "parcels").select("parcel_id", "geom")
-    visible = TL.drop_subpixel(parcels, zoom).where(SJ.nonempty("geom"))
-    tol = float(G.EQUATOR_LENGTH / (256 * 2**zoom))
+    tol = float(G.EQUATOR_LENGTH / (256 * 2**zoom))  # a pixel, in Web Mercator metres
+    merc = TR.reproject(parcels.where(SJ.nonempty("geom")), 3857)
+    visible = TL.drop_subpixel(merc, zoom)
     prepared = visible.withColumn("geom", Q.polygonal(T.call("lf_as_drawn", F.col("geom"))))
-    prepared = prepared.withColumn("geom", T.call("lf_simplify", F.col("geom"), F.lit(tol), F.lit(True)))
-    merc = TR.reproject(prepared.where(SJ.nonempty("geom")), 3857)
+    merc = prepared.withColumn("geom", T.call("lf_simplify", F.col("geom"), F.lit(tol), F.lit(True))).where(SJ.nonempty("geom"))
     tiled = TL.tile_footprints(TL.explode_tiles(merc, zoom))
     pairs = tiled.withColumnRenamed("geom", "l_geom").withColumn("r_geom", TL.footprint_geometry())
     clipped = pairs.withColumn("tile_geom", T.call("lf_overlay", F.col("l_geom"), F.col("r_geom"), F.lit("intersection")))
-    clipped = clipped.withColumn("_pt", T.call("lf_interior_point", F.col("tile_geom")))
+    clipped = clipped.where(SJ.nonempty("tile_geom")).withColumn("_pt", T.call("lf_interior_point", F.col("tile_geom")))
     return clipped.select(
         "parcel_id",
         "z",

@@ -127,7 +127,8 @@ def addresses_by_serving_node(spark: SparkSession, tables: str) -> DataFrame:
     out = _job_dir(spark, "split_by_node", tables)
     a = read_table(spark, tables, "addresses")
     TB.split_by_value(a, "sro_code", out)
-    written = TB.read_split(spark, out, a.schema)
+    values = a.select(F.col("sro_code").alias("_value")).distinct()  # earlier runs may have left other tables
+    written = TB.read_split(spark, out, a.schema).join(values, F.col("sro_code") == F.col("_value"), "left_semi")
     return written.groupBy("sro_code").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -301,12 +301,10 @@ SELECT DISTINCT composition,
 FROM cables
 """
 
-STREET_SLUGS_SQL = """
+STREET_SLUGS_SQL = f"""
 SELECT addr_id, street,
        replace(trim(regexp_replace(
-         translate(lower(street),
-           'àáâãäåāăąçćĉčèéêëēĕėęěæḩìíîïĩīĭñòóôõöøōŏőßşùúûüũūŭůý',
-           'aaaaaaaaaccccee' || 'eeeeeeeehiiiiiiinooooooooossuuuuuuuuy'),
+         translate(lower(street), '{"".join(A.SLUG_FOLD.values())}', '{"".join(k * len(v) for k, v in A.SLUG_FOLD.items())}'),
          '[^a-z0-9-]+', ' ', 'g'), ' '), ' ', '-') AS slug
 FROM addresses
 """

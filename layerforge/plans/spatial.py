@@ -14,12 +14,12 @@ from layerforge.functions import topology as T
 from layerforge.operators import merge as M
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import transforms as TR
-from layerforge.session import read_table
+from layerforge.session import cut_lineage, read_table
 
 
 def _row_key(df: DataFrame, name: str = "_row") -> DataFrame:
-    """A key per input row (repeated rows get different keys); stable for a file scan."""
-    return df.withColumn(name, F.monotonically_increasing_id())
+    """A key per input row (repeated rows get different keys), written once so that every job sees the same keys."""
+    return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _addresses(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,7 +50,7 @@ def address_parcel_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def addresses_outside_parcels(spark: SparkSession, tables: str) -> DataFrame:
     """Address rows whose point meets no parcel; rows without geometry are kept."""
-    a = _row_key(_addresses(spark, tables)).select("_row", "addr_id", "st_num", "street", F.col("geom").alias("l_geom"))
+    a = _row_key(_addresses(spark, tables).select("addr_id", "st_num", "street", F.col("geom").alias("l_geom")))
     pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", cell=_cell(spark, tables, "parcels"))
     return SJ.anti_join_keys(a, pairs, "_row").select("addr_id", "st_num", "street")
 
@@ -80,7 +80,7 @@ def building_usage_from_parcels(spark: SparkSession, tables: str) -> DataFrame:
 
 def nearest_building_per_address(spark: SparkSession, tables: str, radius: float = 1000.0) -> DataFrame:
     """For every address, the closest building within 1000 m (0 inside)."""
-    a = _row_key(_addresses(spark, tables)).where(SJ.nonempty("geom")).select("_row", "addr_id", F.col("geom").alias("p_geom"))
+    a = _row_key(_addresses(spark, tables).where(SJ.nonempty("geom")).select("addr_id", F.col("geom").alias("p_geom")))
     b = read_table(spark, tables, "buildings").where((F.col("geom.srid") == 2154) & SJ.nonempty("geom"))
     b = SJ.as_drawn(b.select("gid", F.col("geom").alias("t_geom")), "t_geom")
     near = SJ.nearest_within(a, b, "_row", "gid", "p_geom", "t_geom", radius)

@@ -23,6 +23,8 @@ def materialize(df: DataFrame, name: str, root: str) -> DataFrame:
     location = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
     df.write.mode("error").parquet(location)
     quoted = ".".join(f"`{p}`" for p in name.split("."))
+    if spark.catalog.tableExists(name) and spark.table(name).schema != df.schema:
+        spark.sql(f"DROP TABLE {quoted}")  # the catalog entry; earlier versions' files stay
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {quoted}")
@@ -48,22 +50,26 @@ def append_rows(source: DataFrame, target_path: str, column_map: Mapping[str, st
 def split_by_value(df: DataFrame, column: str, path: str) -> None:
     """One output table per distinct non-NULL value of ``column``, in one pass.
 
-    Written as partition folders ``column=value`` with dynamic overwrite, so a
-    value's earlier table is replaced and other values are left alone. NULL
-    goes to no table. No shuffle: each task writes the values it holds.
+    Written as partition folders ``_table=:value`` with dynamic overwrite, so a
+    value's earlier table is replaced and other values are left alone; the colon
+    keeps empty text apart from NULL, which goes to no table. Rows are gathered
+    by value first, so there are few files per value, and adaptive execution
+    splits large values over tasks.
     """
     (
         df.where(F.col(column).isNotNull())
+        .withColumn("_table", F.concat(F.lit(":"), F.col(column).cast("string")))
+        .hint("rebalance", "_table")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy("_table")
         .parquet(path)
     )
 
 
 def read_split(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back the tables written by :func:`split_by_value` with the input's schema."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _spread_bits_sql(v: str) -> str:

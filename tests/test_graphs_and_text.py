@@ -97,7 +97,7 @@ def test_not_in_semantics(spark):
     empty = spark.createDataFrame([], "k2 string")
     assert [r["id"] for r in K.missing_keys(rows, clean, "k", "k2").collect()] == [2]
     assert K.missing_keys(rows, with_null, "k", "k2").count() == 0
-    assert sorted(r["id"] for r in K.missing_keys(rows, empty, "k", "k2").collect()) == [1, 2]
+    assert sorted(r["id"] for r in K.missing_keys(rows, empty, "k", "k2").collect()) == [1, 2, 3]
 
 
 def test_orphans_keep_null_keys_once(spark):

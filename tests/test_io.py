@@ -125,6 +125,20 @@ def test_split_by_value_replaces_only_written_values(spark):
     assert sorted((r["code"], r["id"]) for r in back.collect()) == [("A", 4), ("B", 2), ("a ", 5)]
 
 
+def test_split_by_value_keeps_empty_text(spark):
+    out = os.path.join(_scratch(), "split")
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "x/=y")], "id int, code string")
+    TB.split_by_value(rows, "code", out)
+    assert sorted((r["code"], r["id"]) for r in TB.read_split(spark, out, rows.schema).collect()) == [("", 1), ("x/=y", 3)]
+
+
+def test_materialize_replaces_the_columns_too(spark):
+    root = _scratch()
+    TB.materialize(spark.createDataFrame([(1, "x")], "id int, nature string"), "lf_test_columns", root)
+    again = TB.materialize(spark.createDataFrame([(2.5,)], "size double"), "lf_test_columns", root)
+    assert [tuple(r) for r in again.collect()] == [(2.5,)] and again.columns == ["size"]
+
+
 def test_materialize_replaces_a_table_that_reads_itself(spark):
     root = _scratch()
     base = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "id int, nature string")
