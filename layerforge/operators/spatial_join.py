@@ -92,6 +92,28 @@ def grid_pairs(
     )
 
 
+def points_near_lines(lines: DataFrame, points: DataFrame, key: str, line_geom: str, point_geom: str, reach: float, cell: float = 50.0) -> DataFrame:
+    """The distinct points (x, y) within ``reach`` of each line, with the line's ``key``.
+
+    Lines are placed on the grid by stretches no longer than a cell, so a long
+    line takes cells in proportion to its length, not to its box.
+    """
+    rings = f"filter(flatten(transform(filter({line_geom}.parts, p -> p.dim = 1), p -> p.rings)), r -> size(r) > 1)"
+    sides = f"flatten(transform({rings}, r -> transform(sequence(0, size(r) - 2), i -> struct(r[i] AS a, r[i + 1] AS b))))"
+    side = lines.select(key, F.col(f"{line_geom}.srid").alias("_srid"), F.explode(F.expr(sides)).alias("_s"))
+    n = f"cast(greatest(1, ceil(greatest(abs(_s.b.x - _s.a.x), abs(_s.b.y - _s.a.y)) / {float(cell)!r}D)) AS int)"
+    side = side.withColumn("_n", F.expr(n)).withColumn("_k", F.explode(F.expr("sequence(0, _n - 1)")))
+    at = lambda axis, k: f"_s.a.{axis} + (_s.b.{axis} - _s.a.{axis}) * ({k}) / _n"
+    side = side.select(key, "_srid", *[F.expr(at(axis, k)).alias(f"_{axis}{i}") for axis in "xy" for i, k in enumerate(("_k", "_k + 1"))])
+    box = "named_struct('xmin', least(_x0, _x1), 'ymin', least(_y0, _y1), 'xmax', greatest(_x0, _x1), 'ymax', greatest(_y0, _y1))"
+    side = side.withColumn("_stretch", F.expr(f"named_struct('srid', _srid, 'bbox', {box}, 'parts', array(1))"))
+    pairs = grid_pairs(side, points.select(F.col(point_geom).alias("_point")), "_stretch", "_point", cell, reach)
+    pairs = pairs.withColumns({"x": F.expr("_point.parts[0].rings[0][0].x"), "y": F.expr("_point.parts[0].rings[0][0].y"), "_dx": F.expr("_x1 - _x0"), "_dy": F.expr("_y1 - _y0")})
+    along = "least(1D, greatest(0D, coalesce(try_divide((x - _x0) * _dx + (y - _y0) * _dy, _dx * _dx + _dy * _dy), 0D)))"
+    pairs = pairs.withColumn("_t", F.expr(along))
+    return pairs.where(F.expr(f"hypot(x - _x0 - _t * _dx, y - _y0 - _t * _dy) <= {float(reach)!r}D")).select(key, "x", "y").distinct()
+
+
 def as_drawn(df: DataFrame, geom: str = "geom", out: str | None = None) -> DataFrame:
     """The geometry read as drawn: unchanged when valid, else the even-odd repair."""
     return df.withColumn(out or geom, T.call("lf_as_drawn", F.col(geom)))

@@ -116,10 +116,8 @@ def trenches_appended_to_cables(spark: SparkSession, tables: str) -> DataFrame:
     cables = read_table(spark, tables, "cables")
     cables.write.mode("overwrite").parquet(f"{out}/cables")
     trenches = read_table(spark, tables, "trenches")
-    appended = TB.append_rows(trenches, f"{out}/cables", {"trench_id": "cable_id", "geom": "geom"}, cables.schema)
-    original = cables.select("cable_id", "cable_code", "geom").withColumn("from_append", F.lit(False))
-    added = appended.select("cable_id", "cable_code", "geom").withColumn("from_append", F.lit(True))
-    return original.unionByName(added)
+    target = TB.append_rows(trenches, f"{out}/cables", {"trench_id": "cable_id", "geom": "geom"}, cables.schema)
+    return target.select("cable_id", "cable_code", "geom", "from_append")
 
 
 def addresses_by_serving_node(spark: SparkSession, tables: str) -> DataFrame:

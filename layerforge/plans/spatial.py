@@ -144,11 +144,9 @@ def cables_cut_at_chambers(spark: SparkSession, tables: str, gap: float = 0.05,
     c = read_table(spark, tables, "cables").where(SJ.nonempty("geom"))
     lines = c.select("cable_id", "cable_code", F.col("geom").alias("l_geom"))
     ch = read_table(spark, tables, "chambers").where(SJ.nonempty("geom")).select(F.col("geom").alias("r_geom"))
-    reach = max(gap * 2**0.5, snap)
-    pairs = SJ.grid_pairs(lines, ch, "l_geom", "r_geom", cell=max(50.0, 4 * reach), radius=reach)
-    pts = pairs.groupBy("cable_id").agg(
-        F.collect_list(F.struct(F.col("r_geom.parts")[0]["rings"][0][0]["x"].alias("x"), F.col("r_geom.parts")[0]["rings"][0][0]["y"].alias("y"))).alias("_pts")
-    )
-    joined = lines.join(pts.withColumnRenamed("cable_id", "_cid"), F.col("cable_id") == F.col("_cid"), "left")
+    reach = 1.001 * max(gap * 2**0.5, snap)  # a square's corner, and a little more for rounding
+    near = SJ.points_near_lines(lines, ch, "cable_id", "l_geom", "r_geom", reach)
+    pts = near.groupBy(F.col("cable_id").alias("_cid")).agg(F.collect_list(F.struct("x", "y")).alias("_pts"))
+    joined = lines.join(pts, F.col("cable_id").eqNullSafe(F.col("_cid")), "left")
     lengths = T.call("lf_split_at_points", F.col("l_geom"), F.col("_pts"), F.lit(float(gap)), F.lit(float(snap)))
     return joined.select("cable_id", "cable_code", F.explode(lengths).alias("length"))

@@ -129,27 +129,20 @@ def unquote(field: Column, empty_is_null: bool = True) -> Column:
     return value
 
 
-def well_quoted(field: Column) -> Column:
-    """True when a field is unquoted without quotes inside, or fully quoted with inner quotes doubled."""
-    return field.rlike('^[^"]*$') | field.rlike('^"([^"]|"")*"$')
-
-
 def parse_lines(lines: DataFrame, sep: str, names: Sequence[str], header: str, empty_is_null: bool = True) -> DataFrame:
     """Delimited lines split into named text fields.
 
-    Adds ``_clean`` (the line without BOM and CR), ``_n_fields``, ``_is_header``,
-    ``_well_quoted`` and one column per name. Line 1 of each file is the header
-    and should be filtered out by the caller.
+    Adds ``_clean`` (the line without BOM and CR), ``_n_fields``, ``_is_header``
+    and one column per name. A field with quotes only inside it is kept as it is.
+    Line 1 of each file is the header and should be filtered out by the caller.
     """
     cleaned = lines.withColumn("_clean", clean_line(F.col("line")))
     parts = cleaned.withColumn("_fields", split_fields(F.col("_clean"), sep))
     cols = {name: unquote(F.get(F.col("_fields"), i), empty_is_null) for i, name in enumerate(names)}
-    quoted_ok = F.aggregate(F.col("_fields"), F.lit(True), lambda acc, f: acc & well_quoted(f))
     return parts.withColumns(
         {
             "_n_fields": F.size("_fields"),
             "_is_header": F.col("_clean") == F.lit(header),
-            "_well_quoted": quoted_ok,
             **cols,
         }
     ).drop("_fields")

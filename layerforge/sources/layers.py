@@ -45,7 +45,6 @@ def _checked_report_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
     reason = (
         F.when(F.col("_is_header"), F.lit("repeated header"))
         .when(F.col("_n_fields") != len(REPORT_FIELDS), F.lit("field count"))
-        .when(~F.col("_well_quoted"), F.lit("quoting"))
         .when(_bad_number("lat") | _bad_number("lon"), F.lit("coordinate"))
     )
     return data.withColumn("_reason", reason)
@@ -69,8 +68,8 @@ def load_reports(lines: DataFrame, file_pattern: str = "signalements_%.csv") ->
     """Report CSV files, all or nothing per file, as a point layer (x = lon, y = lat, SRID 4326).
 
     Line 1 is the header. A later line is malformed when it has not exactly six
-    fields, is badly quoted, repeats the header, or has a non-empty lat or lon
-    that is not a decimal number; one malformed line rejects its whole file.
+    fields, repeats the header, or has a non-empty lat or lon that is not a
+    decimal number; one malformed line rejects its whole file.
     An empty unquoted field is NULL, a quoted empty field an empty string.
     """
     checked = _checked_report_lines(lines, file_pattern)
@@ -112,7 +111,6 @@ def ingest_layers(lines: DataFrame, srid: int = 2154, file_pattern: str = "couch
     )
     reason = (
         F.when(F.col("_n_fields") != len(LAYER_FIELDS), F.lit("field count"))
-        .when(~F.col("_well_quoted"), F.lit("quoting"))
         .when(~F.col("fid").rlike(INTEGER_TEXT) | F.col("fid").try_cast("bigint").isNull(), F.lit("fid"))
         .when(~srid_ok, F.lit("srid"))
         .when(F.col("_geom").isNull(), F.lit("wkt"))

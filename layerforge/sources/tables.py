@@ -41,10 +41,19 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
 
 def append_rows(source: DataFrame, target_path: str, column_map: Mapping[str, str], target_schema) -> DataFrame:
     """Append mapped source columns to the table at ``target_path`` in target column
-    order, other target columns NULL, keeping duplicates. Returns the appended rows."""
-    rows = map_to_target(source, target_schema, column_map)
-    rows.write.mode("append").parquet(target_path)
-    return rows
+    order, other target columns NULL, keeping duplicates.
+
+    Returns the target read back, with ``from_append``: whether this call wrote the row.
+    """
+    spark = source.sparkSession
+
+    def files() -> set[str]:
+        return {f.rpartition("/")[2] for f in spark.read.schema(target_schema).parquet(target_path).inputFiles()}
+
+    before = files()
+    map_to_target(source, target_schema, column_map).write.mode("append").parquet(target_path)
+    added = F.col("_metadata.file_name").isin(*sorted(files() - before))
+    return spark.read.schema(target_schema).parquet(target_path).select("*", added.alias("from_append"))
 
 
 def split_by_value(df: DataFrame, column: str, path: str) -> None:
