@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 CACHED = 1_200_000  # words whose ids a worker keeps, in about 200 MB
 # letters and the marks behind them are separate pieces
@@ -27,25 +28,33 @@ class Encoder:
 
     A byte-level tokenizer starts a new piece at every space that precedes a
     visible character, so a text's ids are those of its words, each with the
-    space before it. Texts with other runs of white space, and tokenizers of
-    other kinds, are encoded whole.
+    space before it. Words of ASCII letters are one piece each and go straight
+    to the tokenizer's model. Texts with other runs of white space, and
+    tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, text: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.encode_special_tokens = True
-        split, size = json.loads(text).get("pre_tokenizer") or {}, self.tokenizer.get_vocab_size()
+        parts, size = json.loads(text), self.tokenizer.get_vocab_size()
+        split = parts.get("pre_tokenizer") or {}
         self.by_word = (
             split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True) and self.tokenizer.normalizer is None
+            and all(t["special"] for t in parts.get("added_tokens") or [])
         )
+        self.space = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ")[0][0]  # as the model's vocabulary writes it
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.heads: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         kind = "HI"[self.dtype.itemsize // 4]
-        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters(self, words: list[str], before: str) -> list[bytes]:
+        kind, tokenize, space = "HI"[self.dtype.itemsize // 4], self.tokenizer.model.tokenize, self.space if before else ""
+        return [array(kind, [t.id for t in tokenize(space + w)]).tobytes() for w in words]
 
     def _learn(self, known: dict[str, bytes], texts: list[list[str]], before: str) -> None:
         """Add the words of ``texts`` that are not known; those with marks at their end are put together."""
@@ -54,15 +63,18 @@ class Encoder:
         new: set[str] = set()
         for words in texts:
             new.update(set(words).difference(known))
-        marked = {w: m.groups() for w in new if (m := _MARKED.fullmatch(w))}
+        marked = {w: m.groups() for w in new if w[-1:] in ".,;:!?" and (m := _MARKED.fullmatch(w))}
         plain = list(new.difference(marked).union(x[0] for x in marked.values()).difference(known))
-        for at in range(0, len(plain), 20_000):
-            some = plain[at : at + 20_000]
+        letters = [w for w in plain if w.isascii() and w.isalpha()]
+        known.update(zip(letters, self._letters(letters, before)))
+        rest = [w for w in plain if w not in known]
+        for at in range(0, len(rest), 20_000):
+            some = rest[at : at + 20_000]
             known.update(zip(some, self._whole([before + w for w in some])))
         marks = list({x[1] for x in marked.values()})
         ids = dict(zip(marks, self._whole(marks)))
-        for word, (letters, mark) in marked.items():
-            known[word] = known[letters] + ids[mark]
+        for word, (stem, mark) in marked.items():
+            known[word] = known[stem] + ids[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none) as packed little-endian integers of ``dtype``."""

@@ -145,7 +145,7 @@ def test_fingerprints_estimate_overlap(spark, docs):
 
 def test_words_encode_like_whole_texts():
     text = read_tokenizer()
-    odd = ["a  b", " a", "a ", "a\n b", "a \n b\n ", "don't, stop's.\nNow 12a!", "<|endoftext|> x", "é ü .", "x" * 3000, "\t\ta,,b;; c.", "word,. a.b, c?!", None, ""]
+    odd = ["a  b", " a", "a ", "a\n b", "a \n b\n ", "don't, stop's.\nNow 12a!", "<|endoftext|> x", "é ü .", "x" * 3000, "\t\ta,,b;; c.", "word,. a.b, c?!", "Éléphant à Łódź, ǅ ªº ß×÷ ſ", None, ""]
     plain, coder = Tokenizer.from_str(text), Encoder(text)
     plain.encode_special_tokens = True
     for got, t in zip(coder.encode(odd), odd):
