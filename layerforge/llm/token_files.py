@@ -112,7 +112,8 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                     )
                     first = stop
 
-    return map_batches(manifest.repartitionByRange("part"), run, DOCUMENTS)
+    files = max(1, manifest.count())  # one task a file: left to itself, Spark would read the few manifest rows in one task
+    return map_batches(manifest.repartitionByRange(files, "part"), run, DOCUMENTS)
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
