@@ -105,15 +105,30 @@ def line_parts(df: DataFrame, keys: Sequence[str], geom: str = "geom") -> DataFr
     )
 
 
-def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str], max_depth: int | None = None) -> DataFrame:
+def check_acyclic(edges: DataFrame, refs: Sequence[str], deps: Sequence[str]) -> None:
+    """Fail if the edges hold a cycle.
+
+    Each round drops the edges of objects that no remaining edge leads to, so
+    there are as many rounds as the longest path has edges. Edges that no round
+    can drop lie on a cycle or behind one.
+    """
+    left, n = edges, edges.count()
+    while n:
+        led_to = left.select(*[F.col(d).alias(r) for r, d in zip(refs, deps)]).distinct()
+        left = cut_lineage(left.join(led_to, list(refs), "left_semi"))
+        before, n = n, left.count()
+        if n == before:
+            raise RuntimeError(f"dependency cycle: {n} edges lie on a cycle or behind one")
+
+
+def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str]) -> DataFrame:
     """Every object reachable from each root with the length of the longest path.
 
     ``edges`` says that ``dep`` depends on ``ref`` (each a tuple of columns).
     Self-edges are ignored, repeated edges count once. Roots appear as ``ref``
     but never as ``dep``. Level k holds the (root, object) pairs joined by a
     path of exactly k edges; the depth is the largest such k. A cycle makes the
-    job fail: either a level never empties, or some object is unreachable from
-    every root.
+    job fail before any level is built.
     """
     refs = [F.col(c).alias(f"ref_{i}") for i, c in enumerate(ref)]
     deps = [F.col(c).alias(f"dep_{i}") for i, c in enumerate(dep)]
@@ -125,13 +140,11 @@ def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str],
     e = cut_lineage(e.where(~self_edge))
     ref_cols = [f"ref_{i}" for i in range(n)]
     dep_cols = [f"dep_{i}" for i in range(n)]
+    check_acyclic(e, ref_cols, dep_cols)
     roots = (
         e.select(*[F.col(c).alias(f"o_{i}") for i, c in enumerate(ref_cols)])
         .subtract(e.select(*[F.col(c).alias(f"o_{i}") for i, c in enumerate(dep_cols)]))
     )
-    objects = e.select(*[F.col(c).alias(f"o_{i}") for i, c in enumerate(dep_cols)]).distinct()
-    n_objects = objects.count()
-    limit = max_depth if max_depth is not None else n_objects + 1
     level = roots.select(
         *[F.col(f"o_{i}").alias(f"root_{i}") for i in range(n)], *[F.col(f"o_{i}").alias(f"cur_{i}") for i in range(n)]
     )
@@ -147,8 +160,6 @@ def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str],
         nxt = cut_lineage(nxt)
         if nxt.limit(1).count() == 0:
             break
-        if depth > limit:
-            raise RuntimeError("dependency cycle: a path is longer than the number of objects")
         tagged = nxt.withColumn("depth", F.lit(depth))
         found = tagged if found is None else found.unionByName(tagged)
         level = nxt
@@ -156,8 +167,4 @@ def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str],
         empty = level.limit(0).withColumn("depth", F.lit(0))
         return empty
     result = found.groupBy(*[f"root_{i}" for i in range(n)], *[f"cur_{i}" for i in range(n)]).agg(F.max("depth").alias("depth"))
-    result = cut_lineage(result)
-    reached = result.select(*[F.col(f"cur_{i}").alias(f"o_{i}") for i in range(n)]).distinct().count()
-    if reached != n_objects:
-        raise RuntimeError("dependency cycle: some objects are unreachable from every root")
-    return result
+    return cut_lineage(result)
