@@ -91,6 +91,9 @@ def _spread_bits_sql(v: str) -> str:
     return x
 
 
+ROWS_PER_FILE = 2_000_000  # of a clustered table, at most on average
+
+
 def write_clustered(df: DataFrame, path: str, geom: str = "geom", num_files: int | None = None, row_group_bytes: int = 1 << 20) -> DataFrame:
     """Rewrite a layer laid out by the Z-order (Morton) key of each box centre.
 
@@ -98,12 +101,15 @@ def write_clustered(df: DataFrame, path: str, geom: str = "geom", num_files: int
     (one small aggregation), the table is range-partitioned on it and sorted
     within files, and small row groups carry min/max statistics for the nested
     box fields, so a box filter skips most files and row groups. Rows without a
-    box sort first. Returns the written table read back.
+    box sort first. Unless ``num_files`` is given, there are as many files as
+    shuffle partitions, or more so that none holds many more than ROWS_PER_FILE
+    rows. Returns the written table read back.
     """
     spark = df.sparkSession
     b = f"{geom}.bbox"
     ext = df.agg(
-        F.min(f"{b}.xmin").alias("x0"), F.max(f"{b}.xmax").alias("x1"), F.min(f"{b}.ymin").alias("y0"), F.max(f"{b}.ymax").alias("y1")
+        F.min(f"{b}.xmin").alias("x0"), F.max(f"{b}.xmax").alias("x1"), F.min(f"{b}.ymin").alias("y0"), F.max(f"{b}.ymax").alias("y1"),
+        F.count(F.lit(1)).alias("n"),
     ).first()
     x0, x1, y0, y1 = (ext["x0"] or 0.0), (ext["x1"] or 1.0), (ext["y0"] or 0.0), (ext["y1"] or 1.0)
     w = max(x1 - x0, 1e-9)
@@ -113,7 +119,7 @@ def write_clustered(df: DataFrame, path: str, geom: str = "geom", num_files: int
     qx = f"least(greatest(floor(({cx} - {x0!r}D) / {w!r}D * 65535D), 0), 65535)"
     qy = f"least(greatest(floor(({cy} - {y0!r}D) / {h!r}D * 65535D), 0), 65535)"
     key = F.expr(f"{_spread_bits_sql(qx)} | shiftleft({_spread_bits_sql(qy)}, 1)")
-    n = num_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    n = num_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-ext["n"] // ROWS_PER_FILE))
     laid = df.withColumn("_zkey", key).repartitionByRange(n, F.col("_zkey").asc_nulls_first()).sortWithinPartitions("_zkey")
     laid.drop("_zkey").write.mode("overwrite").option("parquet.block.size", row_group_bytes).parquet(path)
     return spark.read.parquet(path)
