@@ -6,6 +6,10 @@ once can be repeated, so the rest of the corpus is never sorted. The others are
 dealt into shards by key. Each shard's suffix array is built by induced sorting,
 in linear time, and the common prefixes of neighbours, computed in text order,
 tell which windows start elsewhere too.
+
+A short string that very many texts hold gives one key to different windows,
+more than a shard takes. The windows of such keys are counted one by one
+instead, by a hash of the whole window, so no task depends on a single key.
 """
 
 from __future__ import annotations
@@ -43,6 +47,39 @@ def _text_key(text: Column) -> tuple[Column, Column]:
     return F.xxhash64(text), F.xxhash64(F.lit(1), text)
 
 
+def _distinct(pieces: DataFrame) -> DataFrame:
+    """Each distinct piece once, with its key and whether it stands for several."""
+    return pieces.groupBy("key", "piece").agg(((F.count(F.lit(1)) > 1) | F.max("copied")).alias("copied"))
+
+
+def shards_of(pieces: DataFrame) -> DataFrame:
+    """The distinct pieces in rows of about SHARD_BYTES, those of a key together."""
+    size = pieces.agg(F.coalesce(F.sum(F.length("piece")), F.lit(0))).first()[0]
+    shards = max(1, -(-size // SHARD_BYTES))
+    return _distinct(pieces).groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).agg(F.collect_list(F.struct("piece", "copied")).alias("all"))
+
+
+def repeats_by_sorting(pieces: DataFrame, length: int) -> DataFrame:
+    """The runs of repeated windows in each distinct piece (named by p1 and p2), from a suffix array of each shard."""
+    p1, p2 = _text_key(F.col("piece"))
+    sorted_ = shards_of(pieces).select(F.explode(F.arrays_zip(F.col("all"), F.call_function("lf_repeated_starts", F.col("all.piece"), F.lit(length)).alias("runs"))).alias("x"))
+    everywhere = F.array(F.struct(F.lit(0).alias("first"), (F.length("piece") - length).alias("last")))
+    found = sorted_.select("x.all.piece", "x.all.copied", "x.runs").select(p1.alias("p1"), p2.alias("p2"), F.when(F.col("copied"), everywhere).otherwise(F.col("runs")).alias("runs"))
+    return found.where(F.size("runs") > 0)
+
+
+def repeats_by_counting(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as :func:`repeats_by_sorting`, from a count of equal windows, however many pieces share a key."""
+    p1, p2 = _text_key(F.col("piece"))
+    starts = _distinct(pieces).select("piece", "copied", p1.alias("p1"), p2.alias("p2"), F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("at"))
+    w1, w2 = _text_key(F.expr(f"substring(piece, at + 1, {length})"))
+    windows = starts.select("p1", "p2", "at", "copied", w1.alias("w1"), w2.alias("w2"))
+    often = windows.groupBy("w1", "w2").agg(((F.count(F.lit(1)) > 1) | F.max("copied")).alias("often")).where("often")
+    often = keep(often.select("w1", "w2"), "repeated-windows")
+    run = F.struct(F.col("at").alias("first"), F.col("at").alias("last"))
+    return windows.join(often, ["w1", "w2"]).groupBy("p1", "p2").agg(F.collect_list(run).alias("runs"))
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Where repeated strings of ``length`` bytes start in each distinct text.
 
@@ -64,15 +101,10 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     pieces = named.join(texts, same).select("k1", "k2", "bytes", "copied", F.inline("found"))
     piece = F.expr(f"substring(bytes, start + 1, starts + {length - 1})")
     pieces = keep(pieces.select("k1", "k2", "copied", "key", "start", "starts", piece.alias("piece")), "window-pieces")
+    crowded = pieces.groupBy("key").agg(F.sum(F.col("starts") + length - 1).alias("size")).where(F.col("size") > SHARD_BYTES)
+    crowded = F.broadcast(keep(crowded.select("key"), "crowded-keys"))  # at most one for each SHARD_BYTES of text
+    found = repeats_by_sorting(pieces.join(crowded, "key", "left_anti"), length).unionByName(repeats_by_counting(pieces.join(crowded, "key", "left_semi"), length))
     p1, p2 = _text_key(F.col("piece"))
-    distinct = pieces.groupBy("key", "piece").agg(((F.count(F.lit(1)) > 1) | F.max("copied")).alias("copied"))
-    size = pieces.agg(F.coalesce(F.sum(F.length("piece")), F.lit(0))).first()[0]
-    shards = max(1, -(-size // SHARD_BYTES))
-    sharded = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).agg(F.collect_list(F.struct("piece", "copied")).alias("all"))
-    sorted_ = sharded.select(F.explode(F.arrays_zip(F.col("all"), F.call_function("lf_repeated_starts", F.col("all.piece"), F.lit(length)).alias("runs"))).alias("x"))
-    everywhere = F.array(F.struct(F.lit(0).alias("first"), (F.length("piece") - length).alias("last")))
-    found = sorted_.select("x.all.piece", "x.all.copied", "x.runs").select(p1.alias("p1"), p2.alias("p2"), F.when(F.col("copied"), everywhere).otherwise(F.col("runs")).alias("runs"))
-    found = found.where(F.size("runs") > 0)
     placed = pieces.select("k1", "k2", "start", p1.alias("_p1"), p2.alias("_p2")).join(found, (F.col("p1") == F.col("_p1")) & (F.col("p2") == F.col("_p2")))
     moved = F.transform("runs", lambda r: F.struct((r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start")).alias("last")))
     return placed.select("k1", "k2", moved.alias("runs")).groupBy("k1", "k2").agg(F.flatten(F.collect_list("runs")).alias("runs"))

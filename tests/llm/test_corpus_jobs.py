@@ -127,6 +127,22 @@ def test_repeats_match_brute_force(spark, docs):
     assert substrings.remove_repeats(table.limit(0)).count() == 0
 
 
+def test_a_line_in_every_text_does_not_fill_one_shard(spark, monkeypatch):
+    line, passage = _words(70, 12)[:60], _words(71, 60)[:230]
+    texts = [f"{_words(100 + i, 40)} {line} {passage if i % 9 == 0 else ''} {_words(500 + i, 40)}" for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 5000)
+    sizes, deal = [], substrings.shards_of
+    monkeypatch.setattr(substrings, "shards_of", lambda pieces: sizes.append(deal(pieces).select(F.expr("aggregate(all, 0, (n, x) -> n + length(x.piece))"))) or deal(pieces))
+    rows = {r["doc_id"]: r for r in substrings.remove_repeats(table, 200).collect()}
+    assert max([r[0] for r in sizes[0].collect()], default=0) < 4 * 5000
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for k, t in enumerate(texts):
+        gone = {i + j for i in range(len(t) - 199) if seen[t[i : i + 200]] > 1 for j in range(200)}
+        assert bytes(rows[k]["kept"]).decode() == "".join(c for i, c in enumerate(t) if i not in gone), k
+        assert bool(gone) == (k % 9 == 0)
+
+
 def test_fingerprints_estimate_overlap(spark, docs):
     base = _words(3, 4000).split()
     texts = [" ".join(base), " ".join(base[1000:]), _words(4, 3000), "", ""]
