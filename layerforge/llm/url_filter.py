@@ -42,20 +42,21 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host:"), words(path, "path:")))
 
 
-def mine_rules(labelled: DataFrame, confidence: float = 0.7, support: float = 0.001, least_rows: int = 30) -> DataFrame:
+def mine_rules(labelled: DataFrame, confidence: float = 0.7, least_rows: int = 30) -> DataFrame:
     """Token combinations that foretell a bad URL.
 
     ``labelled``: tokens (array) and bad (boolean). Returns ``tokens`` and the
     index ``token`` (the rarest of them), for rules that at least
-    ``confidence`` of their URLs bear out and that both a share of ``support``
-    of the URLs and ``least_rows`` URLs hold.
+    ``confidence`` of their URLs bear out and that ``least_rows`` bad URLs hold,
+    however many other URLs there are.
     """
     rows = keep(labelled.where("tokens is not null and bad is not null"), "url-labels")
     n = rows.count()
     marked = rows.select(F.when(F.col("bad"), F.array_append("tokens", _BAD)).otherwise(F.col("tokens")).alias("items"))
     if n < least_rows:
         return rows.limit(0).select("tokens", F.lit("").alias("token"))
-    mined = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, least_rows / n)), minConfidence=confidence).fit(marked)
+    # half a row less, as the miner rounds its least count up
+    mined = FPGrowth(itemsCol="items", minSupport=(least_rows - 0.5) / n, minConfidence=confidence).fit(marked)
     rules = mined.associationRules.where((F.col("consequent")[0] == _BAD) & (F.col("lift") > 1)).select("antecedent")
     counts = mined.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     rarest = rules.select("antecedent", F.explode("antecedent").alias("token")).join(counts, "token")

@@ -211,6 +211,13 @@ def test_url_rules_given_and_mined(spark):
     ]
 
 
+def test_other_urls_do_not_unblock_a_bad_host(spark):
+    bad = spark.range(30).select(F.array(F.lit("host:bad")).alias("tokens"), F.lit(True).alias("bad"))
+    for others in (100, 60_000):
+        good = spark.range(others).select(F.array(F.concat(F.lit("host:good"), F.col("id") % 50)).alias("tokens"), F.lit(False).alias("bad"))
+        assert [r["tokens"] for r in url_filter.mine_rules(bad.unionByName(good)).collect()] == [["host:bad"]]
+
+
 def test_permutation_targets_and_mix(spark, docs):
     for n in (1, 2, 17, 100):
         assert sorted(r[0] for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(3))).collect()) == list(range(n))
