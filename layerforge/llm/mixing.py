@@ -6,7 +6,8 @@ over some of them, in an order that a pseudorandom permutation of the block
 numbers sets, until it has given its target. A second permutation deals all
 draws over the output slots, so the number of each source's blocks in an output
 shard is a multinomial draw, given that the totals over all shards are the
-targets. Joining draws and documents by block number gives the mix.
+targets. Joining draws and documents by block number gives the mix, which is
+written in the order of the slots.
 Everything is DataFrame operations, and equal input gives an equal mix.
 """
 
@@ -132,28 +133,31 @@ def weighted_targets(lines: DataFrame, most: float = 3) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The mix as documents: a row for each document and pass that takes words of it.
+    """The mix as text: a row for each piece of a document that a slot holds, in the order of the slots.
 
     ``docs`` needs doc_id, source and text; other columns stay as they are, but
-    ``n_chars`` follows the text. A document taken whole keeps its text; of one
-    taken in part, the taken words stay, in order, joined by spaces. Documents
-    without words are in no mix.
+    ``n_chars`` follows the text. The words of a piece are joined by spaces. Each
+    partition holds whole output shards. Documents without words are in no mix.
     """
     lines = lay_out(docs)
-    pieces = mix(lines, weighted_targets(lines), seed).groupBy("source", "start", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("_pieces"), F.sum("n_words").alias("_taken"))
+    pieces = mix(lines, weighted_targets(lines), seed).groupBy("source", "start").agg(F.collect_list(F.struct("shard", "slot", "first", "n_words")).alias("_pieces"))
     pieces = pieces.withColumnsRenamed({"source": "_source", "start": "_start"})
     takes = lines.where("size > 0").join(pieces, F.col("source").eqNullSafe(F.col("_source")) & (F.col("start") == F.col("_start")))
-    takes = takes.select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("text_key").alias("_key"), F.col("copy").alias("_nth"), F.col("_taken") == F.col("size"), "_pieces")
-    takes = takes.withColumnRenamed(takes.columns[4], "_whole")
+    takes = takes.select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("text_key").alias("_key"), F.col("copy").alias("_nth"), "_start", "_pieces")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     keyed = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", "_text_key", "source").orderBy("text")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_text_key") == F.col("_key")) & (F.col("_copy") == F.col("_nth"))
-    words = words_of("text")
-    some = F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(words, p["first"].cast("int") + 1, p["n_words"].cast("int")))), " ")
-    out = keyed.join(takes, same).withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(some))
+
+    def cut(words: Column) -> Column:
+        stretch = lambda p: F.array_join(F.slice(words, p["first"].cast("int") + 1, p["n_words"].cast("int")), " ")
+        return F.transform("_pieces", lambda p: F.struct(p["shard"].alias("_shard"), p["slot"].alias("_slot"), stretch(p).alias("_stretch")))
+
+    # an array of one, so that a text is split once and not for each of its pieces
+    stretches = F.flatten(F.transform(F.array(words_of("text")), cut))
+    out = keyed.join(takes, same).select(*[c for c in docs.columns if c != "text"], "_start", F.inline(stretches)).withColumnRenamed("_stretch", "text")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.repartition("_shard").sortWithinPartitions("_slot", "_start").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
