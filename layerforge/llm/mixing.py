@@ -22,6 +22,7 @@ BLOCK_WORDS = 256
 SHARD_SLOTS = 4096  # blocks of an output shard
 CHUNK = 4096  # documents put in order at once
 WORD_BREAK = r"[\x20\x09-\x0D]+"
+SPACED_WORD = r"(?:^[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"  # these, end to end, are the text
 
 
 def words_of(text: str | Column) -> Column:
@@ -136,8 +137,10 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mix as text: a row for each piece of a document that a slot holds, in the order of the slots.
 
     ``docs`` needs doc_id, source and text; other columns stay as they are, but
-    ``n_chars`` follows the text. The words of a piece are joined by spaces. Each
-    partition holds whole output shards. Documents without words are in no mix.
+    ``n_chars`` follows the text. A piece is a stretch of the text as it stands,
+    with the white space behind its words, so the pieces of one pass over a
+    document, end to end, are the document. Each partition holds whole output
+    shards. Documents without words are in no mix.
     """
     lines = lay_out(docs)
     pieces = mix(lines, weighted_targets(lines), seed).groupBy("source", "start").agg(F.collect_list(F.struct("shard", "slot", "first", "n_words")).alias("_pieces"))
@@ -149,11 +152,11 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_text_key") == F.col("_key")) & (F.col("_copy") == F.col("_nth"))
 
     def cut(words: Column) -> Column:
-        stretch = lambda p: F.array_join(F.slice(words, p["first"].cast("int") + 1, p["n_words"].cast("int")), " ")
+        stretch = lambda p: F.array_join(F.slice(words, p["first"].cast("int") + 1, p["n_words"].cast("int")), "")
         return F.transform("_pieces", lambda p: F.struct(p["shard"].alias("_shard"), p["slot"].alias("_slot"), stretch(p).alias("_stretch")))
 
     # an array of one, so that a text is split once and not for each of its pieces
-    stretches = F.flatten(F.transform(F.array(words_of("text")), cut))
+    stretches = F.flatten(F.transform(F.array(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))), cut))
     out = keyed.join(takes, same).select(*[c for c in docs.columns if c != "text"], "_start", F.inline(stretches)).withColumnRenamed("_stretch", "text")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

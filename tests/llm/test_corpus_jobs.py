@@ -235,10 +235,13 @@ def test_permutation_targets_and_mix(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
-def test_mixed_pieces_stand_in_the_drawn_order(spark):
+def test_mixed_pieces_keep_their_white_space_and_the_drawn_order(spark):
     texts = ["\n  " + "".join(f"w{d}x{i}" + (" ", "\n\t", "  ")[i % 3] for i in range(700)) for d in range(6)]
     table = spark.createDataFrame([(d, t, "s1" if d else "s0") for d, t in enumerate(texts)], "doc_id long, text string, source string")
     rows = mixing.mixed_documents(table).select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("nth")).orderBy("nth").collect()
+    assert all(r["text"] in texts[r["doc_id"]] for r in rows)
+    once = {r["text"] for r in rows if r["doc_id"] == 0}
+    assert "".join(sorted(once, key=texts[0].index)) == texts[0]
     lines = mixing.lay_out(table)
     drawn = mixing.mix(lines, mixing.weighted_targets(lines)).join(lines.select("source", "start", "doc_id"), ["source", "start"]).orderBy("slot", "start").collect()
     assert [(r["doc_id"], len(r["text"].split())) for r in rows] == [(r["doc_id"], r["n_words"]) for r in drawn]
