@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerforge.llm.common import map_batches, pieces_of, read_table
-from layerforge.llm.tokens import Encoder, encoder, read_tokenizer
+from layerforge.llm.tokens import SLICE, Encoder, encoder, read_tokenizer
 
 SENTENCE, INSIDE = 4, 16  # what a cut costs after a sentence and within one, in tokens of padding
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -90,9 +90,10 @@ class _Stream:
         self.ids = np.zeros(0, dtype="<u4")
         self.docs: list[tuple] = []  # doc_id, tokens of it before, tokens of it here, all its tokens
 
-    def add(self, documents: list[tuple[int | None, np.ndarray]]) -> None:
-        self.ids = np.concatenate([self.ids, *(ids for _, ids in documents)])
-        self.docs += [(doc, 0, len(ids), len(ids)) for doc, ids in documents]
+    def add(self, documents: list[int | None], ids: np.ndarray, at: np.ndarray) -> None:
+        """Append documents, whose ids begin at ``at``."""
+        self.ids = np.concatenate([self.ids, ids.astype("<u4")])
+        self.docs += [(doc, 0, n, n) for doc, n in zip(documents, np.diff(at).tolist())]
 
     def pack(self, final: bool) -> Iterator[tuple]:
         """Pieces of finished sequences; the last two stay open unless ``final``."""
@@ -145,11 +146,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
             kinds = [pa.binary() if i == 3 else pa.int64() for i in range(7)]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in PIECES.split(", ")])
 
-        end = np.array([end_id], dtype="<u4")
         for whole in batches:
-            for batch in pieces_of(whole, "text"):
-                found = coder.encode(batch.column("text").to_pylist())
-                stream.add([(d, np.append(np.frombuffer(x, dtype=coder.dtype), end).astype("<u4")) for d, x in zip(batch.column("doc_id").to_pylist(), found)])
+            for batch in pieces_of(whole, "text", SLICE):
+                stream.add(batch.column("doc_id").to_pylist(), *coder.encode(batch.column("text"), end_id))
                 yield packed(False)
         yield packed(True)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerforge.llm.common import keep, map_batches, pieces_of, read_table, shared_path
-from layerforge.llm.tokens import encoder, read_tokenizer
+from layerforge.llm.tokens import SLICE, encoder, read_tokenizer
 
 MANIFEST = "part int, path string, width int, documents long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -43,21 +43,19 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(shared.value)
-        end = np.array([end_id], dtype=coder.dtype).tobytes()
         part = TaskContext.get().partitionId()
         store, path = _open(f"{folder}/part-{part:06d}-{uuid.uuid4().hex}")
         documents, tokens, files = 0, 0, []
         for whole in batches:
-            for batch in pieces_of(whole, "text"):
+            for batch in pieces_of(whole, "text", SLICE):
                 if not files:
                     store.create_dir(path.rpartition("/")[0], recursive=True)
                     files = [store.open_output_stream(f"{path}.{kind}") for kind in ("tokens", "offsets", "ids")]
-                found = [x + end for x in coder.encode(batch.column("text").to_pylist())]
-                sizes = np.array([len(x) // coder.dtype.itemsize for x in found], dtype="<u8")
-                files[0].write(b"".join(found))
-                files[1].write((tokens + np.cumsum(sizes) - sizes).astype("<u8").tobytes())
+                ids, at = coder.encode(batch.column("text"), end_id)
+                files[0].write(ids.tobytes())
+                files[1].write((tokens + at[:-1]).astype("<u8").tobytes())
                 files[2].write(batch.column("doc_id").fill_null(_NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-                documents, tokens = documents + len(found), tokens + int(sizes.sum())
+                documents, tokens = documents + batch.num_rows, tokens + len(ids)
         if files:
             files[1].write(np.array([tokens], dtype="<u8").tobytes())
             for file in files:

@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -164,8 +165,14 @@ def test_words_encode_like_whole_texts():
     odd = ["a  b", " a", "a ", "a\n b", "a \n b\n ", "don't, stop's.\nNow 12a!", "<|endoftext|> x", "é ü .", "x" * 3000, "\t\ta,,b;; c.", "word,. a.b, c?!", "Éléphant à Łódź, ǅ ªº ß×÷ ſ", None, ""]
     plain, coder = Tokenizer.from_str(text), Encoder(text)
     plain.encode_special_tokens = True
-    for got, t in zip(coder.encode(odd), odd):
-        assert np.frombuffer(got, dtype=coder.dtype).tolist() == plain.encode(t or "", add_special_tokens=False).ids, t
+    odd += ["one.\ntwo", "one\n\ntwo three", "one\n two", "one.\n", "\none", "a\u00a0b \u00a0c", "x \u3000y", "ɏ Ɐ ɐa", "l'été d'Œuf!?", "über\u0301 naïve,b"]
+    for times in (1, 2):
+        ids, at = coder.encode(pa.array([None, *odd])[1:])
+        for i, t in enumerate(odd):
+            assert ids[at[i] : at[i + 1]].tolist() == plain.encode(t or "", add_special_tokens=False).ids, t
+    ended, at = coder.encode(pa.array(["a b", None, "a  b"]), end_id=9)
+    assert ended[at[1:] - 1].tolist() == [9, 9, 9] and at[2] - at[1] == 1
+    assert coder.encode(pa.array([], pa.string()), end_id=9)[1].tolist() == [0]
 
 
 def test_packing_and_files_hold_every_token_once(spark, docs):
