@@ -134,26 +134,32 @@ def weighted_targets(lines: DataFrame, most: float = 3) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The mix as text: a row for each piece of a document that a slot holds, in the order of the slots.
+    """The mix as text: a row for each pass over a document, in the order of the slots.
 
     ``docs`` needs doc_id, source and text; other columns stay as they are, but
-    ``n_chars`` follows the text. A piece is a stretch of the text as it stands,
-    with the white space behind its words, so the pieces of one pass over a
-    document, end to end, are the document. Each partition holds whole output
-    shards. Documents without words are in no mix.
+    ``n_chars`` follows the text. A whole pass is the text as it stands, at the
+    slot of its first block. Of the last pass, a document may hold some blocks
+    only: they stay in one row, with a blank line where others are left out. Each
+    partition holds whole output shards. Documents without words are in no mix.
     """
     lines = lay_out(docs)
-    pieces = mix(lines, weighted_targets(lines), seed).groupBy("source", "start").agg(F.collect_list(F.struct("shard", "slot", "first", "n_words")).alias("_pieces"))
+    passes = mix(lines, weighted_targets(lines), seed).groupBy("source", "start", "turn")
+    passes = passes.agg(F.min_by(F.struct("shard", "slot"), "first").alias("at"), F.array_sort(F.collect_list(F.struct("first", "n_words"))).alias("stretches"))
+    pieces = passes.groupBy("source", "start").agg(F.collect_list(F.struct("at.shard", "at.slot", "stretches")).alias("_passes"))
     pieces = pieces.withColumnsRenamed({"source": "_source", "start": "_start"})
     takes = lines.where("size > 0").join(pieces, F.col("source").eqNullSafe(F.col("_source")) & (F.col("start") == F.col("_start")))
-    takes = takes.select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("text_key").alias("_key"), F.col("copy").alias("_nth"), "_start", "_pieces")
+    takes = takes.select(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("text_key").alias("_key"), F.col("copy").alias("_nth"), "_start", "_passes")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     keyed = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", "_text_key", "source").orderBy("text")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_text_key") == F.col("_key")) & (F.col("_copy") == F.col("_nth"))
 
     def cut(words: Column) -> Column:
-        stretch = lambda p: F.array_join(F.slice(words, p["first"].cast("int") + 1, p["n_words"].cast("int")), "")
-        return F.transform("_pieces", lambda p: F.struct(p["shard"].alias("_shard"), p["slot"].alias("_slot"), stretch(p).alias("_stretch")))
+        def stretch(p: Column, i: Column, of: Column) -> Column:
+            gap = (i > 0) & (p["first"] > F.get(of, i - 1)["first"] + F.get(of, i - 1)["n_words"])
+            return F.concat(F.when(gap, "\n\n").otherwise(""), F.array_join(F.slice(words, p["first"].cast("int") + 1, p["n_words"].cast("int")), ""))
+
+        joined = lambda p: F.array_join(F.transform(p["stretches"], lambda x, i: stretch(x, i, p["stretches"])), "")
+        return F.transform("_passes", lambda p: F.struct(p["shard"].alias("_shard"), p["slot"].alias("_slot"), joined(p).alias("_stretch")))
 
     # an array of one, so that a text is split once and not for each of its pieces
     stretches = F.flatten(F.transform(F.array(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))), cut))

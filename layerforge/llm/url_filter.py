@@ -3,13 +3,16 @@
 Given rules decide where one fits: the longest wins. For the other URLs,
 frequent-pattern mining over the tokens of labelled URLs finds combinations
 that foretell a bad label; those with enough support and confidence block every
-URL that holds all their tokens. An index from each rule's rarest token to the
-rule finds the candidates. Everything is DataFrame operations.
+URL that holds all their tokens. Tokens that are such a rule on their own take no
+further part, and tokens that always occur together count as one, as longer
+combinations of them could only repeat the verdict. An index from each rule's
+rarest token to the rule finds the candidates. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,28 +45,47 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host:"), words(path, "path:")))
 
 
-def mine_rules(labelled: DataFrame, confidence: float = 0.7, least_rows: int = 30) -> DataFrame:
+@dataclass(frozen=True)
+class MinedRules:
+    """``rules``: names (all must be there) and name (the rarest of them); ``names``: the name that stands for each token."""
+
+    rules: DataFrame
+    names: DataFrame
+
+
+def mine_rules(labelled: DataFrame, confidence: float = 0.7, least_rows: int = 30) -> MinedRules:
     """Token combinations that foretell a bad URL.
 
-    ``labelled``: tokens (array) and bad (boolean). Returns ``tokens`` and the
-    index ``token`` (the rarest of them), for rules that at least
-    ``confidence`` of their URLs bear out and that ``least_rows`` bad URLs hold,
-    however many other URLs there are.
+    ``labelled``: tokens (array) and bad (boolean). A rule is borne out by at
+    least ``confidence`` of its URLs, more than by all URLs, and ``least_rows``
+    bad URLs hold it, however many other URLs there are.
     """
-    rows = keep(labelled.where("tokens is not null and bad is not null"), "url-labels")
-    n = rows.count()
-    marked = rows.select(F.when(F.col("bad"), F.array_append("tokens", _BAD)).otherwise(F.col("tokens")).alias("items"))
-    if n < least_rows:
-        return rows.limit(0).select("tokens", F.lit("").alias("token"))
+    rows = labelled.where("tokens is not null and bad is not null").select("tokens", "bad", F.monotonically_increasing_id().alias("row"))
+    rows = keep(rows, "url-labels")
+    n, bad = rows.agg(F.count("*"), F.coalesce(F.count_if("bad"), F.lit(0))).first()
+    held = rows.select("row", "bad", F.explode("tokens").alias("token")).distinct()
+    where = F.struct(*[F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(38,0)")) for seed in (1, 2)])  # tokens of the same rows have the same sums
+    tokens = held.groupBy("token").agg(F.count("*").alias("freq"), F.count_if("bad").alias("bad"), where.alias("where")).where(F.col("bad") >= least_rows)
+    tokens = keep(tokens.groupBy("where").agg(F.min("token").alias("name"), F.collect_list("token").alias("tokens"), F.first("freq").alias("freq"), F.first("bad").alias("bad")).drop("where"), "url-tokens")
+    sure = (F.col("bad") >= F.col("freq") * confidence) & (F.col("bad") * n > F.col("freq") * bad)
+    alone = tokens.where(sure).select(F.array("name").alias("names"), "name")
+    names = tokens.select(F.explode("tokens").alias("token"), "name")
+    open_names = tokens.where(~sure).select(F.explode("tokens").alias("token"), "name")
+    items = held.join(open_names, "token").groupBy("row").agg(F.collect_set("name").alias("items"), F.first("bad").alias("bad"))
+    items = items.select(F.when(F.col("bad"), F.array_append("items", _BAD)).otherwise(F.col("items")).alias("items"))
+    items = keep(items, "url-items")
+    m = items.count()
+    if not m:
+        return MinedRules(keep(alone, "url-rules"), names)
     # half a row less, as the miner rounds its least count up
-    mined = FPGrowth(itemsCol="items", minSupport=(least_rows - 0.5) / n, minConfidence=confidence).fit(marked)
-    rules = mined.associationRules.where((F.col("consequent")[0] == _BAD) & (F.col("lift") > 1)).select("antecedent")
-    counts = mined.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = rules.select("antecedent", F.explode("antecedent").alias("token")).join(counts, "token")
-    return keep(rarest.groupBy("antecedent").agg(F.min_by("token", F.struct("freq", "token")).alias("token")).select(F.col("antecedent").alias("tokens"), "token"), "url-rules")
+    mined = FPGrowth(itemsCol="items", minSupport=min(1.0, (least_rows - 0.5) / m), minConfidence=confidence).fit(items)
+    rules = mined.associationRules.where((F.col("consequent")[0] == _BAD) & (F.size("antecedent") > 1) & (F.col("confidence") * n > bad)).select("antecedent")
+    rarest = rules.select("antecedent", F.explode("antecedent").alias("name")).join(tokens.select("name", "freq"), "name")
+    longer = rarest.groupBy("antecedent").agg(F.min_by("name", F.struct("freq", "name")).alias("name")).select(F.col("antecedent").alias("names"), "name")
+    return MinedRules(keep(alone.unionByName(longer), "url-rules"), names)
 
 
-def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], mined: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], mined: MinedRules, url: str = "url") -> DataFrame:
     """``urls`` with host, path, rule and verdict in place of columns of these names.
 
     A rule fits its host and all subdomains if the URL's path starts with the
@@ -81,8 +103,10 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], mined: Da
     fits = places.select("_host", "_path", F.explode(parents).alias("on")).join(given, "on").where(F.col("_path").startswith(F.col("under")))
     name = F.concat("on", "under")
     longest = fits.groupBy("_host", "_path").agg(F.max(F.struct(F.length(name).alias("n"), name.alias("rule"), "says")).alias("best"))
-    found = places.select("_host", "_path", "_tokens", F.explode("_tokens").alias("token")).join(mined.withColumnRenamed("tokens", "needs"), "token")
-    blocked = found.where(F.size(F.array_except("needs", "_tokens")) == 0).select("_host", "_path").distinct().withColumn("_mined", F.lit("block"))
+    named = places.select("_host", "_path", F.explode("_tokens").alias("token")).join(mined.names, "token")
+    named = named.groupBy("_host", "_path").agg(F.collect_set("name").alias("_names")).withColumn("name", F.explode("_names"))
+    found = named.join(mined.rules, "name")
+    blocked = found.where(F.size(F.array_except("names", "_names")) == 0).select("_host", "_path").distinct().withColumn("_mined", F.lit("block"))
     verdicts = places.select("_host", "_path").join(longest, ["_host", "_path"], "left").join(blocked, ["_host", "_path"], "left")
     out = rows.join(verdicts, ["_host", "_path"])
     return out.select(
@@ -97,7 +121,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], mined: Da
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL judged; rules are mined from the labels of the documents that the URLs name.
 
-    A page's path ends in the number of its document. A document of low quality
+    The first number that follows a slash in the URL is that of its document. A document of low quality
     or with toxic text makes a URL bad.
     """
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")

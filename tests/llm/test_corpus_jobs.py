@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -222,7 +223,30 @@ def test_other_urls_do_not_unblock_a_bad_host(spark):
     bad = spark.range(30).select(F.array(F.lit("host:bad")).alias("tokens"), F.lit(True).alias("bad"))
     for others in (100, 60_000):
         good = spark.range(others).select(F.array(F.concat(F.lit("host:good"), F.col("id") % 50)).alias("tokens"), F.lit(False).alias("bad"))
-        assert [r["tokens"] for r in url_filter.mine_rules(bad.unionByName(good)).collect()] == [["host:bad"]]
+        assert [r["names"] for r in url_filter.mine_rules(bad.unionByName(good)).rules.collect()] == [["host:bad"]]
+
+
+def test_mined_verdicts_match_all_combinations(spark):
+    """Every combination of tokens is tried in plain Python; forty bad URLs share twenty tokens."""
+    draw = random.Random(12)
+    rows = [([f"host:s{i}" for i in range(20)] + [f"path:{draw.choice('xyz')}"], True) for _ in range(40)]
+    rows += [(sorted({draw.choice(["path:a", "path:b", "path:c", "path:d", "host:t"]) for _ in range(3)}), False) for _ in range(150)]
+    rows += [(["path:a", "path:b", "host:t"], True)] * 45 + [([], True), (["path:a", "path:a"], False)]
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean"), 0.7, 30)
+    few = ["host:s3", "path:x", "path:a", "path:b", "path:c", "path:d", "host:t"]
+    share = sum(b for _, b in rows) / len(rows)
+    rules = []
+    for k in range(1, len(few) + 1):
+        for tokens in combinations(few, k):
+            labels = [b for t, b in rows if set(tokens) <= set(t)]
+            if sum(labels) >= 30 and sum(labels) / len(labels) >= 0.7 and sum(labels) / len(labels) > share:
+                rules.append(set(tokens))
+    assert any(len(r) > 1 for r in rules) and mined.rules.count() < 10
+    asked = [t for k in range(len(few) + 1) for t in combinations(few, k)]
+    url = lambda tokens: f"http://{'.'.join(t[5:] for t in tokens if t[0] == 'h')}/{'/'.join(t[5:] for t in tokens if t[0] == 'p')}"
+    got = url_filter.judge_urls(spark.createDataFrame([(i, url(t)) for i, t in enumerate(asked)], "id int, url string"), (), mined).collect()
+    want = {i: "block" if any(r <= set(t) for r in rules) else "allow" for i, t in enumerate(asked)}
+    assert {r["id"]: r["verdict"] for r in got} == want
 
 
 def test_permutation_targets_and_mix(spark, docs):
@@ -242,16 +266,24 @@ def test_permutation_targets_and_mix(spark, docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
-def test_mixed_pieces_keep_their_white_space_and_the_drawn_order(spark):
+def test_a_pass_over_a_document_is_one_row_in_the_drawn_order(spark):
     texts = ["\n  " + "".join(f"w{d}x{i}" + (" ", "\n\t", "  ")[i % 3] for i in range(700)) for d in range(6)]
     table = spark.createDataFrame([(d, t, "s1" if d else "s0") for d, t in enumerate(texts)], "doc_id long, text string, source string")
-    rows = mixing.mixed_documents(table).select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("nth")).orderBy("nth").collect()
-    assert all(r["text"] in texts[r["doc_id"]] for r in rows)
-    once = {r["text"] for r in rows if r["doc_id"] == 0}
-    assert "".join(sorted(once, key=texts[0].index)) == texts[0]
+    rows = mixing.mixed_documents(table).select("*", F.monotonically_increasing_id().alias("nth")).orderBy("nth").collect()
     lines = mixing.lay_out(table)
-    drawn = mixing.mix(lines, mixing.weighted_targets(lines)).join(lines.select("source", "start", "doc_id"), ["source", "start"]).orderBy("slot", "start").collect()
-    assert [(r["doc_id"], len(r["text"].split())) for r in rows] == [(r["doc_id"], r["n_words"]) for r in drawn]
+    drawn = mixing.mix(lines, mixing.weighted_targets(lines)).join(lines.select("source", "start", "doc_id"), ["source", "start"])
+    passes = drawn.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("n"), F.min_by("slot", "first").alias("slot")).orderBy("slot", "doc_id").collect()
+    assert [(r["doc_id"], len(r["text"].split())) for r in rows] == [(r["doc_id"], r["n"]) for r in passes]
+    assert any(r["n"] < 700 for r in passes) and sum(r["text"] == texts[0] for r in rows) == 2
+    for r in rows:
+        assert r["text"] == texts[r["doc_id"]] or all(part.strip() in texts[r["doc_id"]] for part in r["text"].split("\n\n"))
+
+
+def test_packed_mix_ends_each_pass_once(spark, docs):
+    mixed = mixing.mixed_documents(docs)
+    ids = [np.frombuffer(r["ids"], dtype="<u4") for r in packing.pack_documents(mixed, read_tokenizer(), end_id=1).collect()]
+    lines = mixing.lay_out(docs)
+    assert sum(int((i == 1).sum()) for i in ids) == mixing.mix(lines, mixing.weighted_targets(lines)).select("source", "start", "turn").distinct().count()
 
 
 def test_pipeline_stages_on_odd_and_empty_tables(spark, docs, tmp_path):
