@@ -8,12 +8,18 @@ lower-left corner of the two boxes' intersection, so no ``distinct`` is
 needed (Patel and DeWitt 1996; Dittrich and Seeger 2000). Only then does the
 exact JTS test run, on candidate pairs.
 
+The grid has several levels, each with wider cells. A feature lies at the level
+of its size, where it covers few cells, and is found by the other side's smaller
+features through the cells above them. So a feature as large as the map takes a
+handful of rows, not one for each small cell.
+
 The equi-join is an ordinary shuffle join: adaptive execution broadcasts a
 small side when its measured size allows and splits skewed cells.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +30,10 @@ from layerforge.functions import topology as T
 from layerforge.session import cut_lineage
 
 
+LEVEL_STEP = 8  # cells of a level are so many times as wide as those of the level below
+WIDEST = 4.0  # a feature up to so many cells wide stays at the first level
+
+
 def nonempty(geom: str = "geom") -> Column:
     return F.col(geom).isNotNull() & (F.size(F.col(f"{geom}.parts")) > 0) & F.col(f"{geom}.bbox").isNotNull()
 
@@ -39,8 +49,19 @@ def default_cell_size(df: DataFrame, geom: str = "geom", quantile: float = 0.9,
     return max(float(q or 0.0), floor)
 
 
-def _cells(df: DataFrame, geom: str, cell: float, grow: Column | float, prefix: str) -> DataFrame:
-    """Rows exploded over the grid cells their box (grown by ``grow``) covers."""
+def widest_side(df: DataFrame, geom: str = "geom") -> float:
+    """The larger side of the largest box in a layer."""
+    side = F.greatest(F.col(f"{geom}.bbox.xmax") - F.col(f"{geom}.bbox.xmin"), F.col(f"{geom}.bbox.ymax") - F.col(f"{geom}.bbox.ymin"))
+    return float(df.where(nonempty(geom)).agg(F.max(side)).first()[0] or 0.0)
+
+
+def _cells(df: DataFrame, geom: str, cell: float, grow: Column | float, prefix: str, top: int, above: str) -> DataFrame:
+    """Rows exploded over the grid cells that their box (grown by ``grow``) covers, from the level of their size up to ``top``.
+
+    ``_meets`` tells which rows of the two sides may meet in a cell: features of
+    the cell's own level (``own``), or one such with smaller ones of the side
+    that ``above`` names. Smaller features never meet each other there.
+    """
     g = grow if isinstance(grow, Column) else F.lit(float(grow))
     b = f"{geom}.bbox"
     out = df.where(nonempty(geom)).withColumns(
@@ -51,12 +72,25 @@ def _cells(df: DataFrame, geom: str, cell: float, grow: Column | float, prefix:
             f"{prefix}ymax": F.col(f"{b}.ymax") + g,
         }
     )
-    c = F.lit(float(cell))
+    if top:
+        side = F.greatest(F.col(f"{prefix}xmax") - F.col(f"{prefix}xmin"), F.col(f"{prefix}ymax") - F.col(f"{prefix}ymin"))
+        level = F.greatest(F.lit(0), F.least(F.lit(top), F.ceil(F.log(side / (WIDEST * cell)) / math.log(LEVEL_STEP)).cast("int")))
+        out = out.withColumn("_own", level).withColumn("_level", F.explode(F.sequence("_own", F.lit(top))))
+        other = "left" if above == "right" else "right"
+        own = F.when(F.col("_level") == 0, F.array(F.lit("own"))).otherwise(F.array(F.lit("own"), F.lit(other)))
+        out = out.withColumn("_meets", F.explode(F.when(F.col("_level") == F.col("_own"), own).otherwise(F.array(F.lit(above))))).drop("_own")
+    else:
+        out = out.withColumns({"_level": F.lit(0), "_meets": F.lit("own")})
+    c = _width(cell, "_level")
     ix = F.sequence(F.floor(F.col(f"{prefix}xmin") / c), F.floor(F.col(f"{prefix}xmax") / c))
     iy = F.sequence(F.floor(F.col(f"{prefix}ymin") / c), F.floor(F.col(f"{prefix}ymax") / c))
     return out.withColumn("_ix", F.explode(ix)).withColumn("_iy", F.explode(iy))
 
 
+def _width(cell: float, level: str) -> Column:
+    return F.lit(float(cell)) * F.pow(F.lit(float(LEVEL_STEP)), F.col(level))
+
+
 def grid_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -65,30 +99,39 @@ def grid_pairs(
     cell: float,
     radius: Column | float = 0.0,
     same_srid: bool = True,
+    widest: float | None = None,
 ) -> DataFrame:
     """Candidate pairs whose boxes meet once the left box is grown by ``radius``.
 
-    Column names of the two sides must not clash. Each pair appears once.
+    ``cell`` is the finest level's width. ``widest`` says how large the largest
+    box of either side is, grown boxes included; left out, the layers are
+    measured first. Column names of the two sides must not clash. Each pair
+    appears once, at the level of its larger feature.
     """
-    lc = _cells(left, left_geom, cell, radius, "_l_")
-    rc = _cells(right, right_geom, cell, 0.0, "_r_").withColumnsRenamed({"_ix": "_rix", "_iy": "_riy"})
+    if widest is None:
+        grown = left.where(nonempty(left_geom)).agg(F.max(radius)).first()[0] or 0.0 if isinstance(radius, Column) else radius
+        widest = max(widest_side(left, left_geom) + 2.0 * grown, widest_side(right, right_geom))
+    top = max(0, math.ceil(math.log(widest / (WIDEST * cell), LEVEL_STEP))) if widest > 0 else 0
+    lc = _cells(left, left_geom, cell, radius, "_l_", top, "left")
+    rc = _cells(right, right_geom, cell, 0.0, "_r_", top, "right").withColumnsRenamed({"_ix": "_rix", "_iy": "_riy", "_level": "_rlevel", "_meets": "_rmeets"})
     cond = [
+        F.col("_meets") == F.col("_rmeets"),
+        F.col("_level") == F.col("_rlevel"),
         F.col("_ix") == F.col("_rix"),
         F.col("_iy") == F.col("_riy"),
-        F.col("_l_xmin") <= F.col("_r_xmax"),
-        F.col("_r_xmin") <= F.col("_l_xmax"),
-        F.col("_l_ymin") <= F.col("_r_ymax"),
-        F.col("_r_ymin") <= F.col("_l_ymax"),
     ]
     if same_srid:
         cond.append(F.col(f"{left_geom}.srid") == F.col(f"{right_geom}.srid"))
     joined = lc.join(rc, cond, "inner")
-    c = F.lit(float(cell))
+    c = _width(cell, "_level")
     ref_x = F.floor(F.greatest(F.col("_l_xmin"), F.col("_r_xmin")) / c)
     ref_y = F.floor(F.greatest(F.col("_l_ymin"), F.col("_r_ymin")) / c)
-    kept = joined.where((ref_x == F.col("_ix")) & (ref_y == F.col("_iy")))
+    # after the join, so that the boxes are compared before any costlier test that follows
+    x_meets = (F.col("_l_xmin") <= F.col("_r_xmax")) & (F.col("_r_xmin") <= F.col("_l_xmax"))
+    y_meets = (F.col("_l_ymin") <= F.col("_r_ymax")) & (F.col("_r_ymin") <= F.col("_l_ymax"))
+    kept = joined.where(x_meets & y_meets & (ref_x == F.col("_ix")) & (ref_y == F.col("_iy")))
     return kept.drop(
-        "_ix", "_iy", "_rix", "_riy", "_l_xmin", "_l_ymin", "_l_xmax", "_l_ymax", "_r_xmin", "_r_ymin", "_r_xmax", "_r_ymax"
+        "_ix", "_iy", "_level", "_meets", "_rix", "_riy", "_rlevel", "_rmeets", "_l_xmin", "_l_ymin", "_l_xmax", "_l_ymax", "_r_xmin", "_r_ymin", "_r_xmax", "_r_ymax"
     )
 
 
@@ -107,7 +150,7 @@ def points_near_lines(lines: DataFrame, points: DataFrame, key: str, line_geom:
     side = side.select(key, "_srid", *[F.expr(at(axis, k)).alias(f"_{axis}{i}") for axis in "xy" for i, k in enumerate(("_k", "_k + 1"))])
     box = "named_struct('xmin', least(_x0, _x1), 'ymin', least(_y0, _y1), 'xmax', greatest(_x0, _x1), 'ymax', greatest(_y0, _y1))"
     side = side.withColumn("_stretch", F.expr(f"named_struct('srid', _srid, 'bbox', {box}, 'parts', array(1))"))
-    pairs = grid_pairs(side, points.select(F.col(point_geom).alias("_point")), "_stretch", "_point", cell, reach)
+    pairs = grid_pairs(side, points.select(F.col(point_geom).alias("_point")), "_stretch", "_point", cell, reach, widest=cell + 2 * reach)
     pairs = pairs.withColumns({"x": F.expr("_point.parts[0].rings[0][0].x"), "y": F.expr("_point.parts[0].rings[0][0].y"), "_dx": F.expr("_x1 - _x0"), "_dy": F.expr("_y1 - _y0")})
     along = "least(1D, greatest(0D, coalesce(try_divide((x - _x0) * _dx + (y - _y0) * _dy, _dx * _dx + _dy * _dy), 0D)))"
     pairs = pairs.withColumn("_t", F.expr(along))
@@ -127,12 +170,13 @@ def spatial_join(
     predicate: str = "intersects",
     distance: float | None = None,
     cell: float | None = None,
+    widest: float | None = None,
 ) -> DataFrame:
     """Pairs meeting ``predicate`` (intersects, contains, covers, within) or, when
     ``distance`` is given, lying within that distance. Geometries are taken as
     they are; use :func:`as_drawn` first for drawn-as-is layers."""
     cell = cell or max(default_cell_size(right, right_geom), 2.0 * (distance or 0.0))
-    pairs = grid_pairs(left, right, left_geom, right_geom, cell, distance or 0.0)
+    pairs = grid_pairs(left, right, left_geom, right_geom, cell, distance or 0.0, widest=widest)
     if distance is not None:
         d = T.call("lf_distance", F.col(left_geom), F.col(right_geom))
         return pairs.withColumn("distance", d).where(F.col("distance") <= F.lit(float(distance)))
@@ -146,10 +190,11 @@ def point_distance_join(
     right_geom: str,
     radius: Column | float,
     cell: float,
+    widest: float | None = None,
 ) -> DataFrame:
     """Point pairs within ``radius`` (a number or a per-left-row column), with their
     planar ``distance``; computed natively, without JTS."""
-    pairs = grid_pairs(left, right, left_geom, right_geom, cell, radius)
+    pairs = grid_pairs(left, right, left_geom, right_geom, cell, radius, widest=widest)
     lv = f"{left_geom}.parts"
     rv = f"{right_geom}.parts"
     lx = F.col(lv)[0]["rings"][0][0]
@@ -176,6 +221,7 @@ def point_in_drawn_polygon(
     polygon_geom: str,
     strict: bool = False,
     cell: float | None = None,
+    widest: float | None = None,
 ) -> DataFrame:
     """Point-polygon pairs where the point is covered by the polygon read as drawn:
     on one of its rings, or enclosed by an odd number of its rings (all parts).
@@ -185,7 +231,7 @@ def point_in_drawn_polygon(
     the segments are built once per polygon.
     """
     cell = cell or default_cell_size(polygons, polygon_geom)
-    pairs = grid_pairs(points, with_ring_segments(polygons, polygon_geom), point_geom, polygon_geom, cell)
+    pairs = grid_pairs(points, with_ring_segments(polygons, polygon_geom), point_geom, polygon_geom, cell, widest=widest)
     located = _locate(pairs, point_geom)
     keep = (F.col("_loc.odd") & ~F.col("_loc.boundary")) if strict else (F.col("_loc.odd") | F.col("_loc.boundary"))
     return located.where(keep).drop("_loc", "_segs")
@@ -205,40 +251,45 @@ def nearest_within(
     target_geom: str = "t_geom",
     radius: float = 1000.0,
     stages: Sequence[float] | None = None,
+    k: int = 1,
 ) -> DataFrame:
-    """For each point row, the target at the smallest distance not above ``radius``;
-    ties go to the lowest target key. ``point_key`` must identify point rows.
-
-    The search runs over growing radii: a point whose nearest target lies within
-    a stage's radius is final (any nearer target would be a candidate of that
-    stage), and only the others move on to the next, larger radius. Dense areas
-    are therefore settled with few candidate pairs, and the result is exact.
+    """For each point row, the ``k`` closest targets not farther than ``radius``, with
+    ``rank`` (from 1) and ``distance``; ties go to the lowest target key. A point with
+    fewer in range gets those. ``point_key`` must identify point rows, ``target_key`` targets.
+
+    The search runs over growing radii: a point with ``k`` targets within a
+    stage's radius is final (any closer target would be a candidate of that
+    stage), and only the others move on to the next, larger radius. Candidates
+    are pruned by boxes and keys alone; only those that may be among the closest
+    meet the targets' shapes.
     """
     radii = sorted(
         {float(r) for r in (stages or (radius / 64.0, radius / 16.0, radius / 4.0, radius)) if r <= radius} | {float(radius)}
     )
     targets = cut_lineage(targets)
-    cell_base = default_cell_size(targets, target_geom)
-    pending = points
+    boxes = targets.where(nonempty(target_geom)).select(
+        F.col(target_key).alias("_key"), F.struct(F.col(f"{target_geom}.srid"), F.col(f"{target_geom}.bbox"), F.array(F.lit(1)).alias("parts")).alias("_box")
+    )
+    cell_base, widest = default_cell_size(boxes, "_box"), widest_side(boxes, "_box")
+    pending = points.select(point_key, point_geom)
     results = []
     for r in radii:
         cell = max(cell_base, 2.0 * r)
-        pairs = _box_bounds(grid_pairs(pending, targets, point_geom, target_geom, cell, r), point_geom, target_geom)
+        pairs = _box_bounds(grid_pairs(pending, boxes, point_geom, "_box", cell, r, widest=max(widest, 2.0 * r)), point_geom, "_box").drop("_box")
         # The exact distance to a target lies between the distance of the boxes and
         # the distance of their farthest corners, so a candidate whose box is farther
-        # than some candidate's far bound can never be the nearest.
+        # than the far bounds of k candidates is not among the k closest.
         bound = Window.partitionBy(point_key)
-        pairs = pairs.where(F.col("_lo") <= F.lit(r)).withColumn("_best_hi", F.min("_hi").over(bound))
-        pairs = pairs.where(F.col("_lo") <= F.col("_best_hi"))
-        pairs = pairs.withColumn("distance", T.call("lf_distance", F.col(point_geom), F.col(target_geom)))
-        pairs = pairs.where(F.col("distance") <= F.lit(r))
-        best = pairs.groupBy(point_key).agg(F.min(F.struct(F.col("distance"), F.col(target_key))).alias("_b"))
-        found = best.select(point_key, F.col(f"_b.{target_key}").alias(target_key), F.col("_b.distance").alias("distance"))
+        far = F.min("_hi").over(bound) if k == 1 else F.nth_value("_hi", k).over(bound.orderBy("_hi").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        pairs = pairs.where(F.col("_lo") <= F.lit(r)).withColumn("_far", far).where(F.col("_far").isNull() | (F.col("_lo") <= F.col("_far")))
+        pairs = pairs.select(point_key, point_geom, "_key").join(targets, F.col("_key") == F.col(target_key))
+        pairs = pairs.select(point_key, target_key, T.call("lf_distance", F.col(point_geom), F.col(target_geom)).alias("distance"))
+        closest = Window.partitionBy(point_key).orderBy("distance", target_key)
+        found = pairs.where(F.col("distance") <= F.lit(r)).withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
         if r < radius:
-            found = cut_lineage(found)
-            pending = cut_lineage(
-                pending.join(found.select(F.col(point_key).alias("_fk")), F.col(point_key) == F.col("_fk"), "left_anti")
-            )
+            found = cut_lineage(found.withColumn("_n", F.count(F.lit(1)).over(bound)).where(F.col("_n") == k).drop("_n"))
+            done = found.where(F.col("rank") == 1).select(F.col(point_key).alias("_fk"))
+            pending = cut_lineage(pending.join(done, F.col(point_key) == F.col("_fk"), "left_anti"))
         results.append(found)
     out = results[0]
     for extra in results[1:]:

@@ -41,17 +41,22 @@ def _cell(spark: SparkSession, tables: str, name: str) -> float:
     return SJ.default_cell_size(read_table(spark, tables, name))
 
 
+def _grid(spark: SparkSession, tables: str, name: str, *others: str) -> dict[str, float]:
+    """The finest cell of a grid for a layer and how wide its features get, or those of the others."""
+    return {"cell": _cell(spark, tables, name), "widest": max(SJ.widest_side(read_table(spark, tables, n)) for n in (name, *others))}
+
+
 def address_parcel_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each address point with every parcel covering it, boundary included."""
     a = _addresses(spark, tables).select("addr_id", F.col("geom").alias("l_geom"))
-    pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", cell=_cell(spark, tables, "parcels"))
+    pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", **_grid(spark, tables, "parcels"))
     return pairs.select("addr_id", "parcel_id")
 
 
 def addresses_outside_parcels(spark: SparkSession, tables: str) -> DataFrame:
     """Address rows whose point meets no parcel; rows without geometry are kept."""
     a = _row_key(_addresses(spark, tables).select("addr_id", "st_num", "street", F.col("geom").alias("l_geom")))
-    pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", cell=_cell(spark, tables, "parcels"))
+    pairs = SJ.point_in_drawn_polygon(a, _parcels(spark, tables), "l_geom", "r_geom", **_grid(spark, tables, "parcels"))
     return SJ.anti_join_keys(a, pairs, "_row").select("addr_id", "st_num", "street")
 
 
@@ -60,7 +65,7 @@ def addresses_in_opportunity_zones(spark: SparkSession, tables: str) -> DataFram
     a = _addresses(spark, tables).select("addr_id", F.col("geom").alias("l_geom"))
     zones = read_table(spark, tables, "communes").where(F.col("opp_zone").isNotNull())
     zones = zones.select("commune_id", "insee_code", F.col("geom").alias("r_geom"))
-    pairs = SJ.point_in_drawn_polygon(a, zones, "l_geom", "r_geom", strict=True, cell=_cell(spark, tables, "communes"))
+    pairs = SJ.point_in_drawn_polygon(a, zones, "l_geom", "r_geom", strict=True, **_grid(spark, tables, "communes"))
     return pairs.select("addr_id", "commune_id", "insee_code")
 
 
@@ -71,22 +76,32 @@ def building_usage_from_parcels(spark: SparkSession, tables: str) -> DataFrame:
         b.where(F.col("geom.srid") == 2154).where(SJ.nonempty("geom")).select("gid", F.col("geom").alias("l_geom")), "l_geom"
     )
     parcels = _drawn_parcels(spark, tables).where(F.col("r_geom.srid") == 2154)
-    pairs = SJ.spatial_join(b2154, parcels, "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "parcels"))
+    pairs = SJ.spatial_join(b2154, parcels, "l_geom", "r_geom", "intersects", **_grid(spark, tables, "parcels", "buildings"))
     best = SJ.lowest_match(pairs, "gid", "parcel_id", "nature").withColumnRenamed("gid", "_gid")
     out = b.join(best, F.col("gid") == F.col("_gid"), "left")
     usage = F.when(F.col("_gid").isNotNull(), F.col("nature")).otherwise(F.col("usage"))
     return out.select("gid", usage.alias("usage"), "parcel_id")
 
 
+def _drawn_buildings(spark: SparkSession, tables: str) -> DataFrame:
+    b = read_table(spark, tables, "buildings").where((F.col("geom.srid") == 2154) & SJ.nonempty("geom"))
+    return SJ.as_drawn(b.select("gid", F.col("geom").alias("t_geom")), "t_geom")
+
+
 def nearest_building_per_address(spark: SparkSession, tables: str, radius: float = 1000.0) -> DataFrame:
     """For every address, the closest building within 1000 m (0 inside)."""
     a = _row_key(_addresses(spark, tables).where(SJ.nonempty("geom")).select("addr_id", F.col("geom").alias("p_geom")))
-    b = read_table(spark, tables, "buildings").where((F.col("geom.srid") == 2154) & SJ.nonempty("geom"))
-    b = SJ.as_drawn(b.select("gid", F.col("geom").alias("t_geom")), "t_geom")
-    near = SJ.nearest_within(a, b, "_row", "gid", "p_geom", "t_geom", radius)
+    near = SJ.nearest_within(a, _drawn_buildings(spark, tables), "_row", "gid", "p_geom", "t_geom", radius)
     return a.join(near, "_row").select("addr_id", "gid", "distance")
 
 
+def closest_buildings_per_chamber(spark: SparkSession, tables: str, radius: float = 1000.0, k: int = 3) -> DataFrame:
+    """For every chamber, the three closest buildings within 1000 m, ranked (distance 0 inside)."""
+    c = read_table(spark, tables, "chambers").where(SJ.nonempty("geom")).select("chamber_id", F.col("geom").alias("p_geom"))
+    near = SJ.nearest_within(c, _drawn_buildings(spark, tables), "chamber_id", "gid", "p_geom", "t_geom", radius, k=k)
+    return near.select("chamber_id", F.col("rank").cast("int").alias("rank"), "gid", "distance")
+
+
 def places_within_ground_distance(spark: SparkSession, tables: str, metres: float = 100.0) -> DataFrame:
     """Place pairs within a ground distance, the radius scaled by the left place's latitude."""
     p = read_table(spark, tables, "places").where(SJ.nonempty("geom"))
@@ -106,7 +121,7 @@ def cable_pieces_by_commune(spark: SparkSession, tables: str) -> DataFrame:
     c = read_table(spark, tables, "cables").select("cable_id", "cable_code", F.col("geom").alias("l_geom"))
     m = read_table(spark, tables, "communes").select("commune_id", F.col("geom").alias("r_geom"))
     m = SJ.as_drawn(m.where(SJ.nonempty("r_geom")), "r_geom")
-    pairs = SJ.spatial_join(c.where(SJ.nonempty("l_geom")), m, "l_geom", "r_geom", "intersects", cell=_cell(spark, tables, "communes"))
+    pairs = SJ.spatial_join(c.where(SJ.nonempty("l_geom")), m, "l_geom", "r_geom", "intersects", **_grid(spark, tables, "communes", "cables"))
     pieces = pairs.withColumn("_cut", T.call("lf_overlay", F.col("l_geom"), F.col("r_geom"), F.lit("intersection")))
     pieces = pieces.withColumn("_sewn", T.call("lf_sew_pieces", F.col("_cut")))
     exploded = pieces.select("cable_id", "commune_id", "cable_code", F.explode("_sewn").alias("_piece"))
@@ -125,8 +140,9 @@ def parcels_minus_buildings(spark: SparkSession, tables: str) -> DataFrame:
     drawn = SJ.as_drawn(p, "l_geom")
     masks = read_table(spark, tables, "buildings").where((F.col("geom.srid") == 2154) & SJ.nonempty("geom"))
     masks = SJ.as_drawn(masks.select("gid", F.col("geom").alias("r_geom")), "r_geom")
-    cell = _cell(spark, tables, "buildings")
-    pairs = SJ.spatial_join(drawn.where(SJ.nonempty("l_geom")), masks, "l_geom", "r_geom", "intersects", cell=cell)
+    grid = _grid(spark, tables, "buildings", "parcels")
+    cell = grid["cell"]
+    pairs = SJ.spatial_join(drawn.where(SJ.nonempty("l_geom")), masks, "l_geom", "r_geom", "intersects", **grid)
     masks = M.tree_merge(pairs.select("parcel_id", "r_geom"), ["parcel_id"], "r_geom", "lf_union_all", cell, count_as="n_masks")
     joined = drawn.join(masks.withColumnRenamed("parcel_id", "_pid"), F.col("parcel_id") == F.col("_pid"), "left")
     erased = F.when(F.col("r_geom").isNull(), F.col("l_geom")).otherwise(
