@@ -121,6 +121,32 @@ def check_acyclic(edges: DataFrame, refs: Sequence[str], deps: Sequence[str]) ->
             raise RuntimeError(f"dependency cycle: {n} edges lie on a cycle or behind one")
 
 
+def object_depths(edges: DataFrame, refs: Sequence[str], deps: Sequence[str]) -> DataFrame:
+    """Each object that depends on another, with the edges of the longest path that ends at it as ``depth``.
+
+    ``edges`` says that ``deps`` is defined on ``refs``; self-edges are ignored
+    and repeated edges count once. Each round drops the edges of objects that no
+    edge leads to any more; an object's depth is the round that dropped the last
+    edge to it. There is one row for each object, however many lead to it. A
+    cycle makes the job fail.
+    """
+    e = edges.select(*refs, *deps).distinct()
+    itself = F.lit(True)
+    for r, d in zip(refs, deps):
+        itself = itself & F.col(r).eqNullSafe(F.col(d))
+    left = cut_lineage(e.where(~itself))
+    n, depth, found = left.count(), 0, left.select(*deps).limit(0).withColumn("depth", F.lit(0))
+    while n:
+        objects = left.select(*deps).distinct()
+        left_now = cut_lineage(left.join(objects.toDF(*refs), list(refs), "left_semi"))
+        before, n, depth = n, left_now.count(), depth + 1
+        if n == before:
+            raise RuntimeError(f"dependency cycle: {n} edges lie on a cycle or behind one")
+        free = objects.join(left_now.select(*deps).distinct(), list(deps), "left_anti")
+        found, left = found.unionByName(free.withColumn("depth", F.lit(depth))), left_now
+    return cut_lineage(found)
+
+
 def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str]) -> DataFrame:
     """Every object reachable from each root with the length of the longest path.
 

@@ -17,6 +17,7 @@ from layerforge.sources import delimited as D
 from layerforge.sources import layers as L
 from layerforge.sources import tables as TB
 from layerforge.session import output_dir, read_table
+from layerforge.streaming import history as H
 from layerforge.streaming import propagate as P
 
 LAYER_TABLES = ["parcels", "buildings", "communes", "trenches", "cables", "chambers", "addresses"]
@@ -137,6 +138,11 @@ def addresses_clustered(spark: SparkSession, tables: str) -> DataFrame:
     return TB.write_clustered(a, out).select(*a.columns)
 
 
+def addresses_in_node_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The address layer rewritten in the order of serving nodes; returns the written table."""
+    return TB.write_sorted(read_table(spark, tables, "addresses"), _job_dir(spark, "addresses_sorted", tables), "sro_code")
+
+
 def stacked_layers(spark: SparkSession, tables: str) -> DataFrame:
     """Every map layer stacked into one feature table tagged with its table name."""
     out = _job_dir(spark, "stacked_layers", tables)
@@ -147,6 +153,23 @@ def stacked_layers(spark: SparkSession, tables: str) -> DataFrame:
     return written.select("source_file", "feature_id", F.col("geom.type").alias("type"), F.col("geom.srid").alias("srid"))
 
 
+def _change_stream(spark: SparkSession, tables: str, max_files_per_trigger: int) -> DataFrame:
+    schema = read_table(spark, tables, "opportunity_changes").schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{tables.rstrip('/')}/opportunity_changes*.parquet")
+
+
+def opportunity_versions(spark: SparkSession, tables: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the opportunity change log into a history: which url each opportunity had between which changes."""
+    root = _job_dir(spark, "opportunity_history", tables)
+    changes = _change_stream(spark, tables, max_files_per_trigger)
+    H.keep_history(changes, root, "id_opp", "seq", "op", ["url", "changed_at"]).awaitTermination()
+    found = H.current_history(spark, root)
+    if found is None:  # no change at all
+        found = H.version_chain(read_table(spark, tables, "opportunity_changes").limit(0), "id_opp", "seq", "op", ["url", "changed_at"])
+    return found.select("id_opp", "version", "url", "changed_at", "from_seq", "to_seq")
+
+
 def chamber_urls_from_change_stream(spark: SparkSession, tables: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the opportunity change log into chamber urls; returns the newest committed chambers.
 
@@ -155,12 +178,7 @@ def chamber_urls_from_change_stream(spark: SparkSession, tables: str, max_files_
     one stopped.
     """
     root = _job_dir(spark, "propagate_changes", tables)
-    schema = read_table(spark, tables, "opportunity_changes").schema
-    changes = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(f"{tables.rstrip('/')}/opportunity_changes*.parquet")
-    )
+    changes = _change_stream(spark, tables, max_files_per_trigger)
     chambers = read_table(spark, tables, "chambers").select("chamber_id", "id_coord", "url")
     query = P.propagate_changes(changes, chambers, root, "id_coord", "id_opp", "seq", "op", ["url"])
     query.awaitTermination()

@@ -91,15 +91,20 @@ def _spread_bits_sql(v: str) -> str:
     return x
 
 
-ROWS_PER_FILE = 2_000_000  # of a clustered table, at most on average
+ROWS_PER_FILE = 2_000_000  # of a clustered or sorted table, at most on average
 
 
-def write_clustered(df: DataFrame, path: str, geom: str = "geom", num_files: int | None = None, row_group_bytes: int = 1 << 20) -> DataFrame:
+def row_group_bytes(rows: int) -> int:
+    """About a thousandth of a table of 100 bytes a row, but 1 to 128 MB: small tables have something to skip, large ones few groups."""
+    return min(128 << 20, max(1 << 20, rows // 10))
+
+
+def write_clustered(df: DataFrame, path: str, geom: str = "geom", num_files: int | None = None) -> DataFrame:
     """Rewrite a layer laid out by the Z-order (Morton) key of each box centre.
 
     The key quantises the centre on a 65536 x 65536 grid over the layer's extent
     (one small aggregation), the table is range-partitioned on it and sorted
-    within files, and small row groups carry min/max statistics for the nested
+    within files, and row groups carry min/max statistics for the nested
     box fields, so a box filter skips most files and row groups. Rows without a
     box sort first. Unless ``num_files`` is given, there are as many files as
     shuffle partitions, or more so that none holds many more than ROWS_PER_FILE
@@ -121,10 +126,28 @@ def write_clustered(df: DataFrame, path: str, geom: str = "geom", num_files: int
     key = F.expr(f"{_spread_bits_sql(qx)} | shiftleft({_spread_bits_sql(qy)}, 1)")
     n = num_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-ext["n"] // ROWS_PER_FILE))
     laid = df.withColumn("_zkey", key).repartitionByRange(n, F.col("_zkey").asc_nulls_first()).sortWithinPartitions("_zkey")
-    laid.drop("_zkey").write.mode("overwrite").option("parquet.block.size", row_group_bytes).parquet(path)
+    laid.drop("_zkey").write.mode("overwrite").option("parquet.block.size", row_group_bytes(ext["n"])).parquet(path)
     return spark.read.parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, column: str, num_files: int | None = None) -> DataFrame:
+    """Rewrite a table in the order of ``column``, nulls last, and return it read back.
+
+    The whole row takes part in the range borders, so a frequent value fills
+    several files instead of one. Files, and row groups in them, overlap in the
+    column at their end values only, and their statistics let a filter on one
+    value skip the others.
+    """
+    spark = df.sparkSession
+    rows = df.count()
+    n = num_files or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_FILE))
+    laid = df.withColumn("_spread", F.xxhash64(*df.columns, F.monotonically_increasing_id()))
+    order = [F.col(column).asc_nulls_last(), F.col("_spread")]
+    laid = laid.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
+    laid.write.mode("overwrite").option("parquet.block.size", row_group_bytes(rows)).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_remote(
     spark: SparkSession,
     url: str,
