@@ -204,6 +204,28 @@ def point_distance_join(
     return pairs.withColumn("distance", dist).where(F.col("distance") <= r)
 
 
+def linking_pairs(points: DataFrame, distance: float) -> DataFrame:
+    """Links (src, dst) that group points just as all pairs within ``distance`` would.
+
+    ``points``: id, srid, x, y. Points at one spot, and those in a cell too small
+    for a longer distance, are linked to the least of them. Only spots of
+    neighbouring cells are compared, and one link is kept for each two cells. So
+    crowded spots don't give all pairs.
+    """
+    side = distance / 2**0.5 * (1 - 1e-9)
+    spots = cut_lineage(points.groupBy("srid", "x", "y").agg(F.min("id").alias("id")).withColumns({"i": F.floor(F.col("x") / side), "j": F.floor(F.col("y") / side)}))
+    same_spot = points.withColumnRenamed("id", "src").join(spots.withColumnRenamed("id", "dst"), ["srid", "x", "y"])
+    least = spots.groupBy("srid", "i", "j").agg(F.min("id").alias("dst"))
+    same_cell = spots.withColumnRenamed("id", "src").join(least, ["srid", "i", "j"])
+    ahead = [(di, dj) for di in range(3) for dj in range(-2, 3) if (di, dj) > (0, 0)]
+    near = spots.select("srid", F.col("i").alias("_i"), F.col("j").alias("_j"), F.col("id").alias("src"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.explode(
+        F.array(*[F.struct((F.col("i") + di).alias("i"), (F.col("j") + dj).alias("j")) for di, dj in ahead])).alias("to")).select("*", "to.*").drop("to")
+    close = near.join(spots.withColumnRenamed("id", "dst"), ["srid", "i", "j"]).where(F.hypot(F.col("x") - F.col("_x"), F.col("y") - F.col("_y")) <= distance)
+    across = close.groupBy("srid", "i", "j", "_i", "_j").agg(F.min(F.struct("src", "dst")).alias("link")).select("link.*")
+    links = across.unionByName(same_spot.select("src", "dst")).unionByName(same_cell.select("src", "dst"))
+    return links.where(F.col("src") != F.col("dst"))
+
+
 def with_ring_segments(polygons: DataFrame, polygon_geom: str, out: str = "_segs") -> DataFrame:
     """Adds the ring segments of each polygon once, before any join."""
     return polygons.withColumn(out, F.expr(G.ring_segments_sql(f"`{polygon_geom}`")))

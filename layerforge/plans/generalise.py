@@ -78,10 +78,8 @@ def unsewable_cables(spark: SparkSession, tables: str) -> DataFrame:
 def chamber_clusters(spark: SparkSession, tables: str, distance: float = 10.0) -> DataFrame:
     """Single-linkage clusters of chambers at 10 m, singletons included."""
     ch = read_table(spark, tables, "chambers").where(SJ.nonempty("geom")).select("chamber_id", "geom")
-    left = ch.select(F.col("chamber_id").alias("src"), F.col("geom").alias("l_geom"))
-    right = ch.select(F.col("chamber_id").alias("dst"), F.col("geom").alias("r_geom"))
-    links = SJ.point_distance_join(left, right, "l_geom", "r_geom", distance, cell=max(4 * distance, 1.0))
-    links = links.where(F.col("src") < F.col("dst")).select("src", "dst")
+    at = F.col("geom.parts")[0]["rings"][0][0]
+    links = SJ.linking_pairs(ch.select(F.col("chamber_id").alias("id"), "geom.srid", at["x"].alias("x"), at["y"].alias("y")), distance)
     comps = GR.connected_components(ch.select(F.col("chamber_id").alias("id")), links)
     members = ch.join(comps.withColumnRenamed("id", "chamber_id"), "chamber_id")
     x = F.col("geom.parts")[0]["rings"][0][0]["x"]

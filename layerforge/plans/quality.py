@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from layerforge.functions import geometry as G
 from layerforge.functions import topology as T
 from layerforge.operators import quality as Q
-from layerforge.session import cut_lineage, output_dir, read_table
+from layerforge.session import cut_lineage, job_dir, read_table
 
 
 def invalid_building_reasons(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,7 +22,7 @@ def quarantine_buildings(spark: SparkSession, tables: str, target: str | None =
     One pass writes both tables as the two values of a ``quarantined``
     partition column, with every column of the input.
     """
-    out = target or f"{output_dir(spark)}/quarantine_buildings"
+    out = target or job_dir(spark, "quarantine_buildings", tables)
     flagged = Q.flag_quarantine(read_table(spark, tables, "buildings"))
     flagged.write.mode("overwrite").partitionBy("quarantined").parquet(out)
     written = spark.read.parquet(out)
@@ -41,7 +41,7 @@ def repair_buildings(spark: SparkSession, tables: str, target: str | None = None
     Writes the repaired layer and both audits under ``target``; step 2 is
     staged in shared storage so that the repair runs once.
     """
-    out = target or f"{output_dir(spark)}/repair_buildings"
+    out = target or job_dir(spark, "repair_buildings", tables)
     result = Q.repair_layer(read_table(spark, tables, "buildings"), stage=cut_lineage)
     result.audit_before.write.mode("overwrite").parquet(f"{out}/audit_before")
     result.audit_after.write.mode("overwrite").parquet(f"{out}/audit_after")

@@ -14,9 +14,8 @@ from layerforge.operators import polygon_cells as PC
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import tiles as TL
 from layerforge.operators.dedupe import ordered_row_number
-from layerforge.plans.io import _job_dir
 from layerforge.plans.spatial import _grid, _parcels
-from layerforge.session import cut_lineage, read_table
+from layerforge.session import cut_lineage, job_dir, read_table
 
 
 def _commune_cells(spark: SparkSession, tables: str) -> tuple[DataFrame, float]:
@@ -51,7 +50,7 @@ def address_register(spark: SparkSession, tables: str) -> DataFrame:
     Rows that are alike count as one. Ids whose rows still differ go to a table of
     conflicts, with all columns. Returns the written register.
     """
-    out = _job_dir(spark, "address_register", tables)
+    out = job_dir(spark, "address_register", tables)
     rows = cut_lineage(read_table(spark, tables, "addresses").distinct())
     clashing = rows.groupBy("addr_id").count().where("count > 1").select("addr_id")
     rows.join(clashing, "addr_id", "left_semi").write.mode("overwrite").parquet(f"{out}/conflicts")

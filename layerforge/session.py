@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,12 @@ def output_dir(spark: SparkSession) -> str:
     return (configured or f"{warehouse_dir(spark)}/layerforge").rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The output folder of a job over one folder of tables, so that runs over different folders never mix."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_dir(spark)}/{job}/{tag}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, falling back to the warehouse."""
     sc = spark.sparkContext

@@ -33,7 +33,7 @@ class Loaded:
 
 
 def _bad_number(name: str):
-    return F.col(name).isNotNull() & ~F.col(name).rlike(DECIMAL_TEXT)
+    return (F.col(name) != "") & ~F.col(name).rlike(DECIMAL_TEXT)
 
 
 def _checked_report_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
@@ -58,8 +58,7 @@ def _report_rows(checked: DataFrame) -> DataFrame:
         "categorie",
         "description",
         "quartier",
-        F.col("lat").cast("double").alias("lat"),
-        F.col("lon").cast("double").alias("lon"),
+        *[F.nullif(F.col(c), F.lit("")).cast("double").alias(c) for c in ("lat", "lon")],
     )
     return points_from_lonlat(rows, "lon", "lat", 4326)
 
@@ -70,7 +69,8 @@ def load_reports(lines: DataFrame, file_pattern: str = "signalements_%.csv") ->
     Line 1 is the header. A later line is malformed when it has not exactly six
     fields, repeats the header, or has a non-empty lat or lon that is not a
     decimal number; one malformed line rejects its whole file.
-    An empty unquoted field is NULL, a quoted empty field an empty string.
+    An empty unquoted field is NULL, a quoted empty field an empty string, but
+    an empty coordinate is NULL either way.
     """
     checked = _checked_report_lines(lines, file_pattern)
     bad_files = checked.where(F.col("_reason").isNotNull()).groupBy("file_name").agg(

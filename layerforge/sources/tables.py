@@ -7,29 +7,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from layerforge.operators.keys import map_to_target
 
 
 def materialize(df: DataFrame, name: str, root: str) -> DataFrame:
-    """Replace table ``name`` with the result of ``df``, which may read ``name`` itself.
+    """Replace ``name`` with the result of ``df``, which may read ``name`` itself.
 
     The result is written to a new version folder under ``root/name`` first
-    (so the old version stays readable while the query runs), then the
-    catalog table is pointed at it in one metadata change: readers see the old
-    table or the new one, never a mix.
+    (so the old version stays readable while the query runs). ``name`` is a view
+    of the newest version and is switched in one step, whatever its columns:
+    readers see the old table or the new one, never a mix or none.
     """
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
     df.write.mode("error").parquet(location)
     quoted = ".".join(f"`{p}`" for p in name.split("."))
-    if spark.catalog.tableExists(name) and spark.table(name).schema != df.schema:
-        spark.sql(f"DROP TABLE {quoted}")  # the catalog entry; earlier versions' files stay
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {quoted}")
-    else:
-        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{location}`")
     return spark.table(name)
 
 
@@ -56,17 +51,19 @@ def append_rows(source: DataFrame, target_path: str, column_map: Mapping[str, st
     return spark.read.schema(target_schema).parquet(target_path).select("*", added.alias("from_append"))
 
 
-def split_by_value(df: DataFrame, column: str, path: str) -> None:
+def split_by_value(df: DataFrame, column: str, path: str) -> str:
     """One output table per distinct non-NULL value of ``column``, in one pass.
 
     Written as partition folders ``_table=:value`` with dynamic overwrite, so a
     value's earlier table is replaced and other values are left alone; the colon
     keeps empty text apart from NULL, which goes to no table. Rows are gathered
     by value first, so there are few files per value, and adaptive execution
-    splits large values over tasks.
+    splits large values over tasks. Returns the run's name, which its rows carry.
     """
+    run = uuid.uuid4().hex
     (
         df.where(F.col(column).isNotNull())
+        .withColumn("_run", F.lit(run))
         .withColumn("_table", F.concat(F.lit(":"), F.col(column).cast("string")))
         .hint("rebalance", "_table")
         .write.mode("overwrite")
@@ -74,11 +71,13 @@ def split_by_value(df: DataFrame, column: str, path: str) -> None:
         .partitionBy("_table")
         .parquet(path)
     )
+    return run
 
 
-def read_split(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back the tables written by :func:`split_by_value` with the input's schema."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def read_split(spark: SparkSession, path: str, schema: StructType, run: str | None = None) -> DataFrame:
+    """Read back the tables written by :func:`split_by_value` with the input's schema, or only those that one run wrote."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField("_run", StringType())])).parquet(path)
+    return (rows.where(F.col("_run") == run) if run else rows).select(*schema.names)
 
 
 def _spread_bits_sql(v: str) -> str:

@@ -18,6 +18,7 @@ from layerforge.operators import polygon_cells as PC
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import tiles as TL
 from layerforge.plans import reports
+from layerforge.session import job_dir
 from layerforge.sources import tables as TB
 from layerforge.streaming import history as H
 from tests.conftest import data_root
@@ -82,7 +83,7 @@ def test_address_register_and_conflicts(spark, tables):
     for r in _rows(tables, "addresses"):
         versions[r["addr_id"]].add(repr(r))
     assert set(got) == {k for k, v in versions.items() if len(v) == 1}
-    out = reports._job_dir(spark, "address_register", tables)
+    out = job_dir(spark, "address_register", tables)
     conflicts = spark.read.parquet(f"{out}/conflicts")
     assert Counter(r["addr_id"] for r in conflicts.collect()) == {k: len(v) for k, v in versions.items() if len(v) > 1}
     assert set(conflicts.columns) == set(spark.read.parquet(f"{tables}/addresses.parquet").columns)
