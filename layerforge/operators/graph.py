@@ -62,6 +62,27 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def shortest_ways(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nearest start of every vertex that a way leads to: id, distance and start.
+
+    ``starts`` has ``id``; ``edges`` has ``src``, ``dst`` and ``length`` (not
+    negative) and counts in both directions. Each round carries only the distances
+    that the last one improved over one more edge, so there are as many rounds as
+    the longest of the shortest ways has edges. Equal distances go to the least start.
+    """
+    ways = edges.where(F.col("src") != F.col("dst"))
+    ways = ways.select("src", "dst", "length").unionByName(ways.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "length"))
+    ways = cut_lineage(ways.groupBy("src", "dst").agg(F.min("length").alias("length")))
+    found = cut_lineage(starts.select("id").distinct().select("id", F.struct(F.lit(0.0).alias("distance"), F.col("id").alias("start")).alias("best"), F.lit(True).alias("new")))
+    while found.where("new").limit(1).count():
+        step = F.struct((F.col("best.distance") + F.col("length")).alias("distance"), F.col("best.start").alias("start"))
+        reached = found.where("new").join(ways, F.col("id") == F.col("src")).groupBy("dst").agg(F.min(step).alias("other"))
+        both = found.join(reached, F.col("id") == F.col("dst"), "full")
+        better = F.col("best").isNull() | (F.col("other") < F.col("best"))
+        found = cut_lineage(both.select(F.coalesce("id", "dst").alias("id"), F.when(better, F.col("other")).otherwise(F.col("best")).alias("best"), F.coalesce(better, F.lit(False)).alias("new")))
+    return found.select("id", "best.distance", "best.start")
+
+
 def sew_components(parts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Sew line parts within each group at ends shared by exactly two part ends.
 

@@ -157,6 +157,51 @@ def points_near_lines(lines: DataFrame, points: DataFrame, key: str, line_geom:
     return pairs.where(F.expr(f"hypot(x - _x0 - _t * _dx, y - _y0 - _t * _dy) <= {float(reach)!r}D")).select(key, "x", "y").distinct()
 
 
+def line_sides(lines: DataFrame, key: str, geom: str, prefix: str) -> DataFrame:
+    """The sides of all line parts, by number: ``key``, then n, ax, ay, bx, by and their box, named with ``prefix``."""
+    rings = f"filter(flatten(transform(filter({geom}.parts, p -> p.dim = 1), p -> p.rings)), r -> size(r) > 1)"
+    sides = f"flatten(transform({rings}, r -> transform(sequence(0, size(r) - 2), i -> struct(r[i].x AS ax, r[i].y AS ay, r[i + 1].x AS bx, r[i + 1].y AS by))))"
+    s = lines.select(key, F.col(f"{geom}.srid").alias("srid"), F.posexplode(F.expr(sides)).alias("n", "s")).select(key, "srid", "n", "s.*").where("ax != bx or ay != by")
+    box = "named_struct('srid', srid, 'bbox', named_struct('xmin', least(ax, bx), 'ymin', least(ay, by), 'xmax', greatest(ax, bx), 'ymax', greatest(ay, by)), 'parts', array(1))"
+    return s.select(key, *[F.col(c).alias(prefix + c) for c in ("n", "ax", "ay", "bx", "by")], F.expr(box).alias(f"{prefix}box"))
+
+
+def stretch_near_sql(a: str, b: str, reach: float) -> str:
+    """struct(low, high): between which shares of side ``a`` it lies within ``reach`` of side ``b``; null if nowhere.
+
+    What lies within reach of a side is convex, so it is one stretch: from the
+    first to the last place near the side's line between its ends, or near an end.
+    """
+    r = f"{float(reach)!r}D"
+    dx, dy, ex, ey = f"({a}bx - {a}ax)", f"({a}by - {a}ay)", f"({b}bx - {b}ax)", f"({b}by - {b}ay)"
+    wide = f"hypot({ex}, {ey})"
+
+    def between(low: str, high: str, at: str, by: str) -> str:
+        whole = f"if({at} BETWEEN {low} AND {high}, struct(-1D AS low, 2D AS high), NULL)"
+        ends = f"(({low}) - {at}) / {by}", f"(({high}) - {at}) / {by}"
+        return f"if({by} = 0, {whole}, struct(least({ends[0]}, {ends[1]}) AS low, greatest({ends[0]}, {ends[1]}) AS high))"
+
+    across = between(f"-{r}", r, f"(({ex} * ({a}ay - {b}ay) - {ey} * ({a}ax - {b}ax)) / {wide})", f"(({ex} * {dy} - {ey} * {dx}) / {wide})")
+    along = between("0D", wide, f"(({ex} * ({a}ax - {b}ax) + {ey} * ({a}ay - {b}ay)) / {wide})", f"(({ex} * {dx} + {ey} * {dy}) / {wide})")
+    line = f"transform(array(struct({across} AS u, {along} AS v)), w -> struct(greatest(w.u.low, w.v.low) AS low, if(w.u IS NULL OR w.v IS NULL, NULL, least(w.u.high, w.v.high)) AS high))"
+
+    def end(p: str) -> str:
+        px, py = f"({a}ax - {b}{p}x)", f"({a}ay - {b}{p}y)"
+        square, half = f"({dx} * {dx} + {dy} * {dy})", f"({dx} * {px} + {dy} * {py})"
+        root = f"{half} * {half} - {square} * ({px} * {px} + {py} * {py} - {r} * {r})"
+        return f"struct(if({root} < 0, NULL, (-{half} - sqrt(greatest(0D, {root}))) / {square}) AS low, if({root} < 0, NULL, (-{half} + sqrt(greatest(0D, {root}))) / {square}) AS high)"
+
+    places = f"filter(concat({line}, array({end('a')}, {end('b')})), w -> w.high >= w.low)"
+    return f"transform(array({places}), w -> if(size(w) = 0, NULL, struct(greatest(0D, array_min(w.low)) AS low, least(1D, array_max(w.high)) AS high)))[0]"
+
+
+def covered_share_sql(stretches: str) -> str:
+    """How much of a whole an array of (low, high) stretches covers, overlaps once."""
+    start = "struct(0D AS sum, -1D AS upto)"
+    step = "struct(acc.sum + greatest(0D, s.high - greatest(s.low, acc.upto)) AS sum, greatest(acc.upto, s.high) AS upto)"
+    return f"aggregate(array_sort({stretches}), {start}, (acc, s) -> {step}, acc -> acc.sum)"
+
+
 def as_drawn(df: DataFrame, geom: str = "geom", out: str | None = None) -> DataFrame:
     """The geometry read as drawn: unchanged when valid, else the even-odd repair."""
     return df.withColumn(out or geom, T.call("lf_as_drawn", F.col(geom)))

@@ -11,9 +11,11 @@ from layerforge.operators import attributes as A
 from layerforge.operators import graph as GR
 from layerforge.operators import merge as M
 from layerforge.operators import polygon_cells as PC
+from layerforge.operators import quality as Q
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import tiles as TL
-from layerforge.operators.dedupe import ordered_row_number
+from layerforge.operators.dedupe import duplicate_lines, ordered_row_number
+from layerforge.plans.generalise import trench_cable_reconciliation, unsewable_cables
 from layerforge.plans.spatial import _grid, _parcels
 from layerforge.session import cut_lineage, job_dir, read_table
 
@@ -92,6 +94,121 @@ def chamber_subnetworks(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def works_near_chambers(spark: SparkSession, tables: str) -> DataFrame:
+    """How far along the cables each chamber is from the nearest one with works in progress."""
+    chambers = read_table(spark, tables, "chambers").select(_chamber_code("chamber_code").alias("id"), "mission").where("id is not null")
+    cables = read_table(spark, tables, "cables").select(
+        _chamber_code("chamber_a").alias("src"), _chamber_code("chamber_b").alias("dst"), F.expr(G.line_length_sql("geom")).alias("length"), SJ.nonempty("geom").alias("drawn")
+    )
+    codes = chambers.select("id").unionByName(cables.select(F.explode(F.array("src", "dst")).alias("id")).where("id is not null")).distinct()
+    links = cables.where("src is not null and dst is not null and drawn").select("src", "dst", F.coalesce("length", F.lit(0.0)).alias("length"))
+    ways = GR.shortest_ways(chambers.where("mission = 'Travaux'"), links)
+    return codes.join(ways, "id", "left").select(F.col("id").alias("chamber"), "distance", F.col("start").alias("works_chamber"))
+
+
+def merged_addresses(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per real address among the ids that several sources gave it, with the id of the latest record.
+
+    House number and street are compared as slugs. Rows without either go to the
+    table ``unnamed``; the table ``replaced`` tells which id stands for each.
+    """
+    out = job_dir(spark, "merged_addresses", tables)
+    a = read_table(spark, tables, "addresses")
+    slugs = {"num_slug": A.slug(F.col("st_num")), "street_slug": A.slug(F.col("street"))}
+    named = (F.coalesce("num_slug", F.lit("")) != "") & (F.coalesce("street_slug", F.lit("")) != "")
+    rows = a.withColumns(slugs)
+    rows.where(~named).select(*a.columns).write.mode("overwrite").parquet(f"{out}/unnamed")
+    key = ["insee_code", "num_slug", "street_slug"]
+    rows = cut_lineage(rows.where(named).select(*key, "addr_id", F.lower("source").alias("source"), "updated_year").distinct())
+    latest = F.max(F.struct(F.col("updated_year").isNotNull().alias("known"), "updated_year", (-F.col("addr_id")).alias("id"))).alias("last")
+    merged = rows.groupBy(*key).agg(F.countDistinct("addr_id").alias("n_ids"), F.countDistinct("source").alias("n_sources"), latest)
+    merged = cut_lineage(merged.select(*key, "n_ids", "n_sources", (-F.col("last.id")).alias("addr_id"), "last.updated_year"))
+    kept = merged.select(*[F.col(k).alias(f"_{k}") for k in key], F.col("addr_id").alias("kept_id"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    rows.select(*key, "addr_id").distinct().join(kept, same).select(*key, "addr_id", "kept_id").write.mode("overwrite").parquet(f"{out}/replaced")
+    return merged
+
+
+def cable_shares_in_trenches(spark: SparkSession, tables: str, reach: float = 0.1, least: float = 1.0) -> DataFrame:
+    """How much of each cable lies in a trench: within 0.1 m of one that holds at least a metre of it."""
+    cables, trenches = (read_table(spark, tables, name).select(key, "geom") for name, key in (("cables", "cable_id"), ("trenches", "trench_id")))
+    usable = SJ.nonempty("geom") & (F.col("geom.srid") == 2154)
+    sides = SJ.line_sides(cables.where(usable), "cable_id", "geom", "c_")
+    dug = SJ.line_sides(trenches.where(usable), "trench_id", "geom", "t_")
+    near = SJ.grid_pairs(sides, dug, "c_box", "t_box", SJ.default_cell_size(dug, "t_box"), reach).drop("c_box", "t_box")
+    near = near.withColumns({"near": F.expr(SJ.stretch_near_sql("c_", "t_", reach)), "long": F.expr("hypot(c_bx - c_ax, c_by - c_ay)")}).where("near.high > near.low")
+    held = near.groupBy("cable_id", "trench_id", "c_n").agg(F.first("long").alias("long"), F.collect_list("near").alias("near"))
+    held = cut_lineage(held.withColumn("in", F.col("long") * F.expr(SJ.covered_share_sql("near"))))
+    holds = held.groupBy("cable_id", "trench_id").agg(F.sum("in").alias("in")).where(F.col("in") >= least * (1 - 1e-9)).select("cable_id", "trench_id")
+    within = held.join(holds, ["cable_id", "trench_id"]).groupBy("cable_id", "c_n").agg(F.first("long").alias("long"), F.flatten(F.collect_list("near")).alias("near"))
+    within = within.groupBy("cable_id").agg(F.sum(F.col("long") * F.expr(SJ.covered_share_sql("near"))).alias("in_trench"))
+    counts = holds.groupBy("cable_id").agg(F.count(F.lit(1)).alias("n_trenches"))
+    length = F.coalesce(F.when(usable, F.expr(G.line_length_sql("geom"))), F.lit(0.0))
+    out = cables.select("cable_id", length.alias("length")).join(within, "cable_id", "left").join(counts, "cable_id", "left")
+    return out.select("cable_id", "length", F.least("length", F.coalesce("in_trench", F.lit(0.0))).alias("in_trench"), F.coalesce("n_trenches", F.lit(0)).cast("bigint").alias("n_trenches"))
+
+
+def serving_zones(spark: SparkSession, tables: str, cell: float = 2000.0) -> DataFrame:
+    """The zone that each serving node covers, from the parcels under its addresses, and where zones compete.
+
+    Writes the layer ``zones`` with the shapes.
+    """
+    out = job_dir(spark, "serving_zones", tables)
+    node = F.translate(F.trim("sro_code"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    a = read_table(spark, tables, "addresses").select(F.when(node != "", node).alias("node"), "addr_id", F.col("geom").alias("l_geom")).where("node is not null")
+    met = SJ.point_in_drawn_polygon(a.select("node", "l_geom"), _parcels(spark, tables), "l_geom", "r_geom", **_grid(spark, tables, "parcels"))
+    pairs = cut_lineage(met.select("node", "parcel_id").distinct())
+    shared = pairs.groupBy("parcel_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    counts = pairs.join(shared, "parcel_id").groupBy("node").agg(F.count(F.lit(1)).alias("n_parcels"), F.count_if("shared").alias("n_shared"))
+    drawn = _parcels(spark, tables).withColumn("geom", Q.polygonal(T.call("lf_as_drawn", F.col("r_geom")))).select("parcel_id", "geom")
+    zones = M.tree_merge(pairs.join(drawn, "parcel_id").select("node", "geom"), ["node"], "geom", "lf_union_all", cell)
+    zones.write.mode("overwrite").parquet(f"{out}/zones")
+    zones = spark.read.schema(zones.schema).parquet(f"{out}/zones")
+    shapes = zones.select("node", F.size(F.filter("geom.parts", lambda p: p["dim"] == 2)).alias("n_pieces"), T.call("lf_jts_area", F.col("geom")).alias("area"))
+    nodes = a.groupBy("node").agg(F.countDistinct("addr_id").alias("n_addresses")).join(counts, "node", "left").join(shapes, "node", "left")
+    return nodes.select(
+        F.col("node").alias("sro_code"), "n_addresses", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_parcels", "n_shared", "n_pieces")],
+        F.coalesce("area", F.lit(0.0)).alias("area"),
+    )
+
+
+def delivery_faults(spark: SparkSession, tables: str) -> DataFrame:
+    """Every fault in the delivered trenches, cables and chambers, one row each; returns the written table."""
+    out = job_dir(spark, "delivery_faults", tables)
+    lines = ["LINESTRING", "MULTILINESTRING"]
+    layers = {"trenches": ("trench_id", lines), "cables": ("cable_id", lines), "chambers": ("chamber_id", ["POINT"])}
+    found: list[DataFrame] = []
+
+    def add(layer: str, rows: DataFrame, key: str, fault: str | Column) -> None:
+        fault = F.lit(fault) if isinstance(fault, str) else fault
+        found.append(rows.select(F.lit(layer).alias("layer"), F.col(key).alias("feature_id"), fault.alias("fault")))
+
+    for layer, (key, types) in layers.items():
+        rows = read_table(spark, tables, layer)
+        drawn = SJ.nonempty("geom")
+        faults = F.when(~drawn, F.array(F.lit("no_geometry"))).otherwise(
+            F.array(F.when(~F.col("geom.srid").eqNullSafe(F.lit(2154)), "wrong_srid"), F.when(~F.coalesce(F.upper("geom.type").isin(types), F.lit(False)), "wrong_type"))
+        )
+        add(layer, rows.select(key, F.explode(F.array_compact(faults)).alias("fault")), key, F.col("fault"))
+        if layer != "chambers":
+            add(layer, duplicate_lines(rows.where(drawn), key), key, "drawn_twice")
+    add("cables", unsewable_cables(spark, tables), "cable_id", "split_line")
+    counted = trench_cable_reconciliation(spark, tables).select(F.col("trench_id").alias("_id"), "counted")
+    declared = read_table(spark, tables, "trenches").where(SJ.nonempty("geom")).select("trench_id", "declared_cables").join(counted, F.col("trench_id") == F.col("_id"), "left")
+    add("trenches", declared.where(F.col("declared_cables") != F.coalesce("counted", F.lit(0))), "trench_id", "wrong_count")
+    chambers = read_table(spark, tables, "chambers").select("chamber_id", _chamber_code("chamber_code").alias("code")).where("code is not null")
+    codes = chambers.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    add("chambers", chambers.join(codes.where("n > 1"), "code"), "chamber_id", "repeated_code")
+    ends = read_table(spark, tables, "cables").select("cable_id", F.explode(F.array(_chamber_code("chamber_a"), _chamber_code("chamber_b"))).alias("code"))
+    add("cables", ends.where("code is null"), "cable_id", "open_end")
+    add("cables", ends.where("code is not null").join(codes, "code", "left_anti"), "cable_id", "unknown_chamber")
+    faults = found[0]
+    for more in found[1:]:
+        faults = faults.unionByName(more)
+    faults.distinct().write.mode("overwrite").parquet(f"{out}/faults")
+    return spark.read.schema(faults.schema).parquet(f"{out}/faults")
+
+
 def view_rebuild_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Every view in one order in which all can be dropped; the reverse order rebuilds them."""
     found = GR.object_depths(read_table(spark, tables, "view_deps"), ["ref_schema", "ref_name"], ["dep_schema", "dep_name"])
