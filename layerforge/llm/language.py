@@ -12,6 +12,7 @@ on the number of languages alone.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -51,6 +52,7 @@ SCRIPTS = {
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 RUN = 4096  # words labelled in one Viterbi run; a change of language is free between runs
+HELD = 1 << 25  # scores of letters held at once
 SPANS = "array<struct<start:int,stop:int,language:string>>"
 
 
@@ -116,18 +118,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(total[used])], names=["lang", "slot", "n"])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 5000, most_languages: int = 250) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 5000) -> LanguageModel:
     """Learn a model from ``labelled`` (columns text, lang; rows with a null take no part).
 
     Fits on about ``per_language`` texts of each language, chosen by a hash of
-    the text, and on the ``most_languages`` languages with the most texts.
+    the text. Every language is learnt; repeated rows count as often as they occur.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = rows.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool))
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    # languages with few texts give all of them
+    share = F.from_json(F.lit(json.dumps({r["lang"]: per_language / r["count"] for r in sizes if r["count"] > per_language})), "map<string,double>")
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.coalesce(share[F.col("lang")], F.lit(1.0)) * 1_000_000)
     found = map_batches(drawn, _count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(found["lang"].unique()))
     counts = np.zeros((BUCKETS + len(SCRIPTS) + 1, len(languages)))
@@ -149,7 +152,7 @@ def label_words(scores: np.ndarray, runs: np.ndarray, penalty: float) -> np.ndar
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
     value = np.zeros((len(first), scores.shape[1]), dtype=np.float64)
     changed = np.zeros(scores.shape, dtype=bool)
-    source = np.zeros(len(scores), dtype=np.uint8)
+    source = np.zeros(len(scores), dtype=np.int32)
     for t, k in enumerate(active):
         word, v = first[:k] + t, value[:k]
         top = v.argmax(1)
@@ -157,7 +160,7 @@ def label_words(scores: np.ndarray, runs: np.ndarray, penalty: float) -> np.ndar
         moved = switch[:, None] > v
         changed[word], source[word] = moved, top
         value[:k] = np.where(moved, switch[:, None], v) + scores[word]
-    label = np.zeros(len(scores), dtype=np.uint8)
+    label = np.zeros(len(scores), dtype=np.int32)
     state = value.argmax(1)
     for t in range(len(active) - 1, -1, -1):
         k = active[t]
@@ -167,13 +170,25 @@ def label_words(scores: np.ndarray, runs: np.ndarray, penalty: float) -> np.ndar
     return label
 
 
+def _word_scores(model: LanguageModel, bucket: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sums of the letters' scores for every word, some words at a time: letters by languages can be many numbers."""
+    scores, block = np.empty((len(firsts), len(model.languages))), max(1, HELD // len(model.languages))
+    begin, ends = 0, np.append(firsts[1:], len(bucket))
+    while begin < len(firsts):
+        stop = max(begin + 1, int(np.searchsorted(ends, firsts[begin] + block, side="right")))
+        part = model.scores[bucket[firsts[begin] : ends[stop - 1]]]
+        scores[begin:stop] = np.add.reduceat(part, firsts[begin:stop] - firsts[begin], axis=0)
+        begin = stop
+    return scores
+
+
 def _identify(texts: list[str | None], model: LanguageModel, penalty: float) -> tuple[list, list, list]:
     n = len(texts)
     names, shares, spans = [UNKNOWN] * n, [0.0] * n, [[] for _ in range(n)]
     at, bucket, script, firsts, text_of, begins = _letters([t or "" for t in texts])
     if not len(firsts) or not model.languages:
         return names, shares, spans
-    scores = np.add.reduceat(model.scores[bucket], firsts, axis=0).astype(np.float64)
+    scores = _word_scores(model, bucket, firsts)
     fits = model.writes[script[firsts]]
     scores[~fits & fits.any(1)[:, None]] -= 1e4
     scores -= scores.max(1)[:, None]
@@ -186,7 +201,7 @@ def _identify(texts: list[str | None], model: LanguageModel, penalty: float) ->
     total, best = letters.sum(1), letters.argmax(1)
     for i in np.flatnonzero(total):
         names[i], shares[i] = model.languages[best[i]], float(letters[i, best[i]] / total[i])
-    starts = np.flatnonzero(np.diff(text_of * 256 + label, prepend=-1))
+    starts = np.flatnonzero(np.diff(text_of * len(model.languages) + label, prepend=-1))
     last = np.append(firsts[1:], len(at)) - 1
     for s, e in zip(starts, [*starts[1:], len(label)]):
         i = text_of[s]
@@ -208,7 +223,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("language", pa.string())]))
         for whole in batches:
-            for batch in pieces_of(whole, text):
+            for batch in pieces_of(whole, text, min(4_000_000, HELD // max(1, len(shared.value.languages)))):
                 names, shares, spans = _identify(batch.column(text).to_pylist(), shared.value, penalty)
                 yield append_columns(batch, ["language", "language_score", "language_spans"], [pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, kind)])
 

@@ -54,6 +54,17 @@ def test_languages_of_spans_and_odd_texts(spark):
     assert {r["language"] for r in language.identify_languages(out.select("id", "text"), nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_a_byte_counts(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    word = lambda k: (letters[k % 26] + letters[k // 26 % 26] + letters[(k * 7 + 3) % 26]) * 2
+    rows = [(" ".join([word(k)] * 9), f"l{k:03d}") for k in range(300)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 300
+    long = " ".join([word(299)] * 10_000)
+    found = language.identify_languages(spark.createDataFrame([*rows, (long, "l299")], "text string, lang string"), model).collect()
+    assert all(r["language"] == r["lang"] and len(r["language_spans"]) == 1 for r in found)
+
+
 def test_labels_are_the_best_path():
     draw = np.random.default_rng(5)
     scores, runs = draw.normal(size=(9, 3)) * 3, np.array([0, 2, 7, 9])
