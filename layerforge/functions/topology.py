@@ -45,6 +45,28 @@ CIRCLE_TYPE = StructType(
 )
 PIECE_TYPE = StructType([StructField("dim", IntegerType()), StructField("length", DoubleType())])
 SEWN_TYPE = StructType([StructField("n_lines", LongType()), StructField("length", DoubleType())])
+CELL_PIECE_TYPE = StructType(
+    [
+        StructField("area", DoubleType()),
+        StructField("n_holes", IntegerType()),
+        StructField(
+            "sides",
+            ArrayType(
+                StructType(
+                    [
+                        StructField("side", IntegerType()),
+                        StructField("low", DoubleType()),
+                        StructField("high", DoubleType()),
+                        StructField("at_low", BooleanType()),
+                        StructField("at_high", BooleanType()),
+                    ]
+                )
+            ),
+        ),
+        StructField("touches", ArrayType(XY_TYPE)),
+    ]
+)
+SPLIT_TYPE = StructType([StructField("first", BooleanType()), StructField("x", DoubleType()), StructField("y", DoubleType())])
 
 # name -> (class, return type)
 _UDFS = {
@@ -64,6 +86,8 @@ _UDFS = {
     "lf_union_all": ("UnionAll", GEOM_TYPE),
     "lf_sew_lines": ("SewLines", SEWN_TYPE),
     "lf_sew_pieces": ("SewPieces", ArrayType(PIECE_TYPE)),
+    "lf_cell_pieces": ("CellPieces", ArrayType(CELL_PIECE_TYPE)),
+    "lf_splits": ("Splits", ArrayType(SPLIT_TYPE)),
     "lf_parse_wkt": ("ParseWkt", GEOM_TYPE),
     "lf_split_at_points": ("SplitAtPoints", ArrayType(DoubleType())),
     "lf_shrink": ("Shrink", GEOM_TYPE),

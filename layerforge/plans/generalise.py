@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from layerforge.functions import geometry as G
 from layerforge.functions import topology as T
+from layerforge.operators import dissolve as D
 from layerforge.operators import graph as GR
 from layerforge.operators import merge as M
 from layerforge.operators import quality as Q
@@ -17,33 +18,24 @@ from layerforge.operators.dedupe import ordered_row_number
 from layerforge.session import read_table
 
 
-def parcels_dissolved_by_commune(spark: SparkSession, tables: str, cell: float = 2000.0) -> DataFrame:
+def parcels_dissolved_by_commune(spark: SparkSession, tables: str, cell: float = 5000.0) -> DataFrame:
     """Parcels merged per commune code; one row per resulting polygon."""
     p = read_table(spark, tables, "parcels").where(SJ.nonempty("geom"))
     drawn = p.select("insee_code", Q.polygonal(T.call("lf_as_drawn", F.col("geom"))).alias("geom"))
-    drawn = drawn.where(F.size("geom.parts") > 0)
-    merged = M.tree_merge(drawn, ["insee_code"], "geom", "lf_union_all", cell)
-    polys = merged.select("insee_code", F.explode("geom.parts").alias("part")).where(F.col("part.dim") == 2)
-    return polys.select(
-        "insee_code", F.expr(G.part_area_sql("part")).alias("area"), (F.size("part.rings") - 1).alias("n_holes")
-    )
+    return D.dissolve_polygons(drawn.where(F.size("geom.parts") > 0), ["insee_code"], "geom", cell)
 
 
-def cables_dissolved_by_phase(spark: SparkSession, tables: str, cell: float = 2000.0) -> DataFrame:
+def cables_dissolved_by_phase(spark: SparkSession, tables: str, cell: float = 100.0) -> DataFrame:
     """Cables unioned per phase and period (overlaps collapse, crossings node), then sewn."""
     c = read_table(spark, tables, "cables")
     keys = ["phase", "start_year", "end_year"]
-    groups = c.select(*keys).distinct()
-    lines = c.where(SJ.nonempty("geom")).select(*keys, "geom")
-    merged = M.tree_merge(lines, keys, "geom", "lf_union_all", cell)
-    sewn = merged.select(*keys, T.call("lf_sew_lines", F.col("geom"), F.lit(True)).alias("_s"))
-    sewn = sewn.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_s")
-    out = groups.join(sewn, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys], "left").select(
+    sewn = D.dissolve_lines(c.where(SJ.nonempty("geom")), keys, "geom", cell)
+    sewn = sewn.select(*[F.col(k).alias(f"_{k}") for k in keys], "n_lines", "length")
+    return c.select(*keys).distinct().join(sewn, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left").select(
         *keys,
-        F.coalesce(F.col("_s.n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.col("_s.length"), F.lit(0.0)).alias("length"),
+        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce("length", F.lit(0.0)).alias("length"),
     )
-    return out
 
 
 def cables_sewn_by_code(spark: SparkSession, tables: str) -> DataFrame:
