@@ -51,7 +51,7 @@ SCRIPTS = {
 }
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-RUN = 4096  # words labelled in one Viterbi run; a change of language is free between runs
+RUN = 4096  # words after which a Viterbi run ends at the next settled word
 HELD = 1 << 25  # scores of letters held at once
 SPANS = "array<struct<start:int,stop:int,language:string>>"
 
@@ -170,6 +170,37 @@ def label_words(scores: np.ndarray, runs: np.ndarray, penalty: float) -> np.ndar
     return label
 
 
+def independent_runs(scores: np.ndarray, text_of: np.ndarray, penalty: float, length: int = RUN) -> np.ndarray:
+    """The first word of each run to label by itself (and the number of words), so that long texts take as few steps as short ones.
+
+    The labels are those of whole texts. A text is cut only behind a settled
+    word: one that ends a row of words with the same best language, whose leads
+    over the second best add up to more than two penalties. There, the best path
+    is in that language whatever comes before and after. A later word in another
+    language has changed, so the penalty is taken off the scores of the run's first word.
+    """
+    edges = np.flatnonzero(np.diff(text_of, prepend=-1))
+    within = np.arange(len(text_of)) - np.repeat(edges, np.diff([*edges, len(text_of)]))
+    asked = np.flatnonzero((within > 0) & (within % length == 0))
+    if len(asked) and scores.shape[1] > 1:
+        best, top = scores.argmax(1), np.partition(scores, -2, axis=1)[:, -2:]
+        lead = np.cumsum(top[:, 1] - top[:, 0])
+        rows = np.flatnonzero((np.diff(best, prepend=-1) != 0) | (within == 0))
+        before = np.append(0.0, lead)[rows]
+        settled = np.flatnonzero(lead - np.repeat(before, np.diff([*rows, len(best)])) > 2 * penalty + 1e-3)
+        next_settled = np.searchsorted(settled, asked - 1)
+        asked, next_settled = asked[next_settled < len(settled)], next_settled[next_settled < len(settled)]
+        cuts = settled[next_settled] + 1
+        inside = cuts < len(text_of)
+        asked, cuts = asked[inside], cuts[inside]
+        cuts = np.unique(cuts[text_of[cuts] == text_of[asked]])
+        kept = scores[cuts, best[cuts - 1]]
+        scores[cuts] -= penalty
+        scores[cuts, best[cuts - 1]] = kept
+        edges = np.union1d(edges, cuts)
+    return np.append(edges, len(text_of))
+
+
 def _word_scores(model: LanguageModel, bucket: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The sums of the letters' scores for every word, some words at a time: letters by languages can be many numbers."""
     scores, block = np.empty((len(firsts), len(model.languages))), max(1, HELD // len(model.languages))
@@ -192,10 +223,7 @@ def _identify(texts: list[str | None], model: LanguageModel, penalty: float) ->
     fits = model.writes[script[firsts]]
     scores[~fits & fits.any(1)[:, None]] -= 1e4
     scores -= scores.max(1)[:, None]
-    edges = np.flatnonzero(np.diff(text_of, prepend=-1))
-    within = np.arange(len(text_of)) - np.repeat(edges, np.diff([*edges, len(text_of)]))
-    runs = np.append(np.flatnonzero(within % RUN == 0), len(text_of))
-    label = label_words(scores, runs, penalty)
+    label = label_words(scores, independent_runs(scores, text_of, penalty), penalty)
     sizes = np.diff([*firsts, len(at)])
     letters = np.bincount(text_of * len(model.languages) + label, weights=sizes, minlength=n * len(model.languages)).reshape(n, -1)
     total, best = letters.sum(1), letters.argmax(1)

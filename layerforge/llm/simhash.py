@@ -187,33 +187,37 @@ def near_links(prints: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's id, ``text_key`` (a hash of its text), ``simhash`` and ``component_id``, the smallest id of its group.
+    """Every document's id, ``text_key`` (a hash of its text), ``simhash``, ``group`` (its group's smallest fingerprint) and ``component_id``, the smallest id there.
 
-    Null and empty texts share the fingerprint zero and are linked like any
-    other. Rows with a null id get their group through their fingerprint; the
-    group's id is null if no member has one. Repeated rows each stay.
+    Fingerprints are linked, not ids, so rows with a null or repeated id are
+    grouped by their texts like any other; ``component_id`` is null if no member
+    has an id. Null and empty texts share the fingerprint zero and are linked
+    like any other. Repeated rows each stay.
     """
     prints = keep(add_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")), shingle), "simhash")
-    distinct = keep(prints.groupBy("simhash").agg(F.min("doc_id").alias("id")), "simhash-distinct")
-    links = keep(near_links(distinct.where("id is not null"), radius), "simhash-links")
+    distinct = keep(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    links = keep(near_links(distinct.select(F.col("simhash").alias("id"), "simhash"), radius), "simhash-links")
     groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
-    named = distinct.join(groups, "id", "left").select(F.col("simhash").alias("_print"), F.coalesce("label", "id").alias("component_id"))
-    return prints.join(named, F.col("simhash") == F.col("_print")).select("doc_id", "text_key", "simhash", "component_id")
+    named = keep(distinct.join(groups, F.col("simhash") == F.col("id"), "left").select(F.col("simhash").alias("_print"), F.coalesce("label", "simhash").alias("group"), "first_id"), "simhash-groups")
+    ids = named.groupBy(F.col("group").alias("_group")).agg(F.min("first_id").alias("component_id"))
+    named = named.join(ids, F.col("group") == F.col("_group")).select("_print", "group", "component_id")
+    return prints.join(named, F.col("simhash") == F.col("_print")).select("doc_id", "text_key", "simhash", "group", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` (doc_id, text and others) without near duplicates: of each group, the document with the smallest id stays.
 
-    Repeated rows of that document count as one. Rows with a null id can't be
-    told apart and stay.
+    A null id counts as the largest. Of several texts with that id, the one with
+    the smallest hash stays; of repeated rows, one.
     """
-    found = near_duplicates(docs, shingle, radius).where("doc_id = component_id").groupBy("doc_id", "text_key").count()
-    found = keep(found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("count").alias("_rows")), "first-of-groups")
-    named = docs.where("doc_id is not null")
-    kept = named.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_semi")
-    if found.groupBy("_id").agg(F.sum("_rows").alias("n")).where("n > 1").limit(1).count():
-        kept = kept.dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rows = near_duplicates(docs, shingle, radius).groupBy("group", "doc_id", "text_key").count()
+    first = rows.groupBy("group").agg(F.min_by(F.struct("doc_id", "text_key", "count"), order).alias("first"))
+    first = keep(first.select("first.*"), "first-of-groups")
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]) & (F.xxhash64(docs["text"]) == first["text_key"]), "left_semi")
+    if first.where("count > 1").limit(1).count():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return kept
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,20 @@ def test_more_languages_than_a_byte_counts(spark):
     assert all(r["language"] == r["lang"] and len(r["language_spans"]) == 1 for r in found)
 
 
+def test_long_texts_are_labelled_as_a_whole():
+    draw = np.random.default_rng(8)
+    text_of = np.repeat([0, 1, 3, 4], [3000, 1, 700, 2500])
+    spoken = np.repeat(draw.integers(0, 3, 400), 16)[: len(text_of)]
+    for noise in (1.0, 4.0, 9.0):
+        scores = draw.normal(size=(len(text_of), 3)) * noise
+        scores[np.arange(len(text_of)), spoken] += 3.0
+        scores -= scores.max(1)[:, None]
+        whole = language.label_words(scores, np.array([0, 3000, 3001, 3701, 6201]), 10.0)
+        runs = language.independent_runs(cut := scores.copy(), text_of, 10.0, length=50)
+        assert len(runs) > 40
+        assert np.array_equal(language.label_words(cut, runs, 10.0), whole)
+
+
 def test_labels_are_the_best_path():
     draw = np.random.default_rng(5)
     scores, runs = draw.normal(size=(9, 3)) * 3, np.array([0, 2, 7, 9])
@@ -123,6 +137,16 @@ def test_near_duplicates_of_odd_rows(spark, docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    text, near, other = _words(70, 80), _words(70, 80) + " end", _words(71, 80)
+    rows = [(None, text), (None, text), (7, near), (7, other), (None, _words(72, 80)), (7, other), (9, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = simhash.near_duplicates(docs, 3, 64 // 8).collect()
+    assert len(found) == len(rows)
+    kept = sorted((str(r["doc_id"]), r["text"]) for r in simhash.one_of_each_group(docs, 3, 64 // 8).collect())
+    assert kept == sorted([("7", near), ("7", other), ("None", _words(72, 80)), ("9", None)], key=lambda r: (r[0], r[1]))
+
+
 def test_repeats_match_brute_force(spark, docs):
     periodic = spark.createDataFrame([(100, "ab" * 300), (101, "z" * 250), (102, "y" * 200)], "doc_id long, text string")
     table = docs.select("doc_id", "text", "kept").unionByName(periodic, allowMissingColumns=True)
