@@ -21,6 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -67,6 +68,9 @@ CELL_PIECE_TYPE = StructType(
     ]
 )
 SPLIT_TYPE = StructType([StructField("first", BooleanType()), StructField("x", DoubleType()), StructField("y", DoubleType())])
+TILE_FEATURES_TYPE = StructType(
+    [StructField("z", IntegerType()), StructField("x", IntegerType()), StructField("y", IntegerType()), StructField("features", BinaryType())]
+)
 
 # name -> (class, return type)
 _UDFS = {
@@ -93,6 +97,8 @@ _UDFS = {
     "lf_shrink": ("Shrink", GEOM_TYPE),
     "lf_polygonal_part": ("PolygonalPart", GEOM_TYPE),
     "lf_jts_area": ("JtsArea", DoubleType()),
+    "lf_tile_features": ("TileFeatures", ArrayType(TILE_FEATURES_TYPE)),
+    "lf_write_tile": ("WriteTile", LongType()),
 }
 
 

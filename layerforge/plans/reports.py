@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from layerforge.operators import polygon_cells as PC
 from layerforge.operators import quality as Q
 from layerforge.operators import spatial_join as SJ
 from layerforge.operators import tiles as TL
+from layerforge.operators import vector_tiles as VT
 from layerforge.operators.dedupe import duplicate_lines, ordered_row_number
 from layerforge.plans.generalise import trench_cable_reconciliation, unsewable_cables
 from layerforge.plans.spatial import _grid, _parcels
@@ -243,6 +246,28 @@ def tiles_to_render(spark: SparkSession, tables: str, zoom: int = 14, srid: int
     return tiles.select("z", "x", "y", *[F.col(t).alias(t[2:]) for t in turned], *layers)
 
 
+def rendered_tiles(spark: SparkSession, tables: str, zooms: tuple[int, int] = (12, 16), srid: int = 2154) -> DataFrame:
+    """Parcels, buildings and cables as vector tile files, one for each tile that a feature meets, with counts per layer.
+
+    Every run writes a folder of its own, ``<run>/<z>/<x>/<y>.mvt``, and then the
+    table ``tiles`` beside it, which names each tile's file (``path``) and size.
+    Polygons smaller than a pixel at a zoom are left out there.
+    """
+    out = job_dir(spark, "render_tiles", tables)
+    pieces = None
+    for name, key in (("parcels", "parcel_id"), ("buildings", "gid"), ("cables", "cable_id")):
+        # null in the column too, as Spark may move a later filter on the new shapes before this one
+        usable = (F.col("geom.srid") == srid) & SJ.nonempty("geom")
+        rows = read_table(spark, tables, name).where(usable).select(F.col(key).alias("key"), F.when(usable, F.col("geom")).alias("geom"))
+        rows = SJ.as_drawn(G.reproject(rows, 3857), "geom")
+        cut = VT.cut_into_tiles(rows, "key", "geom", *zooms, drop_small=name != "cables")
+        cut = cut.select(F.lit(name).alias("layer"), "*")
+        pieces = cut if pieces is None else pieces.unionByName(cut)
+    counts = {f"n_{name}": name for name in ("parcels", "buildings", "cables")}
+    VT.write_tiles(pieces, f"{out}/{uuid.uuid4().hex}", counts).write.mode("overwrite").parquet(f"{out}/tiles")
+    return spark.read.parquet(f"{out}/tiles").select("z", "x", "y", *counts)
+
+
 def address_heat_zones(spark: SparkSession, tables: str, cell: int = 100, simplify: float = 10.0, buffers=(10.0, -10.0, 40.0)) -> DataFrame:
     """Zones of neighbouring map cells with about as many addresses each, their outlines smoothed.
 
