@@ -7,6 +7,8 @@ every output geometry is recomputed in the same projection chain.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,6 +156,18 @@ def mercator_scale(y: Column) -> Column:
     return F.cosh(y / F.lit(G.EARTH_RADIUS))
 
 
+def disc(x: str, y: str, radius: str, srid: int, sides: int = 64) -> Column:
+    """A POLYGON inscribed in the circle around (x, y), all given as SQL; NULL if one of them is.
+
+    With 64 sides it covers 99.8% of the circle.
+    """
+    angle = f"(i % {sides}) * {2 * math.pi / sides!r}D"
+    ring = f"transform(sequence(0, {sides}), i -> named_struct('x', {x} + {radius} * cos({angle}), 'y', {y} + {radius} * sin({angle}), 'z', CAST(NULL AS DOUBLE)))"
+    box = f"named_struct('xmin', {x} - {radius}, 'ymin', {y} - {radius}, 'xmax', {x} + {radius}, 'ymax', {y} + {radius})"
+    shape = f"named_struct('type', 'POLYGON', 'srid', {srid}, 'bbox', {box}, 'parts', array(named_struct('dim', 2, 'rings', array({ring}))))"
+    return F.expr(f"if({x} + {y} + {radius} IS NULL, NULL, {shape})")
+
+
 def mercator_lengths(df: DataFrame, geom: str = "geom", out: str = "ground_length", source_srid: int | None = None) -> DataFrame:
     """Ground length per feature: planar Web Mercator length times cos(latitude of
     the length-weighted centroid). Features in another SRID are reprojected first;

@@ -164,12 +164,10 @@ def building_oriented_envelopes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def place_ground_buffers(spark: SparkSession, tables: str, metres: float = 500.0) -> DataFrame:
-    """Each place buffered by 500 m of ground distance on Web Mercator."""
+    """Each place's disc of 500 m of ground distance on Web Mercator: its radius and the area it is drawn with."""
     p = G.with_centroid(read_table(spark, tables, "places").select("place_id", "geom"), "geom", "_c")
-    radius = F.lit(float(metres)) * TR.mercator_scale(F.col("_c.y"))
-    p = p.withColumn("radius", radius)
-    buf = T.call("lf_buffer", F.col("geom"), F.col("radius"), F.lit(8))
-    return p.select("place_id", "radius", F.when(F.col("geom").isNotNull(), T.call("lf_jts_area", buf)).alias("area"))
+    p = p.withColumn("radius", F.lit(float(metres)) * TR.mercator_scale(F.col("_c.y")))
+    return p.withColumn("disc", TR.disc("_c.x", "_c.y", "radius", 3857)).select("place_id", "radius", G.area("disc").alias("area"))
 
 
 def parcel_tile_layer(spark: SparkSession, tables: str, zoom: int = 14) -> DataFrame:

@@ -3,6 +3,7 @@ against independent counts, exact round trips and the operators' invariants."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from layerforge.functions import geometry as G
 from layerforge.operators import quality as Q
-from layerforge.plans import io, layers, quality
+from layerforge.plans import generalise, io, layers, quality
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,19 @@ def test_redundant_vertices_go_and_length_stays(spark, odd):
         assert r["length_after"] == pytest.approx(r["length_before"], rel=1e-9, abs=1e-6)
 
 
+def test_ground_buffers_nearly_fill_their_circles(spark, odd):
+    places = spark.read.parquet(f"{odd}/places.parquet").select("place_id", "geom").collect()
+    expected = sorted((p["place_id"], p["geom"] and 500 * math.cosh(p["geom"]["bbox"]["ymin"] / 6378137)) for p in places if p["place_id"] is not None)
+    found = sorted((r["place_id"], r["radius"], r["area"]) for r in generalise.place_ground_buffers(spark, odd).collect() if r["place_id"] is not None)
+    assert [f[0] for f in found] == [e[0] for e in expected]
+    for (_, radius, area), (_, wanted) in zip(found, expected):
+        if wanted is None:
+            assert radius is None and area is None
+        else:
+            assert radius == pytest.approx(wanted, rel=1e-9)
+            assert 0.99 <= area / (math.pi * radius**2) <= 1
+
+
 def test_places_to_lambert93_and_back(spark, odd):
     from layerforge.operators import transforms as TR
 
