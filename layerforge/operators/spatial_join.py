@@ -139,7 +139,8 @@ def points_near_lines(lines: DataFrame, points: DataFrame, key: str, line_geom:
     """The distinct points (x, y) within ``reach`` of each line, with the line's ``key``.
 
     Lines are placed on the grid by stretches no longer than a cell, so a long
-    line takes cells in proportion to its length, not to its box.
+    line takes cells in proportion to its length, not to its box. Both sides are
+    shuffled: file sizes make the points look small enough to send whole to every task.
     """
     rings = f"filter(flatten(transform(filter({line_geom}.parts, p -> p.dim = 1), p -> p.rings)), r -> size(r) > 1)"
     sides = f"flatten(transform({rings}, r -> transform(sequence(0, size(r) - 2), i -> struct(r[i] AS a, r[i + 1] AS b))))"
@@ -150,7 +151,7 @@ def points_near_lines(lines: DataFrame, points: DataFrame, key: str, line_geom:
     side = side.select(key, "_srid", *[F.expr(at(axis, k)).alias(f"_{axis}{i}") for axis in "xy" for i, k in enumerate(("_k", "_k + 1"))])
     box = "named_struct('xmin', least(_x0, _x1), 'ymin', least(_y0, _y1), 'xmax', greatest(_x0, _x1), 'ymax', greatest(_y0, _y1))"
     side = side.withColumn("_stretch", F.expr(f"named_struct('srid', _srid, 'bbox', {box}, 'parts', array(1))"))
-    pairs = grid_pairs(side, points.select(F.col(point_geom).alias("_point")), "_stretch", "_point", cell, reach, widest=cell + 2 * reach)
+    pairs = grid_pairs(side, points.select(F.col(point_geom).alias("_point")).hint("merge"), "_stretch", "_point", cell, reach, widest=cell + 2 * reach)
     pairs = pairs.withColumns({"x": F.expr("_point.parts[0].rings[0][0].x"), "y": F.expr("_point.parts[0].rings[0][0].y"), "_dx": F.expr("_x1 - _x0"), "_dy": F.expr("_y1 - _y0")})
     along = "least(1D, greatest(0D, coalesce(try_divide((x - _x0) * _dx + (y - _y0) * _dy, _dx * _dx + _dy * _dy), 0D)))"
     pairs = pairs.withColumn("_t", F.expr(along))

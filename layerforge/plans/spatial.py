@@ -163,6 +163,6 @@ def cables_cut_at_chambers(spark: SparkSession, tables: str, gap: float = 0.05,
     reach = 1.001 * max(gap * 2**0.5, snap)  # a square's corner, and a little more for rounding
     near = SJ.points_near_lines(lines, ch, "cable_id", "l_geom", "r_geom", reach)
     pts = near.groupBy(F.col("cable_id").alias("_cid")).agg(F.collect_list(F.struct("x", "y")).alias("_pts"))
-    joined = lines.join(pts, F.col("cable_id").eqNullSafe(F.col("_cid")), "left")
+    joined = lines.join(pts.hint("merge"), F.col("cable_id").eqNullSafe(F.col("_cid")), "left")
     lengths = T.call("lf_split_at_points", F.col("l_geom"), F.col("_pts"), F.lit(float(gap)), F.lit(float(snap)))
     return joined.select("cable_id", "cable_code", F.explode(lengths).alias("length"))

@@ -58,6 +58,12 @@ def test_points_near_lines_equal_brute_force(spark):
     assert found == {(i, *p) for i, c in lines.items() for p in points if min(_gap(p, *s) for s in zip(c, c[1:])) <= 6.0}
 
 
+def test_chambers_are_not_sent_whole_to_every_task(spark, sf0001):
+    cut = spatial.cables_cut_at_chambers(spark, sf0001)
+    assert cut.count() >= spark.read.parquet(f"{sf0001}/cables.parquet").where("geom is not null").count()
+    assert "Broadcast" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_append_returns_the_whole_target(spark, sf0001):
     found = io.trenches_appended_to_cables(spark, sf0001)
     cables, trenches = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("cables", "trenches"))
