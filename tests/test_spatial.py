@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from layerforge.functions import topology as T
 from layerforge.operators import spatial_join as SJ
-from tests.geoms import HOLE, SQUARE, layer, multipolygon, point, polygon
+from tests.geoms import HOLE, SQUARE, layer, line, multipolygon, point, polygon
 
 
 def _rects(seed, n, size=30.0, extent=200.0):
@@ -278,3 +279,12 @@ def test_spatial_join_reads_only_keys_and_geometry(spark, sf0001):
         read = line.split("ReadSchema: ", 1)[1]
         assert "geom:struct" in read
         assert not any(c in read for c in ("street", "st_num", "nature", "section", "declared_area"))
+
+
+def test_union_leaves_polygons_far_from_others_as_drawn(spark):
+    own = polygon([(100, 0), (110, 0), (110, 10), (100, 10), (100, 0)])
+    shapes = layer(spark, [(1, polygon([(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)])), (2, polygon([(5, 0), (15, 0), (15, 10), (5, 10), (5, 0)])), (3, own)])
+    united = shapes.agg(T.call("lf_union_all", F.collect_list("geom")).alias("u"))
+    parts, area = united.select("u.parts", T.call("lf_jts_area", F.col("u"))).first()
+    assert area == pytest.approx(250.0) and len(parts) == 2
+    assert [(100, 0), (110, 0), (110, 10), (100, 10), (100, 0)] in [[(v["x"], v["y"]) for v in p["rings"][0]] for p in parts]
