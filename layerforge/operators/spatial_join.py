@@ -167,6 +167,26 @@ def line_sides(lines: DataFrame, key: str, geom: str, prefix: str) -> DataFrame:
     return s.select(key, *[F.col(c).alias(prefix + c) for c in ("n", "ax", "ay", "bx", "by")], F.expr(box).alias(f"{prefix}box"))
 
 
+def side_pairs(left: DataFrame, right: DataFrame, a: str, b: str, reach: float, cell: float) -> DataFrame:
+    """Pairs of sides (see :func:`line_sides`) that may lie within ``reach`` of each other; a pair can come more than once.
+
+    Sides are placed on the grid by stretches no longer than a cell: the box of a
+    long slanting side would meet most of a map.
+    """
+
+    def stretches(sides: DataFrame, p: str) -> DataFrame:
+        n = f"cast(greatest(1, ceil(greatest(abs({p}bx - {p}ax), abs({p}by - {p}ay)) / {float(cell)!r}D)) AS int)"
+        s = sides.withColumn("_n", F.expr(n)).withColumn("_k", F.explode(F.expr("sequence(0, _n - 1)")))
+        at = lambda axis, k: f"{p}a{axis} + ({p}b{axis} - {p}a{axis}) * ({k}) / _n"
+        ends = {f"{axis}{f}": f"{f}({at(axis, '_k')}, {at(axis, '_k + 1')})" for f in ("least", "greatest") for axis in "xy"}
+        box = f"named_struct('xmin', {ends['xleast']}, 'ymin', {ends['yleast']}, 'xmax', {ends['xgreatest']}, 'ymax', {ends['ygreatest']})"
+        return s.withColumn(f"{p}box", F.expr(f"named_struct('srid', {p}box.srid, 'bbox', {box}, 'parts', array(1))")).drop("_n", "_k")
+
+    grown = 1.001 * reach  # a little more for rounding
+    pairs = grid_pairs(stretches(left, a), stretches(right, b).hint("merge"), f"{a}box", f"{b}box", cell, grown, widest=cell + 2 * grown)
+    return pairs.drop(f"{a}box", f"{b}box")
+
+
 def stretch_near_sql(a: str, b: str, reach: float) -> str:
     """struct(low, high): between which shares of side ``a`` it lies within ``reach`` of side ``b``; null if nowhere.
 

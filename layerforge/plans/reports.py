@@ -138,9 +138,11 @@ def cable_shares_in_trenches(spark: SparkSession, tables: str, reach: float = 0.
     usable = SJ.nonempty("geom") & (F.col("geom.srid") == 2154)
     sides = SJ.line_sides(cables.where(usable), "cable_id", "geom", "c_")
     dug = SJ.line_sides(trenches.where(usable), "trench_id", "geom", "t_")
-    near = SJ.grid_pairs(sides, dug, "c_box", "t_box", SJ.default_cell_size(dug, "t_box"), reach).drop("c_box", "t_box")
-    near = near.withColumns({"near": F.expr(SJ.stretch_near_sql("c_", "t_", reach)), "long": F.expr("hypot(c_bx - c_ax, c_by - c_ay)")}).where("near.high > near.low")
-    held = near.groupBy("cable_id", "trench_id", "c_n").agg(F.first("long").alias("long"), F.collect_list("near").alias("near"))
+    near = SJ.side_pairs(sides, dug, "c_", "t_", reach, SJ.default_cell_size(dug, "t_box"))
+    # as a generator, so that the test of a pair runs once for the filter and the result
+    close = F.explode(F.expr(f"filter(array({SJ.stretch_near_sql('c_', 't_', reach)}), w -> w.high > w.low)"))
+    near = near.select("cable_id", "trench_id", "c_n", F.expr("hypot(c_bx - c_ax, c_by - c_ay)").alias("long"), close.alias("near"))
+    held = near.groupBy("cable_id", "trench_id", "c_n").agg(F.first("long").alias("long"), F.collect_set("near").alias("near"))
     held = cut_lineage(held.withColumn("in", F.col("long") * F.expr(SJ.covered_share_sql("near"))))
     holds = held.groupBy("cable_id", "trench_id").agg(F.sum("in").alias("in")).where(F.col("in") >= least * (1 - 1e-9)).select("cable_id", "trench_id")
     within = held.join(holds, ["cable_id", "trench_id"]).groupBy("cable_id", "c_n").agg(F.first("long").alias("long"), F.flatten(F.collect_list("near")).alias("near"))

@@ -288,3 +288,11 @@ def test_union_leaves_polygons_far_from_others_as_drawn(spark):
     parts, area = united.select("u.parts", T.call("lf_jts_area", F.col("u"))).first()
     assert area == pytest.approx(250.0) and len(parts) == 2
     assert [(100, 0), (110, 0), (110, 10), (100, 10), (100, 0)] in [[(v["x"], v["y"]) for v in p["rings"][0]] for p in parts]
+
+
+def test_a_long_slanting_side_meets_only_sides_along_it(spark):
+    long = layer(spark, [(1, line([(0, 0), (9000, 9000)]))])
+    short = layer(spark, [(i * 100 + j, line([(i * 300, j * 300), (i * 300 + 20, j * 300)])) for i in range(30) for j in range(30)])
+    pairs = SJ.side_pairs(SJ.line_sides(long, "id", "geom", "a_"), SJ.line_sides(short.withColumnRenamed("id", "other"), "other", "geom", "b_"), "a_", "b_", 0.1, 40.0)
+    found = {r["other"] for r in pairs.select("other").collect()}
+    assert {i * 101 for i in range(30)} <= found and len(found) < 60
