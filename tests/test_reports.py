@@ -217,3 +217,11 @@ def test_history_is_one_however_the_stream_is_cut(spark, tmp_path):
         keeper(spark.createDataFrame(late[:50], schema), 0)  # a committed batch once more
         keeper(spark.createDataFrame(late[50:90], schema), 1000)  # replayed rows in a new batch
         assert found() == sorted(want)
+
+
+def test_history_batches_write_their_own_rows(spark, tmp_path):
+    keeper = H.HistoryKeeper(str(tmp_path), "id", "seq", "op", ["url"])
+    for n in range(7):
+        keeper(spark.createDataFrame([(n, "U", "a", f"u{n}")], "seq long, op string, id string, url string"), n)
+    assert [r["url"] for r in H.current_history(spark, str(tmp_path)).orderBy("version").collect()] == [f"u{n}" for n in range(7)]
+    assert sorted(os.listdir(tmp_path / "versions")) == ["batch_id=0", "batch_id=1", "batch_id=3"]
