@@ -105,11 +105,11 @@ def update_from_lookup(
     rows that found one (a NULL source value still overwrites).
 
     The source is first cut to one row per key: the greatest by ``order`` then
-    by the copied values.
+    by the copied values. It is shuffled, never sent whole to every task.
     """
     src = latest_per_key(source, source_key, order, columns)
     src = src.select(F.col(source_key).alias("_sk"), *[F.col(c).alias(f"_src_{c}") for c in columns])
-    joined = target.join(src, F.col(on) == F.col("_sk"), "left")
+    joined = target.join(src.hint("merge"), F.col(on) == F.col("_sk"), "left")
     matched = F.col("_sk").isNotNull()
     out = joined.withColumns({c: F.when(matched, F.col(f"_src_{c}")).otherwise(F.col(c)) for c in columns})
     return out.withColumn("matched", matched).drop("_sk", *[f"_src_{c}" for c in columns])

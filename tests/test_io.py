@@ -198,3 +198,14 @@ def test_change_stream_matches_batch_result_and_ignores_replays(spark):
     replay(_changes(spark, [(99, "U", "O1", "replayed")]), P.committed_batches(spark, os.path.join(root, "state"))[0])
     again = {r["chamber_id"]: r["url"] for r in P.current_version(spark, os.path.join(root, "state")).collect()}
     assert again == got
+
+
+def test_a_change_batch_writes_its_own_keys_and_the_target_once(spark):
+    root = _scratch()
+    children = spark.createDataFrame([(i, f"O{i}", "old") for i in range(4)], "chamber_id long, id_coord string, url string")
+    sink = P.ChangePropagator(children, root, "id_coord", "id_opp", "seq", "op", ["url"])
+    for n in range(3):
+        sink(_changes(spark, [(n, "U", f"O{n}", f"u{n}")]), n)
+        assert {r["url"] for r in P.current_version(spark, root).collect()} == {"old", *[f"u{i}" for i in range(n + 1)]}
+    assert [spark.read.parquet(f"{root}/state/batch_id={n}").count() for n in range(3)] == [1, 1, 1]
+    assert os.listdir(os.path.join(root, "children")) == ["batch_id=0"]
