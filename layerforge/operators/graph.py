@@ -3,7 +3,9 @@
 Every round is a few joins and aggregations; the state is written to shared
 storage after each round (:func:`layerforge.session.cut_lineage`) so plans
 stay short and a lost executor only costs the current round. The driver only
-counts changes to decide when to stop.
+counts changes to decide when to stop. Edges are shuffled to the objects they are
+joined with (``merge``), as sending them whole to every task in each round would
+take the driver's memory.
 """
 
 from __future__ import annotations
@@ -136,7 +138,7 @@ def check_acyclic(edges: DataFrame, refs: Sequence[str], deps: Sequence[str]) ->
     left, n = edges, edges.count()
     while n:
         led_to = left.select(*[F.col(d).alias(r) for r, d in zip(refs, deps)]).distinct()
-        left = cut_lineage(left.join(led_to, list(refs), "left_semi"))
+        left = cut_lineage(left.join(led_to.hint("merge"), list(refs), "left_semi"))
         before, n = n, left.count()
         if n == before:
             raise RuntimeError(f"dependency cycle: {n} edges lie on a cycle or behind one")
@@ -159,11 +161,11 @@ def object_depths(edges: DataFrame, refs: Sequence[str], deps: Sequence[str]) ->
     n, depth, found = left.count(), 0, left.select(*deps).limit(0).withColumn("depth", F.lit(0))
     while n:
         objects = left.select(*deps).distinct()
-        left_now = cut_lineage(left.join(objects.toDF(*refs), list(refs), "left_semi"))
+        left_now = cut_lineage(left.join(objects.toDF(*refs).hint("merge"), list(refs), "left_semi"))
         before, n, depth = n, left_now.count(), depth + 1
         if n == before:
             raise RuntimeError(f"dependency cycle: {n} edges lie on a cycle or behind one")
-        free = objects.join(left_now.select(*deps).distinct(), list(deps), "left_anti")
+        free = objects.join(left_now.select(*deps).distinct().hint("merge"), list(deps), "left_anti")
         found, left = found.unionByName(free.withColumn("depth", F.lit(depth))), left_now
     return cut_lineage(found)
 
@@ -201,7 +203,7 @@ def dependency_depths(edges: DataFrame, ref: Sequence[str], dep: Sequence[str])
     while True:
         depth += 1
         cond = [F.col(f"cur_{i}") == F.col(f"ref_{i}") for i in range(n)]
-        nxt = level.join(e, cond, "inner").select(
+        nxt = level.join(e.hint("merge"), cond, "inner").select(
             *[F.col(f"root_{i}") for i in range(n)], *[F.col(f"dep_{i}").alias(f"cur_{i}") for i in range(n)]
         ).distinct()
         nxt = cut_lineage(nxt)

@@ -145,3 +145,17 @@ def test_rule_recoding_and_lookup_updates(spark):
     src = spark.createDataFrame([("k1", 1, "a"), ("k1", 2, None), ("k9", 1, "x")], "key string, ts int, url string")
     out = {r["id"]: (r["url"], r["matched"]) for r in K.update_from_lookup(target, src, "k", "key", ["url"], ["ts"]).collect()}
     assert out == {1: (None, True), 2: ("old", False), 3: ("old", False)}
+
+
+def test_dependency_rounds_send_no_edges_to_every_task(spark, monkeypatch):
+    plans, write = [], GR.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(GR, "cut_lineage", noted)
+    edges = spark.createDataFrame([(f"v{i}", f"v{i + 1}") for i in range(4)], "ref string, dep string")
+    found = GR.dependency_depths(edges, ["ref"], ["dep"])
+    assert sorted(tuple(r) for r in found.collect()) == [("v0", f"v{i}", i) for i in range(1, 5)]
+    assert len(plans) > 8 and not any("Broadcast" in p for p in plans)
