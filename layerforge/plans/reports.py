@@ -232,18 +232,27 @@ def tiles_to_render(spark: SparkSession, tables: str, zoom: int = 14, srid: int
     for count, name in layers.items():
         rows = read_table(spark, tables, name).where((F.col("geom.srid") == srid) & SJ.nonempty("geom")).select(F.lit(count).alias("layer"), "geom.bbox.*")
         boxes = rows if boxes is None else boxes.unionByName(rows)
+    # few distinct blocks of map cells hold all boxes: only the blocks are turned to find their tiles
+    cell = 1000.0
+    block = {f"b_{k}": F.floor(F.col(k) / cell) for k in ("xmin", "ymin", "xmax", "ymax")}
+    boxes = boxes.withColumns(block)
+    edges = {k: F.col(f"b_{k}") * cell + (cell + 1.0 if k.endswith("max") else -1.0) for k in ("xmin", "ymin", "xmax", "ymax")}
+    blocks = boxes.select(*block).distinct().withColumns(edges)
     corners = lambda source, target: [G.reproject_xy_sql(x, y, source, target) for x in ("xmin", "xmax") for y in ("ymin", "ymax")]
     half, side = G.MERCATOR_HALF_WORLD, 2 * G.MERCATOR_HALF_WORLD / 2**zoom
     xs, ys = (", ".join(c[i] for c in corners(srid, 3857)) for i in (0, 1))
     last = 2**zoom - 1
     # a tile more on each side, as boxes grow when they are turned
     span = lambda low, high: f"sequence(greatest(0, cast(floor({low}) AS int) - 1), least({last}, cast(floor({high}) AS int) + 1))"
-    near = boxes.withColumn("x", F.explode(F.expr(span(f"(least({xs}) + {half!r}D) / {side!r}D", f"(greatest({xs}) + {half!r}D) / {side!r}D"))))
+    near = blocks.withColumn("x", F.explode(F.expr(span(f"(least({xs}) + {half!r}D) / {side!r}D", f"(greatest({xs}) + {half!r}D) / {side!r}D"))))
     near = near.withColumn("y", F.explode(F.expr(span(f"({half!r}D - greatest({ys})) / {side!r}D", f"({half!r}D - least({ys})) / {side!r}D"))))
+    near = cut_lineage(near)
     footprints = TL.tile_footprints(near.select(F.lit(zoom).alias("z"), "x", "y").distinct())
     turned = {f"t_{k}": F.expr(f"{f}({', '.join(c[i] for c in corners(3857, srid))})") for k, f, i in (("xmin", "least", 0), ("ymin", "least", 1), ("xmax", "greatest", 0), ("ymax", "greatest", 1))}
-    footprints = footprints.withColumns(turned).select("z", "x", "y", *turned)
-    met = near.join(footprints, ["x", "y"]).where("xmin <= t_xmax and t_xmin <= xmax and ymin <= t_ymax and t_ymin <= ymax")
+    footprints = cut_lineage(footprints.withColumns(turned).select("z", "x", "y", *turned))
+    meets = "xmin <= t_xmax and t_xmin <= xmax and ymin <= t_ymax and t_ymin <= ymax"
+    tiles_of = cut_lineage(near.join(footprints, ["x", "y"]).where(meets).select(*block, *footprints.columns))
+    met = boxes.join(tiles_of, list(block)).where(meets)
     tiles = met.groupBy("z", "x", "y", *turned).agg(*[F.count_if(F.col("layer") == c).alias(c) for c in layers])
     return tiles.select("z", "x", "y", *[F.col(t).alias(t[2:]) for t in turned], *layers)
 

@@ -225,3 +225,14 @@ def test_history_batches_write_their_own_rows(spark, tmp_path):
         keeper(spark.createDataFrame([(n, "U", "a", f"u{n}")], "seq long, op string, id string, url string"), n)
     assert [r["url"] for r in H.current_history(spark, str(tmp_path)).orderBy("version").collect()] == [f"u{n}" for n in range(7)]
     assert sorted(os.listdir(tmp_path / "versions")) == ["batch_id=0", "batch_id=1", "batch_id=3"]
+
+
+def test_only_blocks_of_boxes_are_turned_to_find_tiles(spark, tmp_path, monkeypatch):
+    squares = [(i, polygon([(x, y), (x + 5, y), (x + 5, y + 5), (x, y + 5), (x, y)])) for i, (x, y) in enumerate((700100 + 7 * (i % 20), 6600100 + 7 * (i // 20)) for i in range(400))]
+    for name in ("parcels", "buildings", "cables"):
+        layer(spark, squares).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows, write = [], reports.cut_lineage
+    monkeypatch.setattr(reports, "cut_lineage", lambda df: rows.append(df.count()) or write(df))
+    found = reports.tiles_to_render(spark, str(tmp_path)).collect()
+    assert found and all(r["n_parcels"] == r["n_buildings"] == r["n_cables"] for r in found)
+    assert rows and max(rows) <= 50
