@@ -116,13 +116,17 @@ def update_from_lookup(
 
 
 def common_values(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct value tuples present in both tables; NULL matches NULL."""
-    return a.select(*columns).intersect(b.select(*columns))
+    """Distinct value tuples present in both tables; NULL matches NULL.
+
+    Each table is cut to its distinct values first, so that repeated ones are
+    neither sorted nor sent to other tasks.
+    """
+    return a.select(*columns).distinct().intersect(b.select(*columns).distinct())
 
 
 def exclusive_values(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct value tuples of the first table absent from the second; NULL matches NULL."""
-    return a.select(*columns).subtract(b.select(*columns))
+    return a.select(*columns).distinct().subtract(b.select(*columns).distinct())
 
 
 def union_with_source(tables: Mapping[str, DataFrame], by_name: bool = False, tag: str = "source_file") -> DataFrame:

@@ -159,3 +159,11 @@ def test_dependency_rounds_send_no_edges_to_every_task(spark, monkeypatch):
     found = GR.dependency_depths(edges, ["ref"], ["dep"])
     assert sorted(tuple(r) for r in found.collect()) == [("v0", f"v{i}", i) for i in range(1, 5)]
     assert len(plans) > 8 and not any("Broadcast" in p for p in plans)
+
+
+def test_common_values_are_cut_to_distinct_ones_before_they_meet(spark):
+    a = spark.createDataFrame([("01",)] * 5 + [(None,), ("02",)], "code string")
+    b = spark.createDataFrame([("01",)] * 3 + [(None,)] * 2 + [("03",)], "code string")
+    found = K.common_values(a, b, ["code"])
+    assert sorted(found.collect(), key=str) == [("01",), (None,)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") >= 2
