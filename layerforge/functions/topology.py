@@ -65,6 +65,7 @@ CELL_PIECE_TYPE = StructType(
             ),
         ),
         StructField("touches", ArrayType(XY_TYPE)),
+        StructField("geom", GEOM_TYPE),
     ]
 )
 SPLIT_TYPE = StructType([StructField("first", BooleanType()), StructField("x", DoubleType()), StructField("y", DoubleType())])

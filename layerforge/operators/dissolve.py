@@ -26,25 +26,19 @@ def _cell_range(low: str, high: str, cell: float):
     return F.sequence(at(low), at(high))
 
 
-def dissolve_polygons(df: DataFrame, by: Sequence[str], geom: str, cell: float) -> DataFrame:
-    """The polygons of the union of each group: the columns ``by``, ``area`` and ``n_holes``.
-
-    ``geom`` must hold valid polygons; empty and NULL ones add nothing. Polygons
-    that meet only at single points stay separate. NULL keys form their own group.
-
-    Holes come from a count that adds up over cells: a polygon's pieces, less
-    their holes, less the borders where two pieces join, plus the grid corners
-    that it covers, less the points where two of its pieces touch inside a cell,
-    is one less its holes.
-    """
+def _polygon_pieces(df: DataFrame, by: Sequence[str], geom: str, cell: float, drawn: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What each grid cell holds of the polygons of each group's union; which of these pieces join, and into what polygon (``label``)."""
     by = list(by)
     box = f"{geom}.bbox"
     rows = df.where(F.col(box).isNotNull()).select(F.struct(*by).alias("_group"), F.col(geom).alias("_shape"))
     rows = rows.withColumn("_cx", F.explode(_cell_range("_shape.bbox.xmin", "_shape.bbox.xmax", cell)))
     rows = rows.withColumn("_cy", F.explode(_cell_range("_shape.bbox.ymin", "_shape.bbox.ymax", cell)))
-    merged = M.tree_merge(rows, ["_group", "_cx", "_cy"], "_shape", "lf_union_all", cell)
+    # laid out by cell, so that the first merge meets most cells whole; large ones are split over tasks
+    at = ["_group", "_cx", "_cy"]
+    rows = rows.hint("rebalance", *at).sortWithinPartitions(*at)
+    merged = M.tree_merge(rows, at, "_shape", "lf_union_all", 2.0**20 * cell)
     sides = [(F.col(c) + k + OFFSET) * cell for k in (0, 1) for c in ("_cx", "_cy")]
-    found = merged.select("_group", "_cx", "_cy", F.explode(T.call("lf_cell_pieces", F.col("_shape"), *sides)).alias("_piece"))
+    found = merged.select("_group", "_cx", "_cy", F.explode(T.call("lf_cell_pieces", F.col("_shape"), *sides, F.lit(drawn))).alias("_piece"))
     pieces = cut_lineage(found.select(F.monotonically_increasing_id().alias("id"), "_group", "_cx", "_cy", "_piece.*"))
 
     # a border is named by the cell above it or to its right
@@ -64,8 +58,21 @@ def dissolve_polygons(df: DataFrame, by: Sequence[str], geom: str, cell: float)
     joins = cut_lineage(joins)
     polygons = GR.connected_components(joins.select(F.explode(F.array("src", "dst")).alias("id")), joins)
     polygons = cut_lineage(polygons)
+    return pieces.join(polygons, "id", "left").withColumn("label", F.coalesce("label", "id")), joins, polygons
 
-    named = pieces.join(polygons, "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+def dissolve_polygons(df: DataFrame, by: Sequence[str], geom: str, cell: float) -> DataFrame:
+    """The polygons of the union of each group: the columns ``by``, ``area`` and ``n_holes``.
+
+    ``geom`` must hold valid polygons; empty and NULL ones add nothing. Polygons
+    that meet only at single points stay separate. NULL keys form their own group.
+
+    Holes come from a count that adds up over cells: a polygon's pieces, less
+    their holes, less the borders where two pieces join, plus the grid corners
+    that it covers, less the points where two of its pieces touch inside a cell,
+    is one less its holes.
+    """
+    named, joins, polygons = _polygon_pieces(df, by, geom, cell, False)
     joined = joins.join(polygons, F.col("src") == F.col("id"))
     corner = lambda i, j: F.struct((F.col("_cx") + i).alias("x"), (F.col("_cy") + j).alias("y"))
     ends = F.array(
@@ -85,6 +92,15 @@ def dissolve_polygons(df: DataFrame, by: Sequence[str], geom: str, cell: float)
     return areas.join(holes, "label").select("_group.*", "area", "n_holes")
 
 
+def dissolved_shapes(df: DataFrame, by: Sequence[str], geom: str, cell: float) -> DataFrame:
+    """The shape of each group's union, cut by grid cells: the columns ``by``, ``polygon``, ``area`` and ``geom``.
+
+    A row is what one cell holds of one polygon, so a polygon across several cells
+    has several rows with its number. Polygons are those of :func:`dissolve_polygons`.
+    """
+    return _polygon_pieces(df, by, geom, cell, True)[0].select("_group.*", F.col("label").alias("polygon"), "area", "geom")
+
+
 def _lines_as_segments(df: DataFrame, by: Sequence[str], geom: str) -> DataFrame:
     """The distinct segments of each group's line parts, from the lesser end to the greater."""
     rings = f"filter(flatten(transform(filter(`{geom}`.parts, p -> p.dim = 1), p -> p.rings)), r -> size(r) > 1)"

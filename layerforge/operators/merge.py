@@ -37,8 +37,11 @@ from layerforge.functions import topology as T
 from layerforge.session import cut_lineage
 
 
-def _merge(df: DataFrame, keys: Sequence[str], combine: str) -> DataFrame:
-    return df.groupBy(*keys).agg(T.call(combine, F.collect_list("_g")).alias("_g"), F.sum("_n").alias("_n"))
+def _merge(df: DataFrame, keys: Sequence[str], combine: str, first: bool = False) -> DataFrame:
+    """Rows with equal ``keys`` merged; after the ``first`` level, a piece without others stays as it is."""
+    pieces = F.collect_list("_g")
+    merged = T.call(combine, pieces)
+    return df.groupBy(*keys).agg((merged if first else F.when(F.size(pieces) == 1, pieces[0]).otherwise(merged)).alias("_g"), F.sum("_n").alias("_n"))
 
 
 def tree_merge(
@@ -73,7 +76,7 @@ def tree_merge(
         F.floor((row_id % (1 << 33)) / chunk).alias("_c"),
         F.lit(1).cast("bigint").alias("_n"),
     )
-    pieces = cut_lineage(_merge(rows, [*by, "_i", "_j", "_p", "_c"], combine))
+    pieces = cut_lineage(_merge(rows, [*by, "_i", "_j", "_p", "_c"], combine, first=True))
     per_cell = pieces.groupBy(*by, "_i", "_j").agg(F.count(F.lit(1)).alias("n"), F.max("_p").alias("p"))
     per_group = per_cell.groupBy(*by).agg(
         F.max("n").alias("n"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from layerforge.functions import geometry as G
 from layerforge.functions import topology as T
 from layerforge.operators import attributes as A
+from layerforge.operators import dissolve as DS
 from layerforge.operators import graph as GR
 from layerforge.operators import merge as M
 from layerforge.operators import polygon_cells as PC
@@ -153,10 +154,10 @@ def cable_shares_in_trenches(spark: SparkSession, tables: str, reach: float = 0.
     return out.select("cable_id", "length", F.least("length", F.coalesce("in_trench", F.lit(0.0))).alias("in_trench"), F.coalesce("n_trenches", F.lit(0)).cast("bigint").alias("n_trenches"))
 
 
-def serving_zones(spark: SparkSession, tables: str, cell: float = 2000.0) -> DataFrame:
+def serving_zones(spark: SparkSession, tables: str, cell: float = 1000.0) -> DataFrame:
     """The zone that each serving node covers, from the parcels under its addresses, and where zones compete.
 
-    Writes the layer ``zones`` with the shapes.
+    Writes the layer ``zones`` with the shapes, cut by map cells; the pieces of one polygon share a number.
     """
     out = job_dir(spark, "serving_zones", tables)
     node = F.translate(F.trim("sro_code"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -165,11 +166,12 @@ def serving_zones(spark: SparkSession, tables: str, cell: float = 2000.0) -> Dat
     pairs = cut_lineage(met.select("node", "parcel_id").distinct())
     shared = pairs.groupBy("parcel_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
     counts = pairs.join(shared, "parcel_id").groupBy("node").agg(F.count(F.lit(1)).alias("n_parcels"), F.count_if("shared").alias("n_shared"))
-    drawn = _parcels(spark, tables).withColumn("geom", Q.polygonal(T.call("lf_as_drawn", F.col("r_geom")))).select("parcel_id", "geom")
-    zones = M.tree_merge(pairs.join(drawn, "parcel_id").select("node", "geom"), ["node"], "geom", "lf_union_all", cell)
+    # as a generator, so that each parcel is drawn once for the filters and the result
+    drawn = _parcels(spark, tables).select("parcel_id", F.explode(F.array(Q.polygonal(T.call("lf_as_drawn", F.col("r_geom"))))).alias("geom"))
+    zones = DS.dissolved_shapes(pairs.join(drawn, "parcel_id").select("node", "geom"), ["node"], "geom", cell)
     zones.write.mode("overwrite").parquet(f"{out}/zones")
     zones = spark.read.schema(zones.schema).parquet(f"{out}/zones")
-    shapes = zones.select("node", F.size(F.filter("geom.parts", lambda p: p["dim"] == 2)).alias("n_pieces"), T.call("lf_jts_area", F.col("geom")).alias("area"))
+    shapes = zones.groupBy("node").agg(F.countDistinct("polygon").alias("n_pieces"), F.sum("area").alias("area"))
     nodes = a.groupBy("node").agg(F.countDistinct("addr_id").alias("n_addresses")).join(counts, "node", "left").join(shapes, "node", "left")
     return nodes.select(
         F.col("node").alias("sro_code"), "n_addresses", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_parcels", "n_shared", "n_pieces")],

@@ -137,6 +137,15 @@ def test_serving_zones(spark, tables):
         assert got[node]["area"] == pytest.approx(area) and got[node]["n_pieces"] == pieces
 
 
+def test_zone_layer_is_cut_by_cells(spark, tables):
+    got = {r["sro_code"]: r for r in reports.serving_zones(spark, tables).collect()}
+    zones = spark.read.parquet(f"{job_dir(spark, 'serving_zones', tables)}/zones")
+    side = F.greatest(F.expr("geom.bbox.xmax - geom.bbox.xmin"), F.expr("geom.bbox.ymax - geom.bbox.ymin"))
+    drawn = zones.groupBy("node").agg(F.max(side).alias("side"), F.countDistinct("polygon").alias("n"), F.sum(T.call("lf_jts_area", F.col("geom"))).alias("area")).collect()
+    assert {r["node"]: (r["n"], r["area"]) for r in drawn} == {n: (r["n_pieces"], pytest.approx(r["area"])) for n, r in got.items() if r["n_pieces"]}
+    assert drawn and max(r["side"] for r in drawn) <= 1000.001
+
+
 def test_delivery_faults(spark, tables):
     got = defaultdict(set)
     for r in reports.delivery_faults(spark, tables).collect():
