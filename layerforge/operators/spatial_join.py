@@ -349,7 +349,8 @@ def nearest_within(
     stage's radius is final (any closer target would be a candidate of that
     stage), and only the others move on to the next, larger radius. Candidates
     are pruned by boxes and keys alone; only those that may be among the closest
-    meet the targets' shapes.
+    meet the targets' shapes. The targets are spread over the grid cells in reach,
+    so that each point, of which there are usually more, takes one row.
     """
     radii = sorted(
         {float(r) for r in (stages or (radius / 64.0, radius / 16.0, radius / 4.0, radius)) if r <= radius} | {float(radius)}
@@ -359,19 +360,24 @@ def nearest_within(
         F.col(target_key).alias("_key"), F.struct(F.col(f"{target_geom}.srid"), F.col(f"{target_geom}.bbox"), F.array(F.lit(1)).alias("parts")).alias("_box")
     )
     cell_base, widest = default_cell_size(boxes, "_box"), widest_side(boxes, "_box")
-    pending = points.select(point_key, point_geom)
+    at = f"{point_geom}.parts[0].rings[0][0]"
+    place = f"named_struct('srid', {point_geom}.srid, 'bbox', named_struct('xmin', {at}.x, 'ymin', {at}.y, 'xmax', {at}.x, 'ymax', {at}.y), 'parts', array(1))"
+    pending = points.where(nonempty(point_geom)).select(point_key, F.expr(place).alias("_at"))
+    vertex = "array(array(named_struct('x', _at.bbox.xmin, 'y', _at.bbox.ymin, 'z', NULL)))"
+    point = F.expr(f"named_struct('type', 'POINT', 'srid', _at.srid, 'bbox', _at.bbox, 'parts', array(named_struct('dim', 0, 'rings', {vertex})))").cast(G.GEOM_TYPE)
     results = []
     for r in radii:
         cell = max(cell_base, 2.0 * r)
-        pairs = _box_bounds(grid_pairs(pending, boxes, point_geom, "_box", cell, r, widest=max(widest, 2.0 * r)), point_geom, "_box").drop("_box")
+        reach = r * (1 + 1e-9) + 1e-6  # a little more for rounding
+        pairs = _box_bounds(grid_pairs(boxes, pending, "_box", "_at", cell, reach, widest=widest + 2.0 * reach), "_at", "_box").drop("_box")
         # The exact distance to a target lies between the distance of the boxes and
         # the distance of their farthest corners, so a candidate whose box is farther
         # than the far bounds of k candidates is not among the k closest.
         bound = Window.partitionBy(point_key)
         far = F.min("_hi").over(bound) if k == 1 else F.nth_value("_hi", k).over(bound.orderBy("_hi").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         pairs = pairs.where(F.col("_lo") <= F.lit(r)).withColumn("_far", far).where(F.col("_far").isNull() | (F.col("_lo") <= F.col("_far")))
-        pairs = pairs.select(point_key, point_geom, "_key").join(targets, F.col("_key") == F.col(target_key))
-        pairs = pairs.select(point_key, target_key, T.call("lf_distance", F.col(point_geom), F.col(target_geom)).alias("distance"))
+        pairs = pairs.select(point_key, "_at", "_key").join(targets, F.col("_key") == F.col(target_key))
+        pairs = pairs.select(point_key, target_key, T.call("lf_distance", point, F.col(target_geom)).alias("distance"))
         closest = Window.partitionBy(point_key).orderBy("distance", target_key)
         found = pairs.where(F.col("distance") <= F.lit(r)).withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
         if r < radius:

@@ -78,6 +78,21 @@ def _dist_point_rect(px, py, r):
     return math.hypot(dx, dy)
 
 
+def test_nearest_within_spreads_targets_not_points(spark, monkeypatch):
+    spread, cells = {}, SJ._cells
+
+    def counted(df, *args):
+        out = cells(df, *args)
+        spread.setdefault("pid" in df.columns, []).append((df.count(), out.count()))
+        return out
+
+    monkeypatch.setattr(SJ, "_cells", counted)
+    t_df = layer(spark, [(1, _rect_geom(0.0, 0.0, 8.0, 8.0))], key="gid").withColumnRenamed("geom", "t_geom")
+    p_df = layer(spark, [(i, point(7.0 * i, 3.0 * i)) for i in range(30)], key="pid").withColumnRenamed("geom", "p_geom")
+    SJ.nearest_within(p_df, t_df, "pid", "gid", radius=100.0).collect()
+    assert all(rows == cells for rows, cells in spread[True])
+
+
 def test_nearest_within_equals_brute_force(spark):
     rnd = random.Random(7)
     targets = _rects(3, 60, size=8.0, extent=400.0)
