@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-SLICE = 8_000_000  # characters that are encoded at once
-CACHED = 1_500_000  # pieces whose ids a worker keeps, in about 200 MB
+SLICE = 2_000_000  # characters that are encoded at once
+CACHED = 600_000  # pieces whose ids a worker keeps, in about 80 MB
 _SPLIT = r" [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]| \z"  # a space that does not begin a word
 _LETTERS, _MARKS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+", "[.,;:!?]*"
 # letters and the marks behind them are separate pieces, and so is a line break between two such

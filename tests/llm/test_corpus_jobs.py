@@ -9,7 +9,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -196,6 +196,16 @@ def test_fingerprints_estimate_overlap(spark, docs):
     assert fingerprints.compare_with_edits(docs.limit(0)).count() == 0 and fingerprints.compare_with_edits(docs.limit(1)).count() == 1
 
 
+def test_encoder_forgets_pieces_before_they_take_much_memory():
+    letters = [chr(97 + i) for i in range(26)]
+    words = ["".join(w) for w in product(letters, repeat=4)]  # made up for the test
+    coder = Encoder(read_tokenizer())
+    for half in ("x", "y"):
+        coder.encode(pa.array([" ".join(half + w for w in words)]))
+    coder.encode(pa.array(["a b"]))
+    assert len(coder.ends) < 1000
+
+
 def test_words_encode_like_whole_texts():
     text = read_tokenizer()
     odd = ["a  b", " a", "a ", "a\n b", "a \n b\n ", "don't, stop's.\nNow 12a!", "<|endoftext|> x", "é ü .", "x" * 3000, "\t\ta,,b;; c.", "word,. a.b, c?!", "Éléphant à Łódź, ǅ ªº ß×÷ ſ", None, ""]
