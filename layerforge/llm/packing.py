@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from layerforge.llm.common import map_batches, pieces_of, read_table
 from layerforge.llm.tokens import SLICE, Encoder, encoder, read_tokenizer
 
+STRETCH = 8_000_000  # characters whose cuts are chosen together
 SENTENCE, INSIDE = 4, 16  # what a cut costs after a sentence and within one, in tokens of padding
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -36,7 +37,7 @@ def _sentence_ends(text: str) -> np.ndarray:
 def places(sentence_end: np.ndarray, document_ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut and what each cut costs; never more than ``length`` apart."""
     n = len(sentence_end)
-    cost = np.full(n + 1, INSIDE)
+    cost = np.full(n + 1, INSIDE, dtype=np.int8)
     allowed = np.zeros(n + 1, dtype=bool)
     allowed[1:][sentence_end] = True
     cost[1:][sentence_end] = SENTENCE
@@ -147,8 +148,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in PIECES.split(", ")])
 
         for whole in batches:
-            for batch in pieces_of(whole, "text", SLICE):
-                stream.add(batch.column("doc_id").to_pylist(), *coder.encode(batch.column("text"), end_id))
+            for stretch in pieces_of(whole, "text", STRETCH):
+                for batch in pieces_of(stretch, "text", SLICE):
+                    stream.add(batch.column("doc_id").to_pylist(), *coder.encode(batch.column("text"), end_id))
                 yield packed(False)
         yield packed(True)
 
